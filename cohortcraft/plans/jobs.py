@@ -11,10 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcraft.operators import audits, cohorts, models, reports
+from cohortcraft.operators import (
+    audits,
+    cohorts,
+    graph,
+    marketing,
+    models,
+    renters,
+    reports,
+    sketches,
+    snapshots,
+    supply,
+    valuation,
+)
+from cohortcraft.operators import predictions as predictions_ops
 from cohortcraft.plans import refresh
 from cohortcraft.plans.store import TableStore, shared_dir, new_version_name
-from cohortcraft.schemas import AD_SPEND, USERS
+from cohortcraft.schemas import USERS
 from cohortcraft.sources import (
     input_problems,
     load_ad_spend,
@@ -23,9 +36,6 @@ from cohortcraft.sources import (
     load_reservations,
     load_users,
     read_table,
-    stage_ad_spend,
-    stage_listings,
-    stage_predictions,
 )
 from cohortcraft.sources.staging import _typed
 
@@ -247,3 +257,157 @@ def export_cohort_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     tables.update({g: cohorts.roll_up(stored, g) for g in ("weekly", "monthly", "yearly")})
     folder = refresh.export_cohort_csv(spark, tables, f"{store.root}/exports")
     return refresh.read_export(spark, folder)
+
+
+# Supply and user state over time.
+
+AS_OF_DAY = "2024-01-01"
+
+
+def users_as_of(spark: SparkSession, data_dir: str, day: str = AS_OF_DAY) -> DataFrame:
+    """Every user's row as of ``day`` (default the first day of 2024), as delivered."""
+    return snapshots.as_of(_raw_users(spark, data_dir), "user_id", day)
+
+
+def listings_as_of(spark: SparkSession, data_dir: str, day: str = AS_OF_DAY) -> DataFrame:
+    """Every listing's row as of ``day`` (default the first day of 2024)."""
+    return snapshots.as_of(load_listings(spark, data_dir), "listing_id", day)
+
+
+def active_listings_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return supply.active_listings_daily(load_listings(spark, data_dir))
+
+
+def user_status_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    return supply.user_status_month_end(_raw_users(spark, data_dir))
+
+
+def user_state_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return supply.user_state_moves(_raw_users(spark, data_dir))
+
+
+def listing_status_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshots.status_spells(load_listings(spark, data_dir), "listing_id")
+
+
+def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return supply.listing_price_changes(load_listings(spark, data_dir))
+
+
+def _portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    users, listings, predictions, _ = _inputs(spark, data_dir)
+    rows = models.listing_ltv(models.first_listing(listings), predictions)
+    return supply.host_portfolio(models.dim_users(users), rows)
+
+
+def host_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _portfolio(spark, data_dir)
+
+
+def top_hosts_by_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return supply.top_hosts(_portfolio(spark, data_dir), 100)
+
+
+def time_to_first_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    dim = models.dim_users(load_users(spark, data_dir))
+    return supply.time_to_first_listing(dim, models.first_listing(load_listings(spark, data_dir)))
+
+
+# Spend and signups.
+
+def campaign_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marketing.campaign_spend_summary(load_ad_spend(spark, data_dir))
+
+
+def channel_spend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marketing.channel_spend_monthly(load_ad_spend(spark, data_dir))
+
+
+def attribution_gap_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    dim = models.dim_users(load_users(spark, data_dir))
+    return marketing.attribution_gap_daily(dim, load_ad_spend(spark, data_dir))
+
+
+def campaign_signup_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    dim = models.dim_users(load_users(spark, data_dir))
+    return marketing.campaign_signup_allocation(dim, load_ad_spend(spark, data_dir))
+
+
+def cac_per_paid_user_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    dim = models.dim_users(load_users(spark, data_dir))
+    return marketing.cac_per_paid_user(dim, models.channel_spend(load_ad_spend(spark, data_dir)))
+
+
+def cohort_channel_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marketing.channel_mix(audits.signup_channel_counts(load_users(spark, data_dir)))
+
+
+def spend_signup_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    dim = models.dim_users(load_users(spark, data_dir))
+    return marketing.spend_signup_response(dim, models.channel_spend(load_ad_spend(spark, data_dir)))
+
+
+# Renters.
+
+def reservation_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return renters.reservation_revenue(load_reservations(spark, data_dir))
+
+
+def reservation_amount_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return renters.reservation_amount_check(
+        load_reservations(spark, data_dir), load_listings(spark, data_dir)
+    )
+
+
+def realized_vs_predicted_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
+    users, listings, predictions, spend = _inputs(spark, data_dir)
+    monthly = cohorts.ltv_cac(users, listings, predictions, spend, "monthly")
+    return renters.realized_vs_predicted(
+        monthly, models.dim_users(users), models.first_listing(listings),
+        load_reservations(spark, data_dir),
+    )
+
+
+def renter_host_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    first = models.first_listing(load_listings(spark, data_dir))
+    return graph.renter_host_components(load_reservations(spark, data_dir), first)
+
+
+# Predictions.
+
+def ltv_by_model_version_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return predictions_ops.ltv_by_model_version(load_predictions(spark, data_dir))
+
+
+def repredicted_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return predictions_ops.repredicted_listings(load_predictions(spark, data_dir))
+
+
+def host_ltv_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    listings = load_listings(spark, data_dir)
+    first = models.first_listing(listings)
+    features = valuation.listing_features(listings, first)
+    labels = valuation.training_labels(load_predictions(spark, data_dir))
+    return valuation.fit_and_score(features, labels)
+
+
+# Approximate answers.
+
+def approx_users_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_users_by_month(_raw_users(spark, data_dir))
+
+
+def approx_ltv_quantiles_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    users, listings, predictions, _ = _inputs(spark, data_dir)
+    values = models.listing_value(models.first_listing(listings), predictions).where(
+        F.col("ltv").isNotNull()
+    )
+    dim = models.dim_users(users)
+    per_listing = values.join(dim, values["host_user_id"] == dim["user_id"]).select(
+        F.trunc("join_date", "month").alias("cohort_period"), F.col("ltv").alias("value")
+    )
+    return sketches.approx_value_quantiles(per_listing)
+
+
+def approx_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.frequent_cities(models.first_listing(load_listings(spark, data_dir)))
