@@ -38,6 +38,7 @@ from cohortcraft.sources import (
     read_table,
 )
 from cohortcraft.sources.staging import _typed
+from cohortcraft.streaming import jobs as stream_jobs
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -411,3 +412,28 @@ def approx_ltv_quantiles_monthly(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_cities(models.first_listing(load_listings(spark, data_dir)))
+
+
+# Streams. Each reads the inputs of ``data_dir`` as streams and writes into a new folder under
+# the shared folder; the result is the table once every row has been consumed.
+
+def _stream_dir(spark: SparkSession, name: str) -> str:
+    return f"{shared_dir(spark)}/cohortcraft/streams/{name}/{new_version_name()}"
+
+
+def stream_channel_spend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.channel_spend(spark, data_dir, _stream_dir(spark, "channel_spend"))
+
+
+def stream_signups_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.signups(spark, data_dir, _stream_dir(spark, "signups"))
+
+
+def stream_ltv_cac_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.ltv_cac_daily(spark, data_dir, _stream_dir(spark, "ltv_cac_daily"))
+
+
+def stream_spend_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily channel spend with a seven-day lateness limit, each cell flagged closed or open."""
+    cells, _ = stream_jobs.late_spend(spark, data_dir, _stream_dir(spark, "late_spend"))
+    return cells

@@ -108,3 +108,8 @@ class TableStore:
 
     def has(self, name: str) -> bool:
         return self.current(name) is not None
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _hadoop_fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
