@@ -384,9 +384,13 @@ one AS (
     ) WHERE rn = 1
 ),
 latest AS (
-    SELECT p.p, o.user_id, arg_max(o.status, o.snapshot_date) AS status
-    FROM points p JOIN one o ON o.snapshot_date <= p.p
-    GROUP BY p.p, o.user_id
+    SELECT p, user_id, status
+    FROM (
+        SELECT p.p, o.user_id, o.status,
+               row_number() OVER (PARTITION BY p.p, o.user_id ORDER BY o.snapshot_date DESC) AS rn
+        FROM points p JOIN one o ON o.snapshot_date <= p.p
+    )
+    WHERE rn = 1
 )
 SELECT p AS month_end, status, CAST(COUNT(*) AS BIGINT) AS user_count
 FROM latest GROUP BY 1, 2
@@ -594,10 +598,14 @@ one AS (
     ) WHERE rn = 1
 ),
 priced AS (
-    SELECT r.reservation_id, r.listing_id, r.amount, r.duration_months,
-           arg_max(o.monthly_price, o.snapshot_date) AS price
-    FROM r JOIN one o ON o.listing_id = r.listing_id AND o.snapshot_date <= r.reservation_date
-    GROUP BY ALL
+    SELECT reservation_id, listing_id, amount, duration_months, price
+    FROM (
+        SELECT r.reservation_id, r.listing_id, r.amount, r.duration_months,
+               o.monthly_price AS price,
+               row_number() OVER (PARTITION BY r.reservation_id ORDER BY o.snapshot_date DESC) AS rn
+        FROM r JOIN one o ON o.listing_id = r.listing_id AND o.snapshot_date <= r.reservation_date
+    )
+    WHERE rn = 1
 )
 SELECT reservation_id, listing_id, amount,
        CAST(price * duration_months AS DECIMAL(38, 2)) AS expected_amount,
