@@ -92,6 +92,7 @@ def export_cohort_csv(spark: SparkSession, tables: dict[str, DataFrame], folder:
         if len(parts) != 1:
             raise RuntimeError(f"expected one CSV part for {grain}, found {len(parts)}")
         storage.rename(spark, f"{work}/{parts[0]}", f"{target}/ltv_cac_{grain}.csv")
+        storage.remove_own(spark, work)
     storage.touch(spark, f"{target}/{storage.SUCCESS}")
     return target
 
@@ -107,10 +108,29 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def full_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> RefreshResult:
+def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
+    """Make each table queryable by name in SQL on this session (replacing older views)."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+
+
+def check_export(spark: SparkSession, folder: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows per exported file next to rows per cohort table; raises when any differ."""
+    exported = read_export(spark, folder).groupBy("grain").agg(F.count(F.lit(1)).alias("exported_rows"))
+    built = tagged(tables).groupBy("grain").agg(F.count(F.lit(1)).alias("table_rows"))
+    both = built.join(exported, "grain", "full_outer").fillna(0, ["exported_rows", "table_rows"])
+    mismatched = both.where(F.col("exported_rows") != F.col("table_rows")).collect()
+    if mismatched:
+        raise RuntimeError(f"exported files differ from their tables: {mismatched}")
+    return both
+
+
+def full_refresh(spark: SparkSession, data_dir: str, out_dir: str, views: bool = False) -> RefreshResult:
     """Check inputs, rebuild every table, export the cohort files and report.
 
-    Nothing is built when an input is missing or incomplete: the check raises first.
+    Nothing is built when an input is missing or incomplete: the check raises first. With
+    ``views``, the staged inputs and every built table are also registered as temporary views
+    (``stg_users``, ``dim_users``, ``fct_ltv_cac_monthly``, ...) for SQL on this session.
     """
     require_inputs(spark, data_dir)
     store = TableStore(spark, f"{out_dir.rstrip('/')}/tables")
@@ -136,9 +156,13 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> RefreshRes
     grain_tables = {grain: store.read(COHORT_TABLES[grain]) for grain in GRAINS}
 
     export_dir = export_cohort_csv(spark, grain_tables, f"{out_dir.rstrip('/')}/exports")
+    check_export(spark, export_dir, grain_tables)
 
     built = {"dim_users": dim, "fct_listing_ltv": ltv_rows, "fct_ad_spend_daily": cells}
     built.update({COHORT_TABLES[g]: t for g, t in grain_tables.items()})
+    if views:
+        register_views(spark, {"stg_users": users, "stg_listings": listings,
+                               "stg_predictions": predictions, "stg_ad_spend": spend, **built})
     return RefreshResult(
         store=store,
         export_dir=export_dir,

@@ -56,6 +56,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a work folder that the caller created earlier in the same run."""
+    fs, jpath = _hadoop_fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     fs, jpath = _hadoop_fs(spark, path)
     fs.create(jpath, True).close()
