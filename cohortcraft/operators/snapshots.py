@@ -54,18 +54,20 @@ def validity_intervals(
 ) -> DataFrame:
     """The span each entity's state holds: ``[valid_from, valid_to)``.
 
-    Rows with a NULL ``order`` are ignored. Rows sharing a date collapse into one, chosen as in
-    ``first_per_key``; ``valid_to`` is the next dated row's date, NULL for the last row.
-    Windows are partitioned by ``key``, and one entity has only a handful of rows.
+    Rows with a NULL ``order`` are ignored. Of rows sharing a date, the one with the smallest
+    values (NULLs first, as in ``first_per_key``) stands for the day; ``valid_to`` is the next
+    dated row's date, NULL for the last row. Everything happens in windows partitioned by
+    ``key``, so the rows move once, and one entity has only a handful of rows.
     """
     dated = df.where(F.col(order).isNotNull()).select(key, order, *value_columns)
-    one_per_day = (
-        dated.groupBy(key, order)
-        .agg(F.min(F.struct(*[F.col(c) for c in value_columns])).alias("_v"))
-        .select(key, order, *[F.col(f"_v.{c}").alias(c) for c in value_columns])
+    by_day = Window.partitionBy(key).orderBy(
+        F.col(order), *[F.col(c).asc_nulls_first() for c in value_columns]
+    )
+    first_of_day = dated.withColumn("_prev", F.lag(order).over(by_day)).where(
+        F.col("_prev").isNull() | (F.col("_prev") != F.col(order))
     )
     w = Window.partitionBy(key).orderBy(order)
-    return one_per_day.select(
+    return first_of_day.select(
         key,
         *value_columns,
         F.col(order).alias("valid_from"),
@@ -83,23 +85,18 @@ def status_spells(
     """Maximal runs of consecutive rows with the same ``status`` per entity.
 
     Columns: key, status, spell_start, spell_end. A spell ends the day before the next one
-    starts, or on ``window_end`` for the last one.
+    starts, or on ``window_end`` for the last one. Computed with windows over the entity's
+    rows only, so no second shuffle is needed.
     """
     spans = validity_intervals(df, key, [status], order)
     w = Window.partitionBy(key).orderBy("valid_from")
-    flagged = spans.withColumn(
-        "_new",
-        F.when(F.lag(status).over(w).eqNullSafe(F.col(status)), F.lit(0)).otherwise(F.lit(1)),
-    ).withColumn("_spell", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    spells = flagged.groupBy(key, "_spell").agg(
-        F.first(status).alias(status),
-        F.min("valid_from").alias("spell_start"),
-        F.max_by("valid_to", "valid_from").alias("_next"),
-    )
+    starts = spans.withColumn("_before", F.lag(status).over(w)).withColumn(
+        "_first", F.row_number().over(w) == 1
+    ).where(F.col("_first") | ~F.col("_before").eqNullSafe(F.col(status)))
     last_day = F.lit(window_end).cast("date")
-    return spells.select(
+    return starts.select(
         key,
         status,
-        "spell_start",
-        F.coalesce(F.date_sub("_next", 1), last_day).alias("spell_end"),
+        F.col("valid_from").alias("spell_start"),
+        F.coalesce(F.date_sub(F.lead("valid_from").over(w), 1), last_day).alias("spell_end"),
     )

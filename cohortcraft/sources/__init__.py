@@ -11,6 +11,7 @@ from cohortcraft.sources.staging import (
     stage_predictions,
     stage_reservations,
     stage_users,
+    stage_users_as_delivered,
 )
 from cohortcraft.sources.tables import (
     InputError,
@@ -36,4 +37,5 @@ __all__ = [
     "stage_predictions",
     "stage_reservations",
     "stage_users",
+    "stage_users_as_delivered",
 ]

@@ -40,6 +40,11 @@ def stage_users(raw: DataFrame) -> DataFrame:
     return typed.withColumn("acquisition_channel", staged_channel(F.col("acquisition_channel")))
 
 
+def stage_users_as_delivered(raw: DataFrame) -> DataFrame:
+    """Typed user snapshots with the channel exactly as delivered, for profiling and audits."""
+    return _typed(raw, USERS)
+
+
 def stage_listings(raw: DataFrame) -> DataFrame:
     """Typed listing snapshots with an exact two-place price."""
     return _typed(raw, LISTINGS)
