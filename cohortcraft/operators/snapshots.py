@@ -54,20 +54,21 @@ def validity_intervals(
 ) -> DataFrame:
     """The span each entity's state holds: ``[valid_from, valid_to)``.
 
-    Rows with a NULL ``order`` are ignored. Of rows sharing a date, the one with the smallest
-    values (NULLs first, as in ``first_per_key``) stands for the day; ``valid_to`` is the next
-    dated row's date, NULL for the last row. Everything happens in windows partitioned by
-    ``key``, so the rows move once, and one entity has only a handful of rows.
+    Rows with a NULL ``order`` are ignored. Rows sharing a date collapse into one, chosen as in
+    ``first_per_key``; ``valid_to`` is the next dated row's date, NULL for the last row.
+
+    The collapse is an aggregate per (key, date) whose partial step runs before the shuffle,
+    so repeated rows of one entity, however many, shrink to one row per date first; the
+    window per ``key`` then sees at most one row per day of the data window.
     """
     dated = df.where(F.col(order).isNotNull()).select(key, order, *value_columns)
-    by_day = Window.partitionBy(key).orderBy(
-        F.col(order), *[F.col(c).asc_nulls_first() for c in value_columns]
-    )
-    first_of_day = dated.withColumn("_prev", F.lag(order).over(by_day)).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col(order))
+    one_per_day = (
+        dated.groupBy(key, order)
+        .agg(F.min(F.struct(*[F.col(c) for c in value_columns])).alias("_v"))
+        .select(key, order, *[F.col(f"_v.{c}").alias(c) for c in value_columns])
     )
     w = Window.partitionBy(key).orderBy(order)
-    return first_of_day.select(
+    return one_per_day.select(
         key,
         *value_columns,
         F.col(order).alias("valid_from"),
