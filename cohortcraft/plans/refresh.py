@@ -8,6 +8,8 @@ model tables, and the coarser grains from the stored daily table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -43,6 +45,19 @@ class RefreshResult:
     tables: dict[str, DataFrame] = field(default_factory=dict)
 
 
+def run_together(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent Spark actions from threads so their jobs share the cluster.
+
+    Each task is a function without arguments; results come back by name, and the first
+    failure is raised after every task has finished.
+    """
+    if len(tasks) <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def host_totals_from_rows(ltv_rows: DataFrame) -> DataFrame:
     """Per host: predicted listings and summed value, from fct_listing_ltv rows."""
     per_listing = ltv_rows.groupBy("listing_id", "host_user_id").agg(F.sum("host_ltv").alias("ltv"))
@@ -77,7 +92,8 @@ def export_cohort_csv(spark: SparkSession, tables: dict[str, DataFrame], folder:
     ``_SUCCESS`` marker last; returns the published folder.
     """
     target = f"{folder.rstrip('/')}/{storage.new_version_name()}"
-    for grain, df in tables.items():
+
+    def write_one(grain: str, df: DataFrame) -> None:
         work = f"{target}/_work_{grain}"
         (
             df.select(*COHORT_COLUMNS)
@@ -93,6 +109,10 @@ def export_cohort_csv(spark: SparkSession, tables: dict[str, DataFrame], folder:
             raise RuntimeError(f"expected one CSV part for {grain}, found {len(parts)}")
         storage.rename(spark, f"{work}/{parts[0]}", f"{target}/ltv_cac_{grain}.csv")
         storage.remove_own(spark, work)
+
+    run_together({
+        grain: (lambda grain=grain, df=df: write_one(grain, df)) for grain, df in tables.items()
+    })
     storage.touch(spark, f"{target}/{storage.SUCCESS}")
     return target
 
@@ -140,19 +160,23 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str, views: bool =
     predictions = load_predictions(spark, data_dir)
     spend = load_ad_spend(spark, data_dir)
 
-    store.replace("dim_users", models.dim_users(users))
-    store.replace(
-        "fct_listing_ltv", models.listing_ltv(models.first_listing(listings), predictions)
-    )
-    store.replace("fct_ad_spend_daily", models.channel_spend(spend))
+    run_together({
+        "dim_users": lambda: store.replace("dim_users", models.dim_users(users)),
+        "fct_listing_ltv": lambda: store.replace(
+            "fct_listing_ltv", models.listing_ltv(models.first_listing(listings), predictions)
+        ),
+        "fct_ad_spend_daily": lambda: store.replace("fct_ad_spend_daily", models.channel_spend(spend)),
+    })
     dim = store.read("dim_users")
     ltv_rows = store.read("fct_listing_ltv")
     cells = store.read("fct_ad_spend_daily")
 
     store.replace(COHORT_TABLES["daily"], daily_from_models(dim, ltv_rows, cells))
     daily = store.read(COHORT_TABLES["daily"])
-    for grain in GRAINS[1:]:
-        store.replace(COHORT_TABLES[grain], cohorts.roll_up(daily, grain))
+    run_together({
+        grain: (lambda grain=grain: store.replace(COHORT_TABLES[grain], cohorts.roll_up(daily, grain)))
+        for grain in GRAINS[1:]
+    })
     grain_tables = {grain: store.read(COHORT_TABLES[grain]) for grain in GRAINS}
 
     export_dir = export_cohort_csv(spark, grain_tables, f"{out_dir.rstrip('/')}/exports")
