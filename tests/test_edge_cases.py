@@ -11,6 +11,7 @@ from cohortcraft.operators import cohorts, models, reports
 from cohortcraft.plans import refresh
 from cohortcraft.sources import (
     InputError,
+    input_problems,
     load_ad_spend,
     load_listings,
     load_predictions,
@@ -150,3 +151,15 @@ def test_reservations_are_optional(spark, scratch):
                               "duration_months", "amount"]
     require_inputs(spark, folder, tables=("users_daily_snapshot", "listings_daily_snapshot",
                                           "listing_predictions", "ad_spend_daily"))
+
+
+def test_preflight_rows_name_each_problem_once(spark, scratch):
+    users = USERS.replace("acquisition_channel", "Acquisition_Channel")
+    listings = "extra," + LISTINGS.replace("\n", "\nx,").rstrip("x,")
+    folder = write_tables(scratch, users_daily_snapshot=users, listings_daily_snapshot=listings,
+                          reservations=None)
+    rows = sorted((r.table_name, r.column_name, r.problem) for r in input_problems(spark, folder).collect())
+    assert rows == [
+        ("reservations", None, "missing_table"),
+        ("users_daily_snapshot", "acquisition_channel", "missing_column"),
+    ]
