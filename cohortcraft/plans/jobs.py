@@ -8,6 +8,8 @@ wrote, read back.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,9 +52,22 @@ def _inputs(spark: SparkSession, data_dir: str):
     )
 
 
-def _published(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` as table ``name`` in a run folder under the shared folder; read it back."""
-    store = TableStore.in_shared_dir(spark, "tables")
+def warehouse_dir(spark: SparkSession, data_dir: str) -> str:
+    """The folder where jobs over ``data_dir`` keep their tables, under the shared folder.
+
+    It is the same on every run for the same input location, so each write publishes a new
+    version of the same table and replaces the one before.
+    """
+    base = data_dir.rstrip("/")
+    tail = "-".join(part for part in base.split("/")[-2:] if part)
+    slug = "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in tail)
+    digest = hashlib.sha1(base.encode("utf-8")).hexdigest()[:10]
+    return f"{shared_dir(spark)}/cohortcraft/warehouse/{slug}-{digest}"
+
+
+def _published(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
+    """Publish ``df`` as the new version of table ``name`` and return it read back."""
+    store = TableStore(spark, f"{warehouse_dir(spark, data_dir)}/tables")
     store.replace(name, df)
     return store.read(name)
 
@@ -93,7 +108,7 @@ def preflight_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user dimension, written as a table and read back."""
-    return _published(spark, "dim_users", models.dim_users(load_users(spark, data_dir)))
+    return _published(spark, data_dir, "dim_users", models.dim_users(load_users(spark, data_dir)))
 
 
 def first_listing_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,13 +119,13 @@ def first_listing_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prediction rows on their listing's first snapshot, written as a table and read back."""
     first = models.first_listing(load_listings(spark, data_dir))
-    return _published(spark, "fct_listing_ltv",
+    return _published(spark, data_dir, "fct_listing_ltv",
                       models.listing_ltv(first, load_predictions(spark, data_dir)))
 
 
 def channel_spend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend and impressions per day and channel, written as a table and read back."""
-    return _published(spark, "fct_ad_spend_daily", models.channel_spend(load_ad_spend(spark, data_dir)))
+    return _published(spark, data_dir, "fct_ad_spend_daily", models.channel_spend(load_ad_spend(spark, data_dir)))
 
 
 # Cohorts.
@@ -132,22 +147,22 @@ def _ltv_cac(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
 
 def ltv_cac_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily LTV:CAC, written as a table and read back."""
-    return _published(spark, "fct_ltv_cac_daily", _ltv_cac(spark, data_dir, "daily"))
+    return _published(spark, data_dir, "fct_ltv_cac_daily", _ltv_cac(spark, data_dir, "daily"))
 
 
 def ltv_cac_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly (Monday) LTV:CAC, written as a table and read back."""
-    return _published(spark, "fct_ltv_cac_weekly", _ltv_cac(spark, data_dir, "weekly"))
+    return _published(spark, data_dir, "fct_ltv_cac_weekly", _ltv_cac(spark, data_dir, "weekly"))
 
 
 def ltv_cac_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly LTV:CAC, written as a table and read back."""
-    return _published(spark, "fct_ltv_cac_monthly", _ltv_cac(spark, data_dir, "monthly"))
+    return _published(spark, data_dir, "fct_ltv_cac_monthly", _ltv_cac(spark, data_dir, "monthly"))
 
 
 def ltv_cac_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly LTV:CAC, written as a table and read back."""
-    return _published(spark, "fct_ltv_cac_yearly", _ltv_cac(spark, data_dir, "yearly"))
+    return _published(spark, data_dir, "fct_ltv_cac_yearly", _ltv_cac(spark, data_dir, "yearly"))
 
 
 def ltv_cac_by_channel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +237,7 @@ def total_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the seven tables a full refresh builds."""
-    result = refresh.full_refresh(spark, data_dir, f"{shared_dir(spark)}/cohortcraft/refresh/{new_version_name()}")
+    result = refresh.full_refresh(spark, data_dir, f"{warehouse_dir(spark, data_dir)}/refresh")
     return result.row_counts
 
 
@@ -266,7 +281,7 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         "ad_spend_daily": load_ad_spend(spark, data_dir),
     }
     bad, clean = audits.quarantine(tables)
-    store = TableStore.in_shared_dir(spark, "quarantine")
+    store = TableStore(spark, f"{warehouse_dir(spark, data_dir)}/quarantine")
     store.replace("quarantined", bad)
     for name, df in clean.items():
         store.replace(f"clean_{name}", df)
@@ -282,19 +297,15 @@ def signups_by_day_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job; returns the four cohort tables tagged with their grain."""
-    out = f"{shared_dir(spark)}/cohortcraft/refresh/{new_version_name()}"
-    return refresh.full_refresh(spark, data_dir, out).cohorts
+    return refresh.full_refresh(spark, data_dir, f"{warehouse_dir(spark, data_dir)}/refresh").cohorts
 
 
 def export_cohort_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the four cohort CSV files and returns them read back, tagged."""
-    daily = _ltv_cac(spark, data_dir, "daily")
-    store = TableStore.in_shared_dir(spark, "export")
-    store.replace("fct_ltv_cac_daily", daily)
-    stored = store.read("fct_ltv_cac_daily")
+    stored = _published(spark, data_dir, "fct_ltv_cac_daily", _ltv_cac(spark, data_dir, "daily"))
     tables = {"daily": stored}
     tables.update({g: cohorts.roll_up(stored, g) for g in ("weekly", "monthly", "yearly")})
-    folder = refresh.export_cohort_csv(spark, tables, f"{store.root}/exports")
+    folder = refresh.export_cohort_csv(spark, tables, f"{warehouse_dir(spark, data_dir)}/exports")
     return refresh.read_export(spark, folder)
 
 
