@@ -59,54 +59,51 @@ def channel_value_profile(raw_users: DataFrame, spend: DataFrame,
     )
 
 
-def _entities_with_many(df: DataFrame, key: str, column: str) -> DataFrame:
-    """Entities whose rows carry more than one distinct value of ``column`` (NULL counts)."""
-    per_value = df.select(key, F.col(column).alias("_v")).distinct()
-    return per_value.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-
-
 def assumption_audit(users: DataFrame, listings: DataFrame, predictions: DataFrame) -> DataFrame:
     """Violations of the assumptions the cohort model rests on, one row per check.
 
-    ``users`` carries the channel as delivered. Every check is a grouped count or an anti-join.
+    ``users`` carries the channel as delivered. Each input is aggregated once per entity,
+    which answers several checks together; repeated snapshot keys need one more grouping per
+    snapshot table, and orphans are anti-joins of distinct keys. Comparisons are exact, and a
+    NULL value counts as a value of its own when distinct values are counted.
     """
-    def count_of(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("violations")).select(
-            F.lit(name).alias("check"), "violations"
-        )
-
-    dated_users = users.where(F.col("snapshot_date").isNotNull())
-    dated_listings = listings.where(F.col("snapshot_date").isNotNull())
-    user_ids = users.select("user_id").distinct()
-    signup_users = users.where(F.col("snapshot_date") == F.col("join_date")).select("user_id").distinct()
-    listing_ids = listings.select("listing_id").distinct()
-    predicted = predictions.groupBy("listing_id").agg(F.count(F.lit(1)).alias("_rows"))
-
+    per_user = users.groupBy("user_id").agg(
+        F.count_distinct(F.struct("join_date")).alias("_joins"),
+        F.count_distinct(F.struct("acquisition_channel")).alias("_channels"),
+        F.max(F.coalesce(F.col("snapshot_date") == F.col("join_date"), F.lit(False))).alias("_signup"),
+    )
+    per_listing = listings.groupBy("listing_id").agg(
+        F.count_distinct(F.struct("listed_date")).alias("_listed"),
+        F.count_distinct(F.struct("host_user_id")).alias("_hosts"),
+    )
+    per_prediction = predictions.groupBy("listing_id").agg(F.count(F.lit(1)).alias("_rows"))
+
+    def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+        return df.where(F.col("snapshot_date").isNotNull()).groupBy(key, "snapshot_date").agg(
+            F.count(F.lit(1)).alias("_n")
+        ).where(F.col("_n") > 1)
+
+    def count_of(name: str, df: DataFrame, condition=None) -> DataFrame:
+        counted = df.agg(
+            F.count(F.lit(1)) if condition is None else F.count_if(condition)
+        ).toDF("violations")
+        return counted.select(F.lit(name).alias("check"), F.col("violations").cast("long"))
+
+    user_ids = per_user.select("user_id")
+    listing_ids = per_listing.select("listing_id")
+    hosts = listings.select(F.col("host_user_id").alias("user_id")).distinct()
     checks = [
-        count_of("join_date_changes", _entities_with_many(users, "user_id", "join_date")),
-        count_of("channel_changes", _entities_with_many(users, "user_id", "acquisition_channel")),
-        count_of("missing_signup_row", user_ids.join(signup_users, "user_id", "left_anti")),
-        count_of(
-            "repeated_user_keys",
-            dated_users.groupBy("user_id", "snapshot_date").count().where(F.col("count") > 1),
-        ),
-        count_of("listed_date_changes", _entities_with_many(listings, "listing_id", "listed_date")),
-        count_of("host_changes", _entities_with_many(listings, "listing_id", "host_user_id")),
-        count_of(
-            "repeated_listing_keys",
-            dated_listings.groupBy("listing_id", "snapshot_date").count().where(F.col("count") > 1),
-        ),
-        count_of("unpredicted_listings", listing_ids.join(predicted, "listing_id", "left_anti")),
-        count_of("repredicted_listings", predicted.where(F.col("_rows") > 1)),
-        count_of(
-            "orphan_predictions",
-            predictions.select("listing_id").distinct().join(listing_ids, "listing_id", "left_anti"),
-        ),
-        count_of(
-            "orphan_hosts",
-            listings.select(F.col("host_user_id").alias("user_id")).distinct()
-            .join(user_ids, "user_id", "left_anti"),
-        ),
+        count_of("join_date_changes", per_user, F.col("_joins") > 1),
+        count_of("channel_changes", per_user, F.col("_channels") > 1),
+        count_of("missing_signup_row", per_user, ~F.col("_signup")),
+        count_of("repeated_user_keys", repeated_keys(users, "user_id")),
+        count_of("listed_date_changes", per_listing, F.col("_listed") > 1),
+        count_of("host_changes", per_listing, F.col("_hosts") > 1),
+        count_of("repeated_listing_keys", repeated_keys(listings, "listing_id")),
+        count_of("unpredicted_listings", listing_ids.join(per_prediction, "listing_id", "left_anti")),
+        count_of("repredicted_listings", per_prediction, F.col("_rows") > 1),
+        count_of("orphan_predictions", per_prediction.join(listing_ids, "listing_id", "left_anti")),
+        count_of("orphan_hosts", hosts.join(user_ids, "user_id", "left_anti")),
     ]
     return reduce(DataFrame.unionByName, checks)
 

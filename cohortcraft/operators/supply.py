@@ -34,48 +34,54 @@ def _events(spans: DataFrame, start: dt.date, end: dt.date, *keys: str) -> DataF
     return opened.unionByName(closed).where(F.col("day") <= _date(end))
 
 
-def _daily_levels(day_deltas: DataFrame, value: str, start: dt.date, end: dt.date) -> DataFrame:
-    """Turn per-day changes into a level on every day of the window (0 before any change)."""
-    anchored = day_deltas.unionByName(
-        day_deltas.sparkSession.range(1).select(_date(start).alias("day"), F.lit(0).alias("delta"))
+def _daily_levels(day_deltas: DataFrame, values: list[str], start: dt.date, end: dt.date) -> DataFrame:
+    """Turn per-day changes of ``values`` into levels on every day of the window.
+
+    ``day_deltas`` has a ``day`` column and one change column per value. Days before any
+    change have level 0. The per-day table is bounded by the calendar, so one ordered window
+    over it is small.
+    """
+    anchor = day_deltas.sparkSession.range(1).select(
+        _date(start).alias("day"), *[F.lit(0).alias(v) for v in values]
     )
-    per_day = anchored.groupBy("day").agg(F.sum("delta").alias("delta"))
+    per_day = day_deltas.unionByName(anchor).groupBy("day").agg(*[F.sum(v).alias(v) for v in values])
     ordered = Window.orderBy("day")
+    running = ordered.rowsBetween(Window.unboundedPreceding, 0)
     levels = per_day.select(
         "day",
-        F.sum("delta").over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias(value),
+        *[F.sum(v).over(running).alias(v) for v in values],
         F.coalesce(F.lead("day").over(ordered), F.date_add(_date(end), 1)).alias("_next"),
     )
     return levels.select(
         F.explode(F.sequence(F.col("day"), F.date_sub(F.col("_next"), 1))).alias("day"),
-        F.col(value).cast("long").alias(value),
+        *[F.col(v).cast("long").alias(v) for v in values],
     )
 
 
 def active_listings_daily(
     listings: DataFrame, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END
 ) -> DataFrame:
-    """Per day of the window: active listings, and hosts with at least one active listing."""
-    spans = validity_intervals(listings, "listing_id", ["status", "host_user_id"])
-    active = spans.where(F.col("status") == "active")
-    listing_deltas = _events(active, start, end).select("day", "delta")
-    listing_levels = _daily_levels(listing_deltas, "active_listings", start, end)
+    """Per day of the window: active listings, and hosts with at least one active listing.
 
-    per_host_day = _events(active, start, end, "host_user_id").groupBy("host_user_id", "day").agg(
-        F.sum("delta").alias("delta")
-    )
+    A host's own changes are summed per (host, day) first, so even a host owning a large
+    share of all listings has at most one row per day before the window over its days.
+    """
+    spans = validity_intervals(listings, "listing_id", ["status", "host_user_id"])
+    events = _events(spans.where(F.col("status") == "active"), start, end, "host_user_id")
+    per_host_day = events.groupBy("host_user_id", "day").agg(F.sum("delta").alias("delta"))
     w = Window.partitionBy("host_user_id").orderBy("day")
     running = per_host_day.withColumn(
         "_after", F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0))
     ).withColumn("_before", F.col("_after") - F.col("delta"))
-    host_deltas = running.select(
+    deltas = running.select(
         "day",
-        F.when((F.col("_before") == 0) & (F.col("_after") > 0), F.lit(1))
+        F.col("delta").alias("active_listings"),
+        F.when(F.col("host_user_id").isNull(), F.lit(0))
+        .when((F.col("_before") == 0) & (F.col("_after") > 0), F.lit(1))
         .when((F.col("_before") > 0) & (F.col("_after") == 0), F.lit(-1))
-        .otherwise(F.lit(0)).alias("delta"),
+        .otherwise(F.lit(0)).alias("active_hosts"),
     )
-    host_levels = _daily_levels(host_deltas, "active_hosts", start, end)
-    return listing_levels.join(host_levels, "day").select("day", "active_listings", "active_hosts")
+    return _daily_levels(deltas, ["active_listings", "active_hosts"], start, end)
 
 
 def month_end_points_index(day: Column, first_month: dt.date, end: dt.date) -> Column:
