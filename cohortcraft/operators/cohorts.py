@@ -31,8 +31,9 @@ from cohortcraft.schemas import ADDITIVE_MEASURES, COHORT_COLUMNS
 def users_with_value(dim: DataFrame, first: DataFrame, predictions: DataFrame) -> DataFrame:
     """Each dim_users row with its host totals: ``listings`` and ``ltv`` (NULL if no listing)."""
     hosts = models.host_value(models.listing_value(first, predictions))
+    keep = [c for c in dim.columns if c != "user_id"]
     return dim.join(hosts, dim["user_id"] == hosts["host_user_id"], "left").select(
-        "user_id", "join_date", "acquisition_channel", "state", "listings", "ltv",
+        "user_id", *keep, "listings", "ltv",
         F.col("host_user_id").isNotNull().alias("is_host"),
     )
 
@@ -104,7 +105,7 @@ def build_daily(users: DataFrame, listings: DataFrame, predictions: DataFrame, s
 
 def cohort_cells(users: DataFrame, listings: DataFrame, predictions: DataFrame, spend: DataFrame) -> DataFrame:
     """Per (signup day, paid channel): value and charged spend, from the staged inputs."""
-    dim = models.dim_users(users)
+    dim = models.dim_users(users, with_state=False)
     valued = users_with_value(dim, models.first_listing(listings), predictions)
     return day_channel_cells(valued, models.channel_spend(spend))
 
@@ -117,7 +118,7 @@ def ltv_cac(users: DataFrame, listings: DataFrame, predictions: DataFrame, spend
 
 def cohort_value_daily(users: DataFrame, listings: DataFrame, predictions: DataFrame) -> DataFrame:
     """Per signup day: users, hosts, predicted listings and their value."""
-    dim = models.dim_users(users)
+    dim = models.dim_users(users, with_state=False)
     valued = users_with_value(dim, models.first_listing(listings), predictions)
     return value_by(valued, "join_date")
 

@@ -15,22 +15,30 @@ from cohortcraft.functions import UNPAID_CHANNELS, as_money, paid_channel
 from cohortcraft.operators.snapshots import first_per_key
 
 
-def dim_users(users: DataFrame, unpaid: tuple[str, ...] = UNPAID_CHANNELS) -> DataFrame:
+def dim_users(
+    users: DataFrame,
+    unpaid: tuple[str, ...] = UNPAID_CHANNELS,
+    with_state: bool = True,
+) -> DataFrame:
     """One row per user from a snapshot row dated on their signup day.
 
     ``users`` is staged (channel already trimmed). A user with no such row is absent. The
     earliest candidate wins; ties are broken on channel, then state. Unpaid channels become
     NULL. Columns: user_id, join_date, acquisition_channel, state.
+
+    With ``with_state=False`` the state is left out; the channel chosen is the same, since the
+    channel breaks ties before the state does, and the per-user aggregate carries less.
     """
+    attributes = ["acquisition_channel", "state"] if with_state else ["acquisition_channel"]
     candidates = users.where(F.col("snapshot_date") == F.col("join_date")).select(
-        "user_id", "snapshot_date", "join_date", "acquisition_channel", "state"
+        "user_id", "snapshot_date", *attributes
     )
     first = first_per_key(candidates, "user_id", "snapshot_date")
     return first.select(
         "user_id",
-        "join_date",
+        F.col("snapshot_date").alias("join_date"),
         paid_channel(F.col("acquisition_channel"), unpaid).alias("acquisition_channel"),
-        "state",
+        *attributes[1:],
     )
 
 
