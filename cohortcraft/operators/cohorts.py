@@ -105,7 +105,7 @@ def build_daily(users: DataFrame, listings: DataFrame, predictions: DataFrame, s
 
 def cohort_cells(users: DataFrame, listings: DataFrame, predictions: DataFrame, spend: DataFrame) -> DataFrame:
     """Per (signup day, paid channel): value and charged spend, from the staged inputs."""
-    dim = models.dim_users(users, with_state=False)
+    dim = models.paid_signups(users)
     valued = users_with_value(dim, models.first_listing(listings), predictions)
     return day_channel_cells(valued, models.channel_spend(spend))
 
@@ -118,14 +118,14 @@ def ltv_cac(users: DataFrame, listings: DataFrame, predictions: DataFrame, spend
 
 def cohort_value_daily(users: DataFrame, listings: DataFrame, predictions: DataFrame) -> DataFrame:
     """Per signup day: users, hosts, predicted listings and their value."""
-    dim = models.dim_users(users, with_state=False)
+    dim = models.signup_days(users)
     valued = users_with_value(dim, models.first_listing(listings), predictions)
     return value_by(valued, "join_date")
 
 
 def cohort_cost_daily(users: DataFrame, spend: DataFrame) -> DataFrame:
     """Per signup day with a paid user: the spend of each (day, channel) charged once."""
-    dim = models.dim_users(users).where(F.col("acquisition_channel").isNotNull())
+    dim = models.paid_signups(users).where(F.col("acquisition_channel").isNotNull())
     pairs = dim.groupBy("join_date", "acquisition_channel").agg(F.count(F.lit(1)).alias("_users"))
     cells = models.channel_spend(spend)
     joined = pairs.join(

@@ -15,10 +15,13 @@ from cohortcraft.functions import UNPAID_CHANNELS, as_money, paid_channel
 from cohortcraft.operators.snapshots import first_per_key
 
 
+DIM_ATTRIBUTES = ("acquisition_channel", "state")
+
+
 def dim_users(
     users: DataFrame,
     unpaid: tuple[str, ...] = UNPAID_CHANNELS,
-    with_state: bool = True,
+    attributes: tuple[str, ...] = DIM_ATTRIBUTES,
 ) -> DataFrame:
     """One row per user from a snapshot row dated on their signup day.
 
@@ -26,22 +29,38 @@ def dim_users(
     earliest candidate wins; ties are broken on channel, then state. Unpaid channels become
     NULL. Columns: user_id, join_date, acquisition_channel, state.
 
-    With ``with_state=False`` the state is left out; the channel chosen is the same, since the
-    channel breaks ties before the state does, and the per-user aggregate carries less.
+    ``attributes`` may drop trailing columns a caller does not need: ``("acquisition_channel",)``
+    picks the same channel (it breaks ties before the state does), and ``()`` keeps only the
+    signup day, found by a plain minimum per user that needs no sort.
     """
-    attributes = ["acquisition_channel", "state"] if with_state else ["acquisition_channel"]
+    if tuple(attributes) != DIM_ATTRIBUTES[: len(attributes)]:
+        raise ValueError(f"attributes must be a leading part of {DIM_ATTRIBUTES}")
     candidates = users.where(F.col("snapshot_date") == F.col("join_date")).select(
         "user_id", "snapshot_date", *attributes
     )
-    first = first_per_key(candidates, "user_id", "snapshot_date")
+    first = first_per_key(candidates, "user_id", "snapshot_date", columns=list(attributes))
+    channel = (
+        [paid_channel(F.col("acquisition_channel"), unpaid).alias("acquisition_channel")]
+        if attributes else []
+    )
     return first.select(
         "user_id",
         F.col("snapshot_date").alias("join_date"),
-        paid_channel(F.col("acquisition_channel"), unpaid).alias("acquisition_channel"),
+        *channel,
         *attributes[1:],
     )
 
 
+def signup_days(users: DataFrame) -> DataFrame:
+    """Each dim_users user with their signup day only: columns user_id, join_date."""
+    return dim_users(users, attributes=())
+
+
+def paid_signups(users: DataFrame) -> DataFrame:
+    """Each dim_users user with signup day and paid channel (NULL if unpaid), without state."""
+    return dim_users(users, attributes=("acquisition_channel",))
+
+
 def signup_rows(users: DataFrame) -> DataFrame:
     """Like ``dim_users`` but keeping the staged channel, unpaid names included."""
     candidates = users.where(F.col("snapshot_date") == F.col("join_date")).select(

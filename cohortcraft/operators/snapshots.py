@@ -27,6 +27,10 @@ def first_per_key(
     one struct per key, so a key's rows are reduced before they are shuffled.
     """
     keep = [c for c in (columns if columns is not None else df.columns) if c not in (key, order)]
+    if not keep:
+        # Nothing to break ties on: a plain minimum or maximum, which hashes without sorting.
+        best_order = F.max(order) if latest else F.min(order)
+        return df.groupBy(key).agg(best_order.alias(order))
     if latest:
         rank = F.struct(F.col(order).isNotNull().alias("_dated"), F.col(order).alias(order),
                         *[F.col(c) for c in keep])

@@ -100,7 +100,7 @@ class DailyCohortUpserter:
             rows = batch["users"]
             pieces.append(_days(rows.where(F.col("snapshot_date") == F.col("join_date")), "join_date"))
             touched = rows.select("user_id").distinct()
-            old_dim = models.dim_users(before["users"].join(touched, "user_id", "left_semi"))
+            old_dim = models.signup_days(before["users"].join(touched, "user_id", "left_semi"))
             pieces.append(_days(old_dim, "join_date"))
         listing_ids = [
             batch[name].select("listing_id") for name in ("listings", "predictions") if name in batch
@@ -112,7 +112,7 @@ class DailyCohortUpserter:
             hosts = after["listings"].join(ids.distinct(), "listing_id", "left_semi").select(
                 F.col("host_user_id").alias("user_id")
             ).distinct()
-            host_dim = models.dim_users(after["users"].join(hosts, "user_id", "left_semi"))
+            host_dim = models.signup_days(after["users"].join(hosts, "user_id", "left_semi"))
             pieces.append(_days(host_dim, "join_date"))
         if "spend" in batch:
             pieces.append(_days(batch["spend"], "date"))
@@ -135,7 +135,7 @@ class DailyCohortUpserter:
         reaching = candidates.join(
             day_set, candidates["join_date"] == day_set["day"], "left_semi"
         ).select("user_id").distinct()
-        dim = models.dim_users(users.join(reaching, "user_id", "left_semi"))
+        dim = models.paid_signups(users.join(reaching, "user_id", "left_semi"))
         dim = dim.join(day_set, dim["join_date"] == day_set["day"], "left_semi")
 
         hosts = dim.select(F.col("user_id").alias("host_user_id"))

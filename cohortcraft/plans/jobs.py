@@ -227,7 +227,7 @@ def overall_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: cohort users, hosts and their predicted value."""
     users, listings, predictions, _ = _inputs(spark, data_dir)
     rows = models.listing_ltv(models.first_listing(listings), predictions)
-    return reports.overall_totals(models.dim_users(users), rows)
+    return reports.overall_totals(models.signup_days(users), rows)
 
 
 def total_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,13 +246,13 @@ def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def unattributed_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend cells that no signup cohort is charged for."""
     users, spend = load_users(spark, data_dir), load_ad_spend(spark, data_dir)
-    return audits.unattributed_spend(models.dim_users(users), models.channel_spend(spend))
+    return audits.unattributed_spend(models.paid_signups(users), models.channel_spend(spend))
 
 
 def paid_signups_without_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signup days and paid channels with no matching spend cell."""
     users, spend = load_users(spark, data_dir), load_ad_spend(spark, data_dir)
-    return audits.paid_signups_without_spend(models.dim_users(users), models.channel_spend(spend))
+    return audits.paid_signups_without_spend(models.paid_signups(users), models.channel_spend(spend))
 
 
 def _raw_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,7 +352,7 @@ def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     users, listings, predictions, _ = _inputs(spark, data_dir)
     rows = models.listing_ltv(models.first_listing(listings), predictions)
-    return supply.host_portfolio(models.dim_users(users), rows)
+    return supply.host_portfolio(models.signup_days(users), rows)
 
 
 def host_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,7 +367,7 @@ def top_hosts_by_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_to_first_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from signup to first listing, per signup month."""
-    dim = models.dim_users(load_users(spark, data_dir))
+    dim = models.signup_days(load_users(spark, data_dir))
     return supply.time_to_first_listing(dim, models.first_listing(load_listings(spark, data_dir)))
 
 
@@ -385,19 +385,19 @@ def channel_spend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribution_gap_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signups the platforms claim against signups observed, per day and channel."""
-    dim = models.dim_users(load_users(spark, data_dir))
+    dim = models.paid_signups(load_users(spark, data_dir))
     return marketing.attribution_gap_daily(dim, load_ad_spend(spark, data_dir))
 
 
 def campaign_signup_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's observed paid signups shared among the channel's campaigns."""
-    dim = models.dim_users(load_users(spark, data_dir))
+    dim = models.paid_signups(load_users(spark, data_dir))
     return marketing.campaign_signup_allocation(dim, load_ad_spend(spark, data_dir))
 
 
 def cac_per_paid_user_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charged spend per paid signup, per signup month."""
-    dim = models.dim_users(load_users(spark, data_dir))
+    dim = models.paid_signups(load_users(spark, data_dir))
     return marketing.cac_per_paid_user(dim, models.channel_spend(load_ad_spend(spark, data_dir)))
 
 
@@ -408,7 +408,7 @@ def cohort_channel_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_signup_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares fit of daily signups on daily spend, per paid channel."""
-    dim = models.dim_users(load_users(spark, data_dir))
+    dim = models.paid_signups(load_users(spark, data_dir))
     return marketing.spend_signup_response(dim, models.channel_spend(load_ad_spend(spark, data_dir)))
 
 
@@ -431,7 +431,7 @@ def realized_vs_predicted_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     users, listings, predictions, spend = _inputs(spark, data_dir)
     monthly = cohorts.ltv_cac(users, listings, predictions, spend, "monthly")
     return renters.realized_vs_predicted(
-        monthly, models.dim_users(users), models.first_listing(listings),
+        monthly, models.signup_days(users), models.first_listing(listings),
         load_reservations(spark, data_dir),
     )
 
@@ -476,7 +476,7 @@ def approx_ltv_quantiles_monthly(spark: SparkSession, data_dir: str) -> DataFram
     values = models.listing_value(models.first_listing(listings), predictions).where(
         F.col("ltv").isNotNull()
     )
-    dim = models.dim_users(users)
+    dim = models.signup_days(users)
     per_listing = values.join(dim, values["host_user_id"] == dim["user_id"]).select(
         F.trunc("join_date", "month").alias("cohort_period"), F.col("ltv").alias("value")
     )
