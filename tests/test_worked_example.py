@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from example import EXPECTED, write_tables
 
+from cohortcraft.__main__ import main
 from cohortcraft.operators import audits, cohorts, models, reports
 from cohortcraft.plans import jobs, refresh
 from cohortcraft.sources import load_ad_spend, load_listings, load_predictions, load_users
@@ -93,3 +94,11 @@ def test_exported_csv_text(spark, example_dir, scratch):
     assert lines[2] == "2022-01-02,1,0,0,0.00,25.00,0.0"
     assert lines[3] == "2022-01-03,2,1,1,300.00,0.00,"
     assert [line.split(",")[0] for line in lines[1:]] == sorted(line.split(",")[0] for line in lines[1:])
+
+
+def test_command_line_refresh_prints_the_summaries(spark, example_dir, scratch, capsys):
+    main([example_dir, f"{scratch}/cli"])
+    printed = capsys.readouterr().out
+    assert "Exports:" in printed and "total_users" in printed and "join_year" in printed
+    assert "fct_ltv_cac_yearly" in printed
+    assert spark.table("fct_ltv_cac_monthly").count() == 3
