@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from cohortcraft.operators import cohorts, models
 from cohortcraft.operators.snapshots import first_per_key
-from cohortcraft.plans.store import TableStore, list_children
+from cohortcraft.plans.store import TableStore
 from cohortcraft.schemas import (
     AD_SPEND,
     COHORT_SCHEMA,
@@ -56,10 +56,10 @@ class LandedParts:
         self.store.replace(key, df.select(*[f.name for f in self.schema.fields]))
 
     def keys(self) -> list[str]:
-        return [k for k in list_children(self.spark, self.root) if self.store.current(k)]
+        return list(self.store.current_all())
 
     def read(self, exclude: str | None = None) -> DataFrame:
-        paths = [self.store.current(k) for k in self.keys() if k != exclude]
+        paths = [path for key, path in self.store.current_all().items() if key != exclude]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)

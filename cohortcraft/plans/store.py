@@ -49,6 +49,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
 
 
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob pattern, in one listing call."""
+    fs, jpath = _hadoop_fs(spark, pattern)
+    found = fs.globStatus(jpath)
+    return [] if found is None else [status.getPath().toString() for status in found]
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     fs, src = _hadoop_fs(spark, source)
     _, dst = _hadoop_fs(spark, target)
@@ -90,16 +97,23 @@ class TableStore:
     def versions(self, name: str) -> list[str]:
         """Published versions of ``name``, oldest first."""
         folder = self.table_dir(name)
-        return [
-            f"{folder}/{v}"
-            for v in list_children(self.spark, folder)
-            if v.startswith("v-") and exists(self.spark, f"{folder}/{v}/{SUCCESS}")
-        ]
+        marks = glob_paths(self.spark, f"{folder}/v-*/{SUCCESS}")
+        names = sorted(mark.rstrip("/").rsplit("/", 2)[-2] for mark in marks)
+        return [f"{folder}/{v}" for v in names]
 
     def current(self, name: str) -> str | None:
         published = self.versions(name)
         return published[-1] if published else None
 
+    def current_all(self) -> dict[str, str]:
+        """The newest published version of every table under the root, in one listing."""
+        latest: dict[str, str] = {}
+        for mark in glob_paths(self.spark, f"{self.root}/*/v-*/{SUCCESS}"):
+            table, version = mark.rstrip("/").rsplit("/", 3)[-3:-1]
+            if table not in latest or version > latest[table]:
+                latest[table] = version
+        return {table: f"{self.root}/{table}/{version}" for table, version in sorted(latest.items())}
+
     def replace(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as the new version of ``name`` and return its folder."""
         path = f"{self.table_dir(name)}/{new_version_name()}"
