@@ -262,6 +262,8 @@ LEFT JOIN cost c ON c.cohort_period = v.cohort_period
 
 LTV_CAC_BY_CHANNEL_DAILY = _channel_cells(_PERIODS["daily"])
 LTV_CAC_BY_CHANNEL_MONTHLY = _channel_cells(_PERIODS["monthly"])
+LTV_CAC_BY_CHANNEL_WEEKLY = _channel_cells(_PERIODS["weekly"])
+LTV_CAC_BY_CHANNEL_YEARLY = _channel_cells(_PERIODS["yearly"])
 
 COHORT_VALUE_BY_STATE_MONTHLY = _BASE + """
 SELECT CAST(date_trunc('month', d.join_date) AS DATE) AS cohort_period, d.state,

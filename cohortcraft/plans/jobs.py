@@ -175,6 +175,16 @@ def ltv_cac_by_channel_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.by_channel(cohorts.cohort_cells(*_inputs(spark, data_dir)), "monthly")
 
 
+def ltv_cac_by_channel_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """LTV:CAC per signup week (Monday) and paid channel, spend matched by exact day."""
+    return cohorts.by_channel(cohorts.cohort_cells(*_inputs(spark, data_dir)), "weekly")
+
+
+def ltv_cac_by_channel_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """LTV:CAC per signup year and paid channel, spend matched by exact day."""
+    return cohorts.by_channel(cohorts.cohort_cells(*_inputs(spark, data_dir)), "yearly")
+
+
 def cohort_value_by_state_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort size and value per signup month and state at signup."""
     users, listings, predictions, _ = _inputs(spark, data_dir)

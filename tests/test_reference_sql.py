@@ -23,7 +23,8 @@ QUERIES = [
     "dim_users", "first_listing_snapshot", "listing_ltv", "channel_spend_daily",
     "cohort_value_daily", "cohort_cost_daily",
     "ltv_cac_daily", "ltv_cac_weekly", "ltv_cac_monthly", "ltv_cac_yearly",
-    "ltv_cac_by_channel_daily", "ltv_cac_by_channel_monthly", "cohort_value_by_state_monthly",
+    "ltv_cac_by_channel_daily", "ltv_cac_by_channel_monthly", "ltv_cac_by_channel_weekly",
+    "ltv_cac_by_channel_yearly", "cohort_value_by_state_monthly",
     "ltv_cac_cumulative_monthly", "ltv_cac_rolling_28d",
     "report_daily", "report_weekly", "report_monthly", "report_yearly",
     "yearly_digest", "monthly_preview", "overall_totals", "total_ad_spend",
