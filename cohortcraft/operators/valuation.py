@@ -47,7 +47,7 @@ def fit_and_score(features: DataFrame, labels: DataFrame, seed: int = 7) -> Data
         StringIndexer(inputCol="state_key", outputCol="state_ix", handleInvalid="keep"),
         VectorAssembler(inputCols=["price", "listed_day", "state_ix"], outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute",
-                     maxIter=40, maxDepth=5, maxBins=64, seed=seed),
+                     maxIter=20, maxDepth=5, maxBins=64, seed=seed),
     ])
     model = pipeline.fit(features.join(labels, "listing_id"))
     scored = model.transform(features)
