@@ -18,7 +18,7 @@ from cohortcraft.operators.snapshots import first_per_key
 
 
 def listing_features(listings: DataFrame, first: DataFrame) -> DataFrame:
-    """Per listing: earliest price, state, normalized city and listing day as numbers."""
+    """Per listing: earliest price, state and listing day, as model inputs."""
     earliest = first_per_key(
         listings.select("listing_id", "snapshot_date", "monthly_price"), "listing_id", "snapshot_date"
     ).select("listing_id", "monthly_price")
@@ -26,7 +26,6 @@ def listing_features(listings: DataFrame, first: DataFrame) -> DataFrame:
         "listing_id",
         F.coalesce(F.col("monthly_price").cast("double"), F.lit(-1.0)).alias("price"),
         F.coalesce(F.upper(F.trim("state")), F.lit("")).alias("state_key"),
-        F.coalesce(F.lower(F.trim("city")), F.lit("")).alias("city_key"),
         F.coalesce(F.unix_date("listed_date").cast("double"), F.lit(0.0)).alias("listed_day"),
     )
 
