@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from cohortcraft.operators import cohorts, models
 from cohortcraft.operators.snapshots import first_per_key
+from cohortcraft.plans.refresh import run_together
 from cohortcraft.plans.store import TableStore
 from cohortcraft.schemas import (
     AD_SPEND,
@@ -158,11 +159,15 @@ class DailyCohortUpserter:
         unknown = set(batch) - set(self.parts)
         if unknown:
             raise ValueError(f"unknown inputs {sorted(unknown)}; expected {sorted(self.parts)}")
+        # The state before the arrival is fixed when the day set is planned, so the day set
+        # and the landing of every input are independent jobs and run together.
         days = self._affected_days(key, batch)
         day_store = TableStore(self.spark, f"{self.root}/affected")
-        day_store.replace(key, days)
-        for name, df in batch.items():
-            self.parts[name].land(key, df)
+        writes = {"_days": lambda: day_store.replace(key, days)}
+        writes.update({
+            name: (lambda name=name, df=df: self.parts[name].land(key, df)) for name, df in batch.items()
+        })
+        run_together(writes)
         changed_days = day_store.read(key)
         fresh = self._daily_for(changed_days)
         kept = self.current().join(
