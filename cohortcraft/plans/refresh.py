@@ -29,7 +29,6 @@ from cohortcraft.sources import (
     require_inputs,
 )
 
-MODEL_TABLES = ("dim_users", "fct_listing_ltv", "fct_ad_spend_daily")
 COHORT_TABLES = {grain: f"fct_ltv_cac_{grain}" for grain in GRAINS}
 
 

@@ -86,11 +86,6 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    @classmethod
-    def in_shared_dir(cls, spark: SparkSession, name: str) -> TableStore:
-        """A store in a new folder under the shared folder, for one job run."""
-        return cls(spark, f"{shared_dir(spark)}/cohortcraft/{name}/{new_version_name()}")
-
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
