@@ -1,6 +1,7 @@
 """Run the full refresh from the command line.
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> -m cohortcraft <data_dir> <out_dir>
+    spark-submit --conf spark.checkpoint.dir=<shared folder> --py-files cohortcraft.zip \
+        cohortcraft/__main__.py <data_dir> <out_dir>
     python -m cohortcraft <data_dir> <out_dir>
 
 Checks the five inputs, rebuilds the model and cohort tables, exports the cohort CSV files, and
