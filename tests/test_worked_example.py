@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -94,6 +95,9 @@ def test_exported_csv_text(spark, example_dir, scratch):
     assert lines[2] == "2022-01-02,1,0,0,0.00,25.00,0.0"
     assert lines[3] == "2022-01-03,2,1,1,300.00,0.00,"
     assert [line.split(",")[0] for line in lines[1:]] == sorted(line.split(",")[0] for line in lines[1:])
+    visible = sorted(name for name in os.listdir(result.export_dir) if not name.startswith("."))
+    assert visible == ["_SUCCESS", "ltv_cac_daily.csv", "ltv_cac_monthly.csv", "ltv_cac_weekly.csv",
+                       "ltv_cac_yearly.csv"]
 
 
 def test_command_line_refresh_prints_the_summaries(spark, example_dir, scratch, capsys):
