@@ -8,9 +8,9 @@ never counts a row twice.
 * ``channel_spend``: spend per (day, channel) as a streaming aggregation in update mode; each
   batch upserts the cells it changed. No watermark: a late row for an old day still updates
   its cell, and the state holds one entry per (day, channel), which the calendar bounds.
-* ``signups``: signups per (day, staged channel). A streaming deduplication on the user id
-  keeps each counted user in the state store, so a user counts once, on their first
-  signup-day row, however late it comes.
+* ``signups``: signups per (day, staged channel). A streaming aggregation keeps each user's
+  earliest signup-day row in the state store, so a user counts once, on their signup day,
+  however late that row comes; repeats and later rows change nothing.
 * ``ltv_cac_daily``: the four inputs as four streams; each batch is handed to the incremental
   upserter, which lands it and recomputes only the signup days it can change.
 * ``late_spend``: spend per (day, channel) with a lateness limit. The watermark is the latest
@@ -72,29 +72,37 @@ def channel_spend(
 def signups(
     spark: SparkSession, data_dir: str, out_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream user snapshots into signups per (signup day, staged channel)."""
-    store = TableStore(spark, f"{out_dir.rstrip('/')}/tables")
+    """Stream user snapshots into signups per (signup day, staged channel).
+
+    A streaming aggregation keeps, per user, the smallest (signup day, channel) among the
+    signup-day rows seen so far; it only ever decreases, so repeats and later rows change
+    nothing while a late row for an earlier day moves the user there. Partial aggregation
+    collapses a user's repeated rows before the shuffle. Each micro-batch lands the users it
+    changed; the counts are the minimum per user over everything landed, grouped by day and
+    channel, so a replayed batch lands the same rows again and counts nothing twice.
+    """
+    root = out_dir.rstrip("/")
+    landed = LandedParts(spark, f"{root}/signups", T.StructType([
+        T.StructField("user_id", T.StringType()),
+        T.StructField("join_date", T.DateType()),
+        T.StructField("channel", T.StringType()),
+    ]))
     users = read_stream(spark, data_dir, USERS, max_files_per_trigger)
-    first_rows = users.where(F.col("snapshot_date") == F.col("join_date")).dropDuplicates(["user_id"])
-    counts = first_rows.groupBy("join_date", F.col("acquisition_channel").alias("channel")).agg(
-        F.count(F.lit(1)).alias("user_count")
+    candidates = users.where(F.col("snapshot_date") == F.col("join_date"))
+    first_rows = candidates.groupBy("user_id").agg(
+        F.min(F.struct("join_date", F.col("acquisition_channel").alias("channel"))).alias("_first")
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # A NULL channel is a key of its own; match it with null-safe equality.
-        if store.has("signups_by_day_channel"):
-            old = store.read("signups_by_day_channel")
-            kept = old.join(
-                batch,
-                (old["join_date"] == batch["join_date"]) & old["channel"].eqNullSafe(batch["channel"]),
-                "left_anti",
-            )
-            store.replace("signups_by_day_channel", kept.unionByName(batch))
-        else:
-            store.replace("signups_by_day_channel", batch)
+        landed.land(f"b-{batch_id:012d}", batch.select("user_id", "_first.join_date", "_first.channel"))
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(write), f"{out_dir}/checkpoints/signups")
-    return store.read("signups_by_day_channel")
+    _run(first_rows.writeStream.outputMode("update").foreachBatch(write), f"{root}/checkpoints/signups")
+    per_user = landed.read().groupBy("user_id").agg(
+        F.min(F.struct("join_date", "channel")).alias("_first")
+    )
+    return per_user.groupBy("_first.join_date", "_first.channel").agg(
+        F.count(F.lit(1)).alias("user_count")
+    )
 
 
 def ltv_cac_daily(

@@ -42,8 +42,11 @@ def test_signups_stream_counts_each_user_once(spark, scratch):
         ("U2", day, "NY", "active", " referral ", day),
         ("U3", day + dt.timedelta(days=1), "WA", "active", None, day + dt.timedelta(days=1)),
         ("U4", day, "WA", "active", "tiktok", day + dt.timedelta(days=3)),
+        ("U5", day + dt.timedelta(days=2), "OR", "active", "facebook", day + dt.timedelta(days=2)),
     ]
-    late_rows = [("U4", day, "WA", "active", "tiktok", day), ("U2", day, "NY", "active", "referral", day)]
+    # Late rows: U4's signup row, a repeat for U2, and an earlier signup day for U5.
+    late_rows = [("U4", day, "WA", "active", "tiktok", day), ("U2", day, "NY", "active", "referral", day),
+                 ("U5", day, "OR", "active", "instagram", day)]
     src, out = f"{scratch}/in", f"{scratch}/out"
     spark.createDataFrame(rows, staged_schema(USERS)).repartition(2).write.parquet(f"{src}/{USERS}")
     stream_jobs.signups(spark, src, out, max_files_per_trigger=1)
@@ -51,7 +54,8 @@ def test_signups_stream_counts_each_user_once(spark, scratch):
     got = stream_jobs.signups(spark, src, out, max_files_per_trigger=1)
     batch = audits.signup_channel_counts(load_users(spark, src))
     assert sorted(got.collect()) == sorted(batch.collect())
-    assert sum(r.user_count for r in got.collect()) == 4
+    assert sum(r.user_count for r in got.collect()) == 5
+    assert {(r.join_date, r.channel) for r in got.collect() if r.channel == "instagram"} == {(day, "instagram")}
 
 
 def test_ltv_cac_stream_equals_the_batch_table(spark, data_root, scratch):
