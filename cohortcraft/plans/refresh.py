@@ -20,13 +20,20 @@ from cohortcraft.functions import GRAINS
 from cohortcraft.operators import cohorts, models, reports
 from cohortcraft.plans import store as storage
 from cohortcraft.plans.store import TableStore
-from cohortcraft.schemas import COHORT_COLUMNS, COHORT_SCHEMA
+from cohortcraft.schemas import (
+    AD_SPEND,
+    COHORT_COLUMNS,
+    COHORT_SCHEMA,
+    LISTINGS,
+    PREDICTIONS,
+    USERS,
+)
 from cohortcraft.sources import (
-    load_ad_spend,
-    load_listings,
-    load_predictions,
-    load_users,
     require_inputs,
+    stage_ad_spend,
+    stage_listings,
+    stage_predictions,
+    stage_users,
 )
 
 COHORT_TABLES = {grain: f"fct_ltv_cac_{grain}" for grain in GRAINS}
@@ -151,13 +158,13 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str, views: bool =
     ``views``, the staged inputs and every built table are also registered as temporary views
     (``stg_users``, ``dim_users``, ``fct_ltv_cac_monthly``, ...) for SQL on this session.
     """
-    require_inputs(spark, data_dir)
+    raw = require_inputs(spark, data_dir)
     store = TableStore(spark, f"{out_dir.rstrip('/')}/tables")
 
-    users = load_users(spark, data_dir)
-    listings = load_listings(spark, data_dir)
-    predictions = load_predictions(spark, data_dir)
-    spend = load_ad_spend(spark, data_dir)
+    users = stage_users(raw[USERS])
+    listings = stage_listings(raw[LISTINGS])
+    predictions = stage_predictions(raw[PREDICTIONS])
+    spend = stage_ad_spend(raw[AD_SPEND])
 
     run_together({
         "dim_users": lambda: store.replace("dim_users", models.dim_users(users)),

@@ -56,28 +56,38 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df
 
 
-def input_problems(
-    spark: SparkSession,
-    data_dir: str,
-    tables: tuple[str, ...] = INPUT_TABLES,
-) -> DataFrame:
-    """One row per problem with the inputs: a missing table or a missing required column.
-
-    Columns: table_name, column_name (NULL for a missing table), problem. Names match
-    case-sensitively; extra columns and column order are not problems.
-    """
+def _inspect(
+    spark: SparkSession, data_dir: str, tables: tuple[str, ...]
+) -> tuple[list[tuple[str, str | None, str]], dict[str, DataFrame]]:
+    """Problems with the inputs, and the raw tables that were found."""
     rows: list[tuple[str, str | None, str]] = []
+    found: dict[str, DataFrame] = {}
     for name in tables:
         df = find_table(spark, data_dir, name)
         if df is None:
             rows.append((name, None, "missing_table"))
             continue
+        found[name] = df
         present = set(df.columns)
         rows.extend(
             (name, column, "missing_column")
             for column in REQUIRED_COLUMNS[name]
             if column not in present
         )
+    return rows, found
+
+
+def input_problems(
+    spark: SparkSession,
+    data_dir: str,
+    tables: tuple[str, ...] = INPUT_TABLES,
+) -> DataFrame:
+    """One row per problem with the inputs: a missing table or a missing required column.
+
+    Columns: table_name, column_name (NULL for a missing table), problem. Names match
+    case-sensitively; extra columns and column order are not problems.
+    """
+    rows, _ = _inspect(spark, data_dir, tables)
     schema = T.StructType([
         T.StructField("table_name", T.StringType()),
         T.StructField("column_name", T.StringType()),
@@ -94,12 +104,16 @@ def require_inputs(
     spark: SparkSession,
     data_dir: str,
     tables: tuple[str, ...] = INPUT_TABLES,
-) -> None:
-    """Fail with one error naming every problem, before anything is built."""
-    problems = input_problems(spark, data_dir, tables).collect()
+) -> dict[str, DataFrame]:
+    """Fail with one error naming every problem, before anything is built.
+
+    Returns the raw tables, so the caller stages what was checked without opening it again.
+    """
+    problems, found = _inspect(spark, data_dir, tables)
     if problems:
         listed = "; ".join(
-            f"{r.table_name}: {r.problem}" + (f" {r.column_name}" if r.column_name else "")
-            for r in problems
+            f"{table}: {problem}" + (f" {column}" if column else "")
+            for table, column, problem in problems
         )
         raise InputError(f"{len(problems)} input problem(s) in {data_dir}: {listed}")
+    return found
