@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from example import LISTINGS, PREDICTIONS, SPEND, USERS, write_tables
 
+from cohortcraft.functions import round_ratio
 from cohortcraft.operators import cohorts, models, reports
 from cohortcraft.plans import refresh
 from cohortcraft.sources import (
@@ -163,3 +164,9 @@ def test_preflight_rows_name_each_problem_once(spark, scratch):
         ("reservations", None, "missing_table"),
         ("users_daily_snapshot", "acquisition_channel", "missing_column"),
     ]
+
+
+def test_report_ratio_rounds_halves_away_from_zero(spark):
+    df = spark.createDataFrame([(0.00015,), (-0.00015,), (10.00325,), (2.5e-5,), (None,)], "r double")
+    got = [row[0] for row in df.select(round_ratio(df["r"])).collect()]
+    assert got == [0.0002, -0.0002, 10.0033, 0.0, None]
