@@ -1,12 +1,13 @@
-"""Connected communities of renters and hosts, linked by reservations.
-
-Connected components by min-label propagation on DataFrames: every user starts with its own
-id as label; each round, a user takes the smallest label among itself and its neighbours,
-then jumps to its label's label. Each round is two joins and two grouped minimums (partial
-aggregation, so a host with a great many renters is reduced before the shuffle). Labels are
-checkpointed every round into the session's checkpoint folder, which cuts the lineage and
-lets a lost executor recompute only the current round. The loop stops when a round changes
-no label; only that count reaches the driver.
+"""Connected components, and the communities of renters and hosts that reservations link.
+
+Components are found by alternating large-star and small-star steps on the edge list (Kiveris et
+al., "Connected Components in MapReduce and Beyond"): each step points vertices at the smallest
+neighbour they know, so paths shorten by halving and the number of rounds grows with the logarithm
+of the longest path, not with its length. The edge list never grows; when a round leaves it
+unchanged, it is a forest of stars around each component's smallest vertex. Every round is made of
+joins and grouped minimums, so a vertex with a great many edges is reduced before the shuffle and
+its join partition can be split. Edges are checkpointed every round into the session's checkpoint
+folder, which cuts the lineage; only a count and a checksum reach the driver.
 """
 
 from __future__ import annotations
@@ -26,42 +27,59 @@ def reservation_edges(reservations: DataFrame, first: DataFrame) -> DataFrame:
     ).where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label each vertex with the smallest vertex id of its component.
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Point every larger neighbour of a vertex at the smallest vertex of its neighbourhood."""
+    both_ways = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    lowest = both_ways.groupBy("src").agg(F.min("dst").alias("_low"))
+    return edges.join(lowest, "src").select(F.least("src", "_low").alias("src"), "dst").distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Point every vertex and its smaller neighbours at the smallest of them."""
+    lowest = edges.groupBy("dst").agg(F.min("src").alias("_low"))
+    moved = edges.join(lowest, "dst").where(F.col("src") != F.col("_low")).select(
+        F.col("_low").alias("src"), F.col("src").alias("dst")
+    )
+    return moved.unionByName(lowest.select(F.col("_low").alias("src"), "dst")).distinct()
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first())
 
-    ``edges`` has columns src and dst. Returns (vertex, component).
+
+def star_rounds(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The star forest (src: smallest vertex of the component, dst: member), and the rounds taken."""
+    stars = edges.where(F.col("src") != F.col("dst")).select(
+        F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+    ).distinct().checkpoint()
+    state, rounds = _state(stars), 0
+    while state[0]:
+        stars = _small_star(_large_star(stars)).checkpoint()
+        rounds += 1
+        before, state = state, _state(stars)
+        if state == before:
+            break
+    return stars, rounds
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each vertex with the smallest vertex of its component.
+
+    ``edges`` has columns src and dst, not null. Returns (vertex, component), one row per vertex,
+    loops included.
     """
-    both_ways = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).checkpoint()
-    labels = both_ways.groupBy(F.col("src").alias("vertex")).agg(
-        F.least(F.min("dst"), F.first("src")).alias("label")
-    ).checkpoint()
-
-    for _ in range(max_rounds):
-        proposed = both_ways.join(labels.withColumnRenamed("vertex", "dst"), "dst").groupBy(
-            F.col("src").alias("vertex")
-        ).agg(F.min("label").alias("_proposed"))
-        stepped = labels.join(proposed, "vertex", "left").select(
-            "vertex", F.least("label", F.coalesce("_proposed", "label")).alias("label")
-        )
-        # Jump to the label's label, which halves the distance to the root each round.
-        parents = stepped.select(F.col("vertex").alias("label"), F.col("label").alias("_parent"))
-        jumped = stepped.join(parents, "label", "left").select(
-            "vertex", F.least("label", F.coalesce("_parent", "label")).alias("label")
-        ).checkpoint()
-        changed = jumped.alias("n").join(labels.alias("o"), "vertex").where(
-            F.col("n.label") != F.col("o.label")
-        ).count()
-        labels = jumped
-        if changed == 0:
-            return labels.select("vertex", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    stars, _ = star_rounds(edges)
+    vertices = edges.select(F.col("src").alias("vertex")).unionByName(
+        edges.select(F.col("dst").alias("vertex"))
+    ).distinct()
+    return vertices.join(stars.withColumnRenamed("dst", "vertex"), "vertex", "left").select(
+        "vertex", F.coalesce("src", "vertex").alias("component")
+    )
 
 
 def renter_host_components(reservations: DataFrame, first: DataFrame) -> DataFrame:
     """Per user touching a renter-host edge: the component id and the component's size."""
-    comps = connected_components(reservation_edges(reservations, first))
+    comps = connected_components(reservation_edges(reservations, first).checkpoint())
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comps.join(sizes, "component").select(
         F.col("vertex").alias("user_id"),
