@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from cohortcraft.llm import (
     byte_bpe,
+    line_dedup,
     mixing,
     quality_rules,
+    repeated_spans,
     resampling,
     simhash,
     token_counts,
@@ -76,3 +78,18 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document to byte-level BPE ids and decode them again, as digests."""
     return byte_bpe.round_trip(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_multi_50k.tiktoken"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lines of every document repeat an earlier line, nearly or exactly."""
+    docs = _table(spark, data_dir, "documents")
+    gone = line_dedup.repeated_lines(docs)
+    named = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.size(F.split("text", "\n")).alias("n_lines"))
+    return named.join(gone, (named["doc_id"].eqNullSafe(gone["doc"])) & (named["text_id"] == gone["text_id"]), "left").select(
+        "doc_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
+        F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"), "removed")
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats 400 bytes found elsewhere, and a digest of the rest."""
+    return repeated_spans.remove_repeats(_table(spark, data_dir, "documents"), 400, with_text=False)

@@ -245,7 +245,7 @@ def test_bpe_equals_the_library_and_decodes_to_the_text(documents, odd_docs):
                          hashlib.sha256((text or "").encode()).hexdigest()))
         key = lambda r: (r[0] is None, r[0] or 0)
         assert sorted(map(tuple, byte_bpe.round_trip(df, path).collect()), key=key) == sorted(want, key=key)
-    back = byte_bpe.decode(byte_bpe.encode(odd_docs, path), path).select(F.decode("data", F.lit("utf-8")).alias("t"))
+    back = byte_bpe.decode(byte_bpe.encode(odd_docs, path), path).select(F.decode("data", "utf-8").alias("t"))
     assert sorted(r.t for r in back.collect()) == sorted(t or "" for _, t in texts_of(odd_docs))
 
 
