@@ -21,11 +21,16 @@ def strict_cast(col: Column, source: T.DataType, target: T.DataType, label: str)
     """Cast ``col`` to ``target`` and fail the job on a value that does not fit or parse.
 
     A plain cast outside ANSI mode turns bad values into NULL without a word; this one
-    raises, whatever the session's ANSI setting, and keeps NULL as NULL.
+    raises, whatever the session's ANSI setting, and keeps NULL as NULL. A date in text must be
+    written in full, YYYY-MM-DD. An instant becomes its UTC wall time, whatever the session's zone.
     """
     if source == target:
         return col
+    if isinstance(source, T.TimestampType) and isinstance(target, T.TimestampNTZType):
+        return utc_wall_time(col)
     converted = col.try_cast(target)
+    if isinstance(source, T.StringType) and isinstance(target, T.DateType):
+        converted = F.when(col.rlike(r"^\d{4}-\d{2}-\d{2}$"), converted)
     return F.when(
         col.isNotNull() & converted.isNull(),
         F.raise_error(F.concat(F.lit(f"cannot read {label} as {target.simpleString()}: "),
@@ -33,6 +38,13 @@ def strict_cast(col: Column, source: T.DataType, target: T.DataType, label: str)
     ).otherwise(converted)
 
 
+def utc_wall_time(instant: Column) -> Column:
+    """The instant's date and time in UTC, as a timestamp without zone."""
+    seconds = (F.unix_micros(instant).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    since = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since
+
+
 def staged_channel(col: Column) -> Column:
     """Trim U+0020 spaces at both ends and turn empty text into NULL; tabs and case stay."""
     return F.nullif(F.trim(col), F.lit(""))

@@ -62,50 +62,56 @@ def channel_value_profile(raw_users: DataFrame, spend: DataFrame,
 def assumption_audit(users: DataFrame, listings: DataFrame, predictions: DataFrame) -> DataFrame:
     """Violations of the assumptions the cohort model rests on, one row per check.
 
-    ``users`` carries the channel as delivered. Each input is aggregated once per entity,
-    which answers several checks together; repeated snapshot keys need one more grouping per
-    snapshot table, and orphans are anti-joins of distinct keys. Comparisons are exact, and a
-    NULL value counts as a value of its own when distinct values are counted.
+    ``users`` carries the channel as delivered. Rows are grouped per (entity, day), then per entity,
+    which answers all checks of a snapshot table in one scan; one more scan of users and listings
+    finds hosts without a user row. Comparisons are exact, and a NULL value counts as a value of its own
+    when distinct values are counted.
     """
-    per_user = users.groupBy("user_id").agg(
-        F.count_distinct(F.struct("join_date")).alias("_joins"),
-        F.count_distinct(F.struct("acquisition_channel")).alias("_channels"),
-        F.max(F.coalesce(F.col("snapshot_date") == F.col("join_date"), F.lit(False))).alias("_signup"),
-    )
-    per_listing = listings.groupBy("listing_id").agg(
-        F.count_distinct(F.struct("listed_date")).alias("_listed"),
-        F.count_distinct(F.struct("host_user_id")).alias("_hosts"),
-    )
+    signup = F.coalesce(F.col("snapshot_date") == F.col("join_date"), F.lit(False))
+    per_user = _per_entity(users.withColumn("_signup", signup), "user_id", ["join_date", "acquisition_channel"], "_signup")
+    per_listing = _per_entity(listings, "listing_id", ["listed_date", "host_user_id"])
     per_prediction = predictions.groupBy("listing_id").agg(F.count(F.lit(1)).alias("_rows"))
+    known = per_listing.withColumn("_known", F.lit(True)).join(per_prediction, "listing_id", "full_outer")
+    hosts = listings.select(F.col("host_user_id").alias("user_id")).distinct()
+    orphans = hosts.join(users.select("user_id").distinct(), "user_id", "left_anti")
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("long")
+    answers = [
+        per_user.agg(
+            F.count_if("_changed_join_date").alias("join_date_changes"),
+            F.count_if("_changed_acquisition_channel").alias("channel_changes"),
+            F.count_if(~F.col("_signup")).alias("missing_signup_row"),
+            total("_repeated").alias("repeated_user_keys"),
+        ),
+        known.agg(
+            F.count_if("_changed_listed_date").alias("listed_date_changes"),
+            F.count_if("_changed_host_user_id").alias("host_changes"),
+            total("_repeated").alias("repeated_listing_keys"),
+            F.count_if(F.col("_rows").isNull()).alias("unpredicted_listings"),
+            F.count_if(F.col("_rows") > 1).alias("repredicted_listings"),
+            F.count_if(F.col("_known").isNull()).alias("orphan_predictions"),
+        ),
+        orphans.agg(F.count(F.lit(1)).alias("orphan_hosts")),
+    ]
+    return reduce(DataFrame.unionByName, [a.unpivot([], a.columns, "check", "violations") for a in answers])
 
-    def repeated_keys(df: DataFrame, key: str) -> DataFrame:
-        return df.where(F.col("snapshot_date").isNotNull()).groupBy(key, "snapshot_date").agg(
-            F.count(F.lit(1)).alias("_n")
-        ).where(F.col("_n") > 1)
 
-    def count_of(name: str, df: DataFrame, condition=None) -> DataFrame:
-        counted = df.agg(
-            F.count(F.lit(1)) if condition is None else F.count_if(condition)
-        ).toDF("violations")
-        return counted.select(F.lit(name).alias("check"), F.col("violations").cast("long"))
+def _per_entity(rows: DataFrame, key: str, fixed: list[str], flag: str | None = None) -> DataFrame:
+    """Per entity: whether each column in ``fixed`` ever changes, and how many of its days repeat.
 
-    user_ids = per_user.select("user_id")
-    listing_ids = per_listing.select("listing_id")
-    hosts = listings.select(F.col("host_user_id").alias("user_id")).distinct()
-    checks = [
-        count_of("join_date_changes", per_user, F.col("_joins") > 1),
-        count_of("channel_changes", per_user, F.col("_channels") > 1),
-        count_of("missing_signup_row", per_user, ~F.col("_signup")),
-        count_of("repeated_user_keys", repeated_keys(users, "user_id")),
-        count_of("listed_date_changes", per_listing, F.col("_listed") > 1),
-        count_of("host_changes", per_listing, F.col("_hosts") > 1),
-        count_of("repeated_listing_keys", repeated_keys(listings, "listing_id")),
-        count_of("unpredicted_listings", listing_ids.join(per_prediction, "listing_id", "left_anti")),
-        count_of("repredicted_listings", per_prediction, F.col("_rows") > 1),
-        count_of("orphan_predictions", per_prediction.join(listing_ids, "listing_id", "left_anti")),
-        count_of("orphan_hosts", hosts.join(user_ids, "user_id", "left_anti")),
-    ]
-    return reduce(DataFrame.unionByName, checks)
+    A column changes when its smallest and largest value differ, or NULL meets a value.
+    """
+    def bounds(suffix: str = ""):
+        parts = []
+        for c in fixed:
+            low, high, null = (c, c, F.col(c).isNull()) if not suffix else (f"_low_{c}", f"_high_{c}", F.col(f"_null_{c}"))
+            parts += [F.min(low).alias(f"_low_{c}"), F.max(high).alias(f"_high_{c}"), F.max(null).alias(f"_null_{c}")]
+        return parts + ([F.max(flag).alias(flag)] if flag else [])
+
+    per_day = rows.groupBy(key, "snapshot_date").agg(F.count(F.lit(1)).alias("_n"), *bounds())
+    repeated = F.count_if(F.col("snapshot_date").isNotNull() & (F.col("_n") > 1)).alias("_repeated")
+    per_key = per_day.groupBy(key).agg(repeated, *bounds("merged"))
+    changed = lambda c: F.coalesce((F.col(f"_low_{c}") != F.col(f"_high_{c}")) | (F.col(f"_null_{c}") & F.col(f"_low_{c}").isNotNull()), F.lit(False))
+    return per_key.select(key, "_repeated", *([flag] if flag else []), *[changed(c).alias(f"_changed_{c}") for c in fixed])
 
 
 # Reasons a row is set aside: (table, column that must be present, reason).
@@ -118,7 +124,7 @@ QUARANTINE_RULES = (
 
 
 def quarantine(tables: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Split each staged input into quarantined rows, with a reason, and clean rows.
+    """Split each input, as delivered, into quarantined rows, with a reason, and clean rows.
 
     Returns the quarantined rows (table_name, record_id, reason), where record_id is the row's
     first column as text, and the clean rows per table. Quarantined plus clean equals the

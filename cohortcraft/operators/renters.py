@@ -2,17 +2,15 @@
 
 Popular listings get many reservations, so reservations are reduced per listing (partial
 aggregation) before they meet listing tables wherever the question allows it; where each
-reservation must be checked on its own, the join is an equi-join on the listing with a date
-range, whose skewed partitions adaptive execution splits.
+reservation must be checked on its own, prices are looked up per distinct listing and day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcraft.functions import as_money, ratio
-from cohortcraft.operators.snapshots import validity_intervals
 
 
 def distinct_reservations(reservations: DataFrame) -> DataFrame:
@@ -35,28 +33,28 @@ def reservation_revenue(reservations: DataFrame) -> DataFrame:
 def reservation_amount_check(reservations: DataFrame, listings: DataFrame) -> DataFrame:
     """Reservations whose amount differs from the listing's price that day times the months.
 
-    The price is the one of the listing's latest snapshot on or before the reservation day:
-    an as-of join, written as an equi-join on the listing with a date range over the
-    listing's price intervals.
+    The price is the one of the listing's latest snapshot on or before the reservation day. Each
+    (listing, day) that has a reservation is priced once, in one ordered pass over the listing's
+    days, and joined back by equality, so a listing with many snapshots and many reservations
+    never pairs the one with the other.
     """
     unique = distinct_reservations(reservations).where(
         F.col("amount").isNotNull() & F.col("duration_months").isNotNull()
     )
-    prices = validity_intervals(listings, "listing_id", ["monthly_price"])
-    r, p = unique.alias("r"), prices.alias("p")
-    matched = r.join(
-        p,
-        (F.col("r.listing_id") == F.col("p.listing_id"))
-        & (F.col("p.valid_from") <= F.col("r.reservation_date"))
-        & (F.col("p.valid_to").isNull() | (F.col("r.reservation_date") < F.col("p.valid_to"))),
-        "inner",
-    ).where(F.col("p.monthly_price").isNotNull())
-    expected = as_money(F.col("p.monthly_price") * F.col("r.duration_months"))
-    checked = matched.select(
-        F.col("r.reservation_id").alias("reservation_id"),
-        F.col("r.listing_id").alias("listing_id"),
-        F.col("r.amount").alias("amount"),
-        expected.alias("expected_amount"),
+    prices = listings.where(F.col("snapshot_date").isNotNull()).groupBy(
+        "listing_id", F.col("snapshot_date").alias("day")
+    ).agg(F.min(F.struct("monthly_price")).alias("_price"))
+    asked = unique.select("listing_id", F.col("reservation_date").alias("day")).distinct()
+    timeline = prices.withColumn("_asked", F.lit(False)).unionByName(
+        asked.withColumn("_asked", F.lit(True)), allowMissingColumns=True
+    )
+    so_far = Window.partitionBy("listing_id").orderBy("day", "_asked").rowsBetween(Window.unboundedPreceding, 0)
+    priced = timeline.withColumn("_price", F.last("_price", ignorenulls=True).over(so_far)).where(
+        F.col("_asked") & F.col("_price.monthly_price").isNotNull()
+    ).select("listing_id", F.col("day").alias("reservation_date"), "_price.monthly_price")
+    checked = unique.join(priced, ["listing_id", "reservation_date"]).select(
+        "reservation_id", "listing_id", "amount",
+        as_money(F.col("monthly_price") * F.col("duration_months")).alias("expected_amount"),
     )
     return checked.where(F.col("amount") != F.col("expected_amount")).withColumn(
         "difference", as_money(F.col("amount") - F.col("expected_amount"))

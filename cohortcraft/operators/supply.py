@@ -27,11 +27,15 @@ def _date(value: dt.date | str) -> Column:
 def _events(spans: DataFrame, start: dt.date, end: dt.date, *keys: str) -> DataFrame:
     """+1 on the first day of each span and -1 on the day it ends, clipped to the window."""
     first = F.greatest(F.col("valid_from"), _date(start))
-    opened = spans.select(*keys, first.alias("day"), F.lit(1).alias("delta"))
-    closed = spans.where(F.col("valid_to").isNotNull()).select(
-        *keys, F.greatest(F.col("valid_to"), _date(start)).alias("day"), F.lit(-1).alias("delta")
-    )
-    return opened.unionByName(closed).where(F.col("day") <= _date(end))
+    last = F.when(F.col("valid_to").isNotNull(), F.greatest(F.col("valid_to"), _date(start)))
+    return spans.select(*keys, _both(first, last)).where(F.col("day") <= _date(end))
+
+
+def _both(start: Column, end: Column) -> Column:
+    """Two rows (day, delta) per span, so its intervals are computed once."""
+    return F.inline(F.array(
+        F.struct(start.alias("day"), F.lit(1).alias("delta")), F.struct(end.alias("day"), F.lit(-1).alias("delta"))
+    ))
 
 
 def _daily_levels(day_deltas: DataFrame, values: list[str], start: dt.date, end: dt.date) -> DataFrame:
@@ -107,11 +111,8 @@ def user_status_month_end(
     """Users per status at each month end of the window and on its last day."""
     spans = validity_intervals(users, "user_id", ["status"])
     events = (
-        spans.select("status", F.col("valid_from").alias("day"), F.lit(1).alias("delta"))
-        .unionByName(
-            spans.where(F.col("valid_to").isNotNull())
-            .select("status", F.col("valid_to").alias("day"), F.lit(-1).alias("delta"))
-        )
+        spans.select("status", _both(F.col("valid_from"), F.col("valid_to")))
+        .where(F.col("day").isNotNull())
         .withColumn("point", month_end_points_index(F.col("day"), first_month, end))
         .where(F.col("point").isNotNull())
     )

@@ -9,7 +9,7 @@ so both the fit and the scoring are distributed.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,15 +41,26 @@ def training_labels(predictions: DataFrame) -> DataFrame:
 
 
 def fit_and_score(features: DataFrame, labels: DataFrame, seed: int = 7) -> DataFrame:
-    """Train on labelled listings and score every listing; scores are never negative."""
+    """Train on labelled listings and score every listing; scores are never negative.
+
+    A state enters the model as the mean label of its listings, so any number of states will do;
+    states without labels take the overall mean.
+    """
+    known = features.join(labels, "listing_id")
+    by_state = known.groupBy("state_key").agg(F.avg("label").alias("state_value"))
+    overall = labels.agg(F.avg("label")).first()[0] or 0.0
+    valued = features.join(by_state, "state_key", "left").fillna(overall, ["state_value"])
     pipeline = Pipeline(stages=[
-        StringIndexer(inputCol="state_key", outputCol="state_ix", handleInvalid="keep"),
-        VectorAssembler(inputCols=["price", "listed_day", "state_ix"], outputCol="features"),
+        VectorAssembler(inputCols=["price", "listed_day", "state_value"], outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute",
-                     maxIter=20, maxDepth=5, maxBins=64, seed=seed),
+                     maxIter=20, maxDepth=5, seed=seed),
     ])
-    model = pipeline.fit(features.join(labels, "listing_id"))
-    scored = model.transform(features)
+    training = valued.join(labels, "listing_id").persist()
+    try:
+        model = pipeline.fit(training)
+    finally:
+        training.unpersist()
+    scored = model.transform(valued)
     return scored.select(
         "listing_id", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_ltv")
     )

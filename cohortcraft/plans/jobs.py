@@ -38,6 +38,7 @@ from cohortcraft.sources import (
     load_reservations,
     load_users,
     read_table,
+    require_inputs,
     stage_users_as_delivered,
 )
 from cohortcraft.streaming import jobs as stream_jobs
@@ -68,8 +69,7 @@ def warehouse_dir(spark: SparkSession, data_dir: str) -> str:
 def _published(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
     """Publish ``df`` as the new version of table ``name`` and return it read back."""
     store = TableStore(spark, f"{warehouse_dir(spark, data_dir)}/tables")
-    store.replace(name, df)
-    return store.read(name)
+    return spark.read.parquet(store.replace(name, df))
 
 
 # Staging.
@@ -100,7 +100,8 @@ def ingest_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preflight_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every missing input or required column, one row each; empty when all is well."""
+    """Fail with one error naming every missing input or required column; no rows when all is well."""
+    require_inputs(spark, data_dir)
     return input_problems(spark, data_dir)
 
 
@@ -284,18 +285,11 @@ def assumption_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows missing a field the cohort jobs need, with a reason; clean rows kept apart."""
-    tables = {
-        "users_daily_snapshot": load_users(spark, data_dir),
-        "listings_daily_snapshot": load_listings(spark, data_dir),
-        "listing_predictions": load_predictions(spark, data_dir),
-        "ad_spend_daily": load_ad_spend(spark, data_dir),
-    }
-    bad, clean = audits.quarantine(tables)
+    bad, clean = audits.quarantine({name: read_table(spark, data_dir, name) for name, _, _ in audits.QUARANTINE_RULES})
     store = TableStore(spark, f"{warehouse_dir(spark, data_dir)}/quarantine")
-    store.replace("quarantined", bad)
     for name, df in clean.items():
         store.replace(f"clean_{name}", df)
-    return store.read("quarantined")
+    return spark.read.parquet(store.replace("quarantined", bad))
 
 
 def signups_by_day_channel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,25 +8,22 @@ column order of a file does not matter; staging casts them.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cohortcraft.plans.store import exists
 from cohortcraft.schemas import INPUT_TABLES, REQUIRED_COLUMNS
 
+CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST"}
 
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    return (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .option("inferSchema", False)
-        .csv(path)
-    )
 
-
-def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def locate_table(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str] | None:
+    """Path and format of input ``name`` in ``data_dir``, or None when no candidate exists."""
+    base = f"{data_dir.rstrip('/')}/{name}"
+    for path, kind in ((f"{base}.parquet", "parquet"), (base, "parquet"), (f"{base}.csv", "csv")):
+        if exists(spark, path):
+            return path, kind
+    return None
 
 
 def find_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
@@ -34,18 +31,11 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | Non
 
     Only file metadata is touched here; no row is read.
     """
-    base = data_dir.rstrip("/")
-    candidates = (
-        (f"{base}/{name}.parquet", _read_parquet),
-        (f"{base}/{name}", _read_parquet),
-        (f"{base}/{name}.csv", _read_csv),
-    )
-    for path, reader in candidates:
-        try:
-            return reader(spark, path)
-        except AnalysisException:
-            continue
-    return None
+    found = locate_table(spark, data_dir, name)
+    if found is None:
+        return None
+    path, kind = found
+    return spark.read.options(**CSV_OPTIONS).csv(path) if kind == "csv" else spark.read.parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

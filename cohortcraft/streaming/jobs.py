@@ -8,9 +8,8 @@ never counts a row twice.
 * ``channel_spend``: spend per (day, channel) as a streaming aggregation in update mode; each
   batch upserts the cells it changed. No watermark: a late row for an old day still updates
   its cell, and the state holds one entry per (day, channel), which the calendar bounds.
-* ``signups``: signups per (day, staged channel). A streaming aggregation keeps each user's
-  earliest signup-day row in the state store, so a user counts once, on their signup day,
-  however late that row comes; repeats and later rows change nothing.
+* ``signups``: signups per (day, staged channel). Each batch lands one signup-day row per user, so a
+  user counts once, on their earliest signup day, however late that row comes; no state store grows.
 * ``ltv_cac_daily``: the four inputs as four streams; each batch is handed to the incremental
   upserter, which lands it and recomputes only the signup days it can change.
 * ``late_spend``: spend per (day, channel) with a lateness limit. The watermark is the latest
@@ -74,31 +73,30 @@ def signups(
 ) -> DataFrame:
     """Stream user snapshots into signups per (signup day, staged channel).
 
-    A streaming aggregation keeps, per user, the smallest (signup day, channel) among the
-    signup-day rows seen so far; it only ever decreases, so repeats and later rows change
-    nothing while a late row for an earlier day moves the user there. Partial aggregation
-    collapses a user's repeated rows before the shuffle. Each micro-batch lands the users it
-    changed; the counts are the minimum per user over everything landed, grouped by day and
-    channel, so a replayed batch lands the same rows again and counts nothing twice.
+    Each micro-batch is reduced to one signup-day row per user before it is landed: the earliest
+    day, and of tied rows the first to arrive. A user counts under the earliest landed row, of equal
+    days the one from the earliest batch, so repeats and later rows change nothing while a late row
+    for an earlier day moves the user there. A replayed batch lands the same rows again.
     """
     root = out_dir.rstrip("/")
     landed = LandedParts(spark, f"{root}/signups", T.StructType([
         T.StructField("user_id", T.StringType()),
         T.StructField("join_date", T.DateType()),
+        T.StructField("batch", T.LongType()),
         T.StructField("channel", T.StringType()),
     ]))
-    users = read_stream(spark, data_dir, USERS, max_files_per_trigger)
-    candidates = users.where(F.col("snapshot_date") == F.col("join_date"))
-    first_rows = candidates.groupBy("user_id").agg(
-        F.min(F.struct("join_date", F.col("acquisition_channel").alias("channel"))).alias("_first")
-    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        landed.land(f"b-{batch_id:012d}", batch.select("user_id", "_first.join_date", "_first.channel"))
+        arrived = batch.withColumn("_place", F.monotonically_increasing_id()).where("snapshot_date = join_date")
+        first = arrived.groupBy("user_id").agg(
+            F.min(F.struct("join_date", "_place", F.col("acquisition_channel").alias("channel"))).alias("_first"))
+        landed.land(f"b-{batch_id:012d}", first.select(
+            "user_id", "_first.join_date", F.lit(batch_id).cast("long").alias("batch"), "_first.channel"))
 
-    _run(first_rows.writeStream.outputMode("update").foreachBatch(write), f"{root}/checkpoints/signups")
+    users = read_stream(spark, data_dir, USERS, max_files_per_trigger)
+    _run(users.writeStream.foreachBatch(write), f"{root}/checkpoints/signups")
     per_user = landed.read().groupBy("user_id").agg(
-        F.min(F.struct("join_date", "channel")).alias("_first")
+        F.min(F.struct("join_date", "batch", "channel")).alias("_first")
     )
     return per_user.groupBy("_first.join_date", "_first.channel").agg(
         F.count(F.lit(1)).alias("user_count")

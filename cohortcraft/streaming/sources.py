@@ -1,8 +1,9 @@
 """Read an input table as a stream of staged rows.
 
-A table stored as a folder of Parquet files is streamed file by file as files arrive; a table
-stored as a single ``<name>.parquet`` file is streamed from its folder with a file-name filter.
-The schema is taken from the table itself, never inferred per batch.
+The table is looked up as batch jobs look it up: a Parquet file or folder, or headered CSV. A folder
+is streamed file by file as files arrive; a single file is streamed from its folder with a file-name
+filter. The schema is taken from the table itself, never inferred per batch, so a table without any
+file fails at once instead of giving an empty stream.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from cohortcraft.sources import (
     stage_users,
 )
 from cohortcraft.schemas import AD_SPEND, LISTINGS, PREDICTIONS, USERS
+from cohortcraft.sources.tables import CSV_OPTIONS, locate_table, read_table
 
 STAGERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     USERS: stage_users,
@@ -36,17 +38,15 @@ def read_stream(
     staged: bool = True,
 ) -> DataFrame:
     """Stream the rows of input ``name`` under ``data_dir``, staged unless ``staged`` is False."""
-    base = data_dir.rstrip("/")
-    folder = f"{base}/{name}"
-    if is_dir(spark, folder):
-        schema = spark.read.parquet(folder).schema
-        reader = spark.readStream.schema(schema)
-        source = folder
-    else:
-        schema = spark.read.parquet(f"{folder}.parquet").schema
-        reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-        source = base
+    raw = read_table(spark, data_dir, name)
+    path, kind = locate_table(spark, data_dir, name)
+    reader = spark.readStream.schema(raw.schema)
+    if kind == "csv":
+        reader = reader.options(**CSV_OPTIONS)
+    if not is_dir(spark, path):
+        path, _, file = path.rpartition("/")
+        reader = reader.option("pathGlobFilter", file)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.parquet(source)
-    return STAGERS[name](raw) if staged else raw
+    rows = reader.format(kind).load(path)
+    return STAGERS[name](rows) if staged else rows
