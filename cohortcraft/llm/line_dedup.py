@@ -15,7 +15,8 @@ copies this settles nearly every line. The few lines left are compared with all
 
 Any fixed order of the words gives the same result; rarity only keeps the lists short. It is looked up
 in a table of fixed size: a byte per hash bucket with the magnitude of the bucket's most frequent word.
-Words are told apart by hashes: 57 bits to find pairs, 32 bits within a pair.
+Words are told apart by 32-bit hashes; that two different words of a pair of lines share one has odds of
+about one in a million.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from cohortcraft.llm.words import WORD, words
@@ -71,37 +73,42 @@ def _enough(n: Column, m: Column, threshold: float) -> Column:
 
 
 def _could_match(threshold: float) -> Column:
-    """Length and positional filters on a filed word shared by line x and earlier line y."""
-    n, m = F.col("x.n"), F.col("y.n")
-    rest = 1 + F.least(n - F.col("x.at"), m - F.col("y.at"))
+    """Length and positional filters on a word that lines x and y are both filed under."""
+    n, m = F.col("n"), F.col("y_n")
+    rest = 1 + F.least(n - F.col("at"), m - F.col("y_at"))
     return (n * threshold <= m + 1e-9) & (m * threshold <= n + 1e-9) & (rest >= _enough(n, m, threshold))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
-    """Ids of the lines x whose overlap with an earlier line y reaches the threshold."""
-    short = lines.select("id", "n", F.col("words"))
-    both = pairs.distinct().join(short.toDF("x", "n", "x_words"), "x").join(short.toDF("y", "m", "y_words"), "y")
-    overlap = F.size(F.array_intersect("x_words", "y_words"))
-    return both.where(overlap >= _enough(F.col("n"), F.col("m"), threshold)).select(F.col("x").alias("id")).distinct()
+    """Ids of the later line of each pair (id, y_id) whose overlap reaches the threshold."""
+    x = lines.select("id", F.struct("first", "words").alias("x"))
+    y = lines.select(F.col("id").alias("y_id"), F.struct("first", "words").alias("y"))
+    both = pairs.select("id", "y_id").distinct().join(x, "id").join(y, "y_id")
+    overlap = F.size(F.array_intersect("x.words", "y.words"))
+    return both.where(overlap >= _enough(F.size("x.words"), F.size("y.words"), threshold)).select(
+        F.when(F.col("x.first") > F.col("y.first"), F.col("id")).otherwise(F.col("y_id")).alias("id")).distinct()
 
 
 def lines_with_earlier_match(lines: DataFrame, threshold: float) -> DataFrame:
     """(id) of each distinct line that is similar to an earlier other line.
 
-    ``lines`` has id, first (its earliest place), n, words (32-bit) and rare (filed words, rarest first).
+    ``lines`` has id, first (its earliest place) and words (hashes, rarest first).
     """
-    filed = lines.select("id", "first", "n", F.posexplode("rare").alias("at", "word")).select(
-        "id", "first", "n", (F.col("at") + 1).alias("at"), "word")
-    leaders = filed.groupBy("word").agg(F.min(F.struct("first", "id", "n", "at")).alias("y"), F.count(F.lit(1)).alias("lines"))
-    met = _saved(filed.join(leaders.where("lines > 1"), "word"))
-    near = met.select(F.struct("id", "first", "n", "at").alias("x"), "y").where(
-        (F.col("x.id") != F.col("y.id")) & _could_match(threshold))
-    settled = _saved(_verified(near.select(F.col("x.id").alias("x"), F.col("y.id").alias("y")), lines, threshold))
-    x = met.where("lines > 2").join(settled, "id", "left_anti").select("word", F.struct("id", "first", "n", "at").alias("x"))
-    y = met.where("lines > 2").select("word", F.struct("id", "first", "n", "at").alias("y"))
-    rest = x.join(y, "word").where((F.col("y.first") < F.col("x.first")) & _could_match(threshold))
-    return settled.unionByName(
-        _verified(rest.select(F.col("x.id").alias("x"), F.col("y.id").alias("y")), lines, threshold))
+    n = F.size("words")
+    filed = lines.select("id", F.col("first.doc").alias("doc"), n.alias("n"), F.posexplode(
+        F.slice("words", 1, n - F.ceil(n * F.lit(threshold) - 1e-9).cast("int") + 1)).alias("at", "word"),
+    ).withColumn("at", F.col("at") + 1)
+    same = W.partitionBy("word")
+    met = _saved(filed.select(
+        "*", F.count(F.lit(1)).over(same).alias("lines"), F.min(F.struct("doc", "id", "n", "at")).over(same).alias("y"),
+    ).where("lines > 1").select("word", "id", "doc", "n", "at", "lines", F.col("y.id").alias("y_id"),
+                                F.col("y.n").alias("y_n"), F.col("y.at").alias("y_at")))
+    settled = _saved(_verified(met.where((F.col("id") != F.col("y_id")) & _could_match(threshold)), lines, threshold))
+    crowded = met.where("lines > 2").select("word", "id", "doc", "n", "at")
+    y = crowded.select("word", *[F.col(c).alias(f"y_{c}") for c in ("id", "doc", "n", "at")])
+    rest = crowded.join(settled, "id", "left_anti").join(y, "word").where(
+        (F.col("id") != F.col("y_id")) & (F.coalesce("y_doc", F.col("doc")) <= F.coalesce("doc", F.col("y_doc"))) & _could_match(threshold))
+    return settled.unionByName(_verified(rest, lines, threshold)).distinct()
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -112,14 +119,10 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Rows that repeat both doc_id and text are one document.
     """
     table = rarity_table(docs)
-    coded = _lines(docs).select("doc", "text_id", "pos", F.xxhash64("line").alias("id"), rare_first(F.col("line"), table).alias("w"))
     place = F.struct("doc", "text_id", "pos")
-    n = F.size("w")
-    lines = _saved(coded.select(
-        "id", place.alias("place"), n.alias("n"), F.transform("w", lambda w: F.hash(w)).alias("words"),
-        F.slice("w", 1, n - F.ceil(n * F.lit(threshold) - 1e-9).cast("int") + 1).alias("rare"),
-    ).groupBy("id").agg(F.min("place").alias("first"), F.any_value("n").alias("n"),
-                        F.any_value("words").alias("words"), F.any_value("rare").alias("rare")))
+    coded = _lines(docs).select(F.xxhash64("line").alias("id"), place.alias("place"), F.transform(
+        rare_first(F.col("line"), table), lambda w: F.hash(w)).alias("words"))
+    lines = _saved(coded.groupBy("id").agg(F.min("place").alias("first"), F.any_value("words").alias("words")))
     matched = lines_with_earlier_match(lines, threshold).withColumn("matched", F.lit(True))
     verdict = lines.select("id", "first").join(matched, "id", "left")
     places = _lines(docs).select(place.alias("place"), F.xxhash64("line").alias("id"))
