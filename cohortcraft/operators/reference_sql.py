@@ -717,3 +717,68 @@ SELECT date, campaign_id, channel, spend_amount, impressions, attributed_signups
 INGEST_RESERVATIONS = """
 SELECT reservation_id, user_id, listing_id, reservation_date, duration_months, amount FROM reservations
 """
+
+_POINTS = """
+points AS (
+  SELECT CASE WHEN m = DATE '2026-05-01' THEN DATE '2026-05-25' ELSE last_day(m) END AS p, CAST(m AS DATE) AS m
+  FROM (SELECT unnest(generate_series(DATE '2021-05-01', DATE '2026-05-01', INTERVAL 1 MONTH)) AS m)
+),
+latest AS (
+  SELECT p.p, p.m, l.listing_id, MAX(l.snapshot_date) AS d
+  FROM points p JOIN listings_daily_snapshot l ON l.snapshot_date <= p.p GROUP BY ALL
+),
+active AS (
+  SELECT t.p, t.m, t.listing_id, MIN(l.state) AS state
+  FROM latest t JOIN listings_daily_snapshot l ON l.listing_id = t.listing_id AND l.snapshot_date = t.d
+  GROUP BY ALL HAVING bool_or(l.status = 'active')
+)
+"""
+
+HOST_COHORT_RETENTION_MONTHLY = f"""
+WITH dim AS ({DIM_USERS}), first AS ({FIRST_LISTING_SNAPSHOT}), {_POINTS},
+hosts AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', join_date) AS DATE) AS c
+  FROM dim JOIN first ON host_user_id = user_id
+),
+sizes AS (SELECT c, COUNT(*) AS n FROM hosts GROUP BY c),
+seen AS (
+  SELECT h.c, a.m, COUNT(DISTINCT h.user_id) AS k
+  FROM active a JOIN first f USING (listing_id) JOIN hosts h ON h.user_id = f.host_user_id GROUP BY ALL
+)
+SELECT s.c AS cohort_period, CAST(datediff('month', s.c, p.m) AS INTEGER) AS months_since, n AS host_count,
+       COALESCE(k, 0) AS active_hosts, COALESCE(k, 0)::DOUBLE / n AS retention
+FROM sizes s JOIN points p ON p.m >= s.c LEFT JOIN seen ON seen.c = s.c AND seen.m = p.m
+"""
+
+LISTING_OCCUPANCY_MONTHLY = f"""
+WITH {_POINTS},
+rented AS (
+  SELECT DISTINCT p.p, r.listing_id FROM reservations r JOIN points p
+  ON p.p >= r.reservation_date AND p.p < r.reservation_date + to_months(CAST(r.duration_months AS INTEGER))
+)
+SELECT a.p AS month_end, state, COUNT(*) AS active_listings, COUNT(r.listing_id) AS rented_listings,
+       COUNT(r.listing_id)::DOUBLE / COUNT(*) AS occupancy
+FROM active a LEFT JOIN rented r ON r.p = a.p AND r.listing_id = a.listing_id GROUP BY a.p, state
+"""
+
+COHORT_PAYBACK_CURVE = f"""
+WITH monthly AS ({LTV_CAC_MONTHLY}), dim AS ({DIM_USERS}), first AS ({FIRST_LISTING_SNAPSHOT}), ltv AS ({LISTING_LTV}),
+months AS (SELECT CAST(unnest(generate_series(DATE '2021-05-01', DATE '2026-05-01', INTERVAL 1 MONTH)) AS DATE) AS m),
+grid AS (SELECT cohort_period AS c, m, total_cac FROM monthly JOIN months ON m >= cohort_period),
+value AS (
+  SELECT g.c, g.m, COUNT(DISTINCT l.host_user_id) AS hosts, SUM(l.host_ltv) AS ltv
+  FROM grid g JOIN dim d ON date_trunc('month', d.join_date) = g.c
+  JOIN ltv l ON l.host_user_id = d.user_id AND date_trunc('month', l.listed_date) <= g.m GROUP BY ALL
+),
+booked AS (
+  SELECT g.c, g.m, SUM(r.amount) AS amount
+  FROM grid g JOIN dim d ON date_trunc('month', d.join_date) = g.c JOIN first f ON f.host_user_id = d.user_id
+  JOIN (SELECT DISTINCT * FROM reservations) r ON r.listing_id = f.listing_id AND date_trunc('month', r.reservation_date) <= g.m
+  GROUP BY ALL
+)
+SELECT g.c AS cohort_period, CAST(datediff('month', g.c, g.m) AS INTEGER) AS months_since, COALESCE(hosts, 0) AS host_count,
+       CAST(COALESCE(ltv, 0) AS DECIMAL(38,2)) AS total_ltv, CAST(COALESCE(amount, 0) AS DECIMAL(38,2)) AS booked_amount,
+       total_cac, CASE WHEN total_cac != 0 THEN COALESCE(ltv, 0)::DOUBLE / total_cac::DOUBLE END AS ltv_cac_ratio,
+       COALESCE(amount, 0) >= total_cac AS paid_back
+FROM grid g LEFT JOIN value v ON v.c = g.c AND v.m = g.m LEFT JOIN booked b ON b.c = g.c AND b.m = g.m
+"""

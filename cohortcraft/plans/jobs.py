@@ -21,6 +21,7 @@ from cohortcraft.operators import (
     models,
     renters,
     reports,
+    retention,
     sketches,
     snapshots,
     supply,
@@ -247,9 +248,9 @@ def total_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of the seven tables a full refresh builds."""
-    result = refresh.full_refresh(spark, data_dir, f"{warehouse_dir(spark, data_dir)}/refresh")
-    return result.row_counts
+    """Rows of the seven tables of the latest full refresh; runs one where there is none yet."""
+    folder = f"{warehouse_dir(spark, data_dir)}/refresh"
+    return (refresh.latest_refresh(spark, folder) or refresh.full_refresh(spark, data_dir, folder)).row_counts
 
 
 # Audits.
@@ -304,6 +305,12 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.full_refresh(spark, data_dir, f"{warehouse_dir(spark, data_dir)}/refresh").cohorts
 
 
+def refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job; returns the report stored with it: totals, ad spend, rows built and exported."""
+    result = refresh.full_refresh(spark, data_dir, f"{warehouse_dir(spark, data_dir)}/refresh")
+    return spark.read.parquet(result.report_dir)
+
+
 def export_cohort_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the four cohort CSV files and returns them read back, tagged."""
     stored = _published(spark, data_dir, "fct_ltv_cac_daily", _ltv_cac(spark, data_dir, "daily"))
@@ -375,6 +382,27 @@ def time_to_first_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.time_to_first_listing(dim, models.first_listing(load_listings(spark, data_dir)))
 
 
+def host_cohort_retention_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each signup month's hosts with an active listing, month by month after signup."""
+    listings = load_listings(spark, data_dir)
+    return retention.host_retention(
+        models.signup_days(load_users(spark, data_dir)), listings, models.first_listing(listings))
+
+
+def listing_occupancy_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of active listings under rent at each month end, per state."""
+    return retention.occupancy(load_listings(spark, data_dir), load_reservations(spark, data_dir))
+
+
+def cohort_payback_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each signup month's value and bookings build up against its acquisition cost."""
+    users, listings, predictions, spend = _inputs(spark, data_dir)
+    first = models.first_listing(listings)
+    return retention.payback(
+        cohorts.ltv_cac(users, listings, predictions, spend, "monthly"), models.signup_days(users),
+        first, models.listing_ltv(first, predictions), load_reservations(spark, data_dir))
+
+
 # Spend and signups.
 
 def campaign_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The full refresh job and the CSV export of the cohort tables.
 
 ``full_refresh`` checks the inputs, rebuilds the three model tables and the four cohort
-tables, exports the cohort CSV files and reports totals and row counts. Each table is written
+tables, exports the cohort CSV files and stores a report of totals and row counts, all as one unit. Each table is written
 once and read back, which cuts the lineage: the cohort tables are computed from the stored
 model tables, and the coarser grains from the stored daily table.
 """
@@ -36,6 +36,7 @@ from cohortcraft.sources import (
     stage_users,
 )
 
+MODEL_TABLES = ("dim_users", "fct_listing_ltv", "fct_ad_spend_daily")
 COHORT_TABLES = {grain: f"fct_ltv_cac_{grain}" for grain in GRAINS}
 
 
@@ -48,6 +49,7 @@ class RefreshResult:
     cohorts: DataFrame
     overall: DataFrame
     row_counts: DataFrame
+    report_dir: str
     tables: dict[str, DataFrame] = field(default_factory=dict)
 
 
@@ -89,16 +91,21 @@ def tagged(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def export_cohort_csv(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> str:
-    """Write ``ltv_cac_<grain>.csv`` per grain into a new version folder under ``folder``.
+    """Write the cohort CSV files into a new version folder under ``folder``; returns that folder."""
+    target = f"{folder.rstrip('/')}/{storage.new_version_name()}"
+    write_cohort_csv(spark, tables, target)
+    return target
+
+
+def write_cohort_csv(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> None:
+    """Write ``ltv_cac_<grain>.csv`` per grain into the new folder ``target``.
 
     Each file is one headered CSV text ordered by period, money with two places, the ratio
     unrounded and a NULL ratio as an empty field. A cohort table has at most one row per
     day of the data window, so writing it from one task is bounded. Files are written to a
-    work folder made by this call, moved into place, and the export is published with a
-    ``_SUCCESS`` marker last; returns the published folder.
+    work folder made by this call, moved into place, and the export is marked complete with
+    ``_SUCCESS`` last.
     """
-    target = f"{folder.rstrip('/')}/{storage.new_version_name()}"
-
     def write_one(grain: str, df: DataFrame) -> None:
         work = f"{target}/_work_{grain}"
         (
@@ -120,7 +127,6 @@ def export_cohort_csv(spark: SparkSession, tables: dict[str, DataFrame], folder:
         grain: (lambda grain=grain, df=df: write_one(grain, df)) for grain, df in tables.items()
     })
     storage.touch(spark, f"{target}/{storage.SUCCESS}")
-    return target
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,53 +157,80 @@ def check_export(spark: SparkSession, folder: str, tables: dict[str, DataFrame])
     return both
 
 
+def _report(result: RefreshResult, spend: DataFrame) -> DataFrame:
+    """(measure, value): overall totals, ad spend, and rows of every table and exported file."""
+    value = lambda c: F.col(c).cast("decimal(38,2)").alias(c)
+    totals = [result.overall.select(*map(value, result.overall.columns)),
+              reports.total_ad_spend(spend).select(value("total_spend").alias("total_ad_spend"))]
+    parts = [t.unpivot([], t.columns, "measure", "value") for t in totals]
+    exported = read_export(spend.sparkSession, result.export_dir).groupBy("grain").agg(F.count(F.lit(1)).alias("n"))
+    grains = spend.sparkSession.createDataFrame([(g,) for g in GRAINS], "grain string")
+    exported = grains.join(exported, "grain", "left").fillna(0, ["n"])
+    for rows, name, n in ((result.row_counts, F.concat(F.lit("rows_"), "table_name"), "row_count"),
+                          (exported, F.concat(F.lit("exported_"), "grain"), "n")):
+        parts.append(rows.select(name.alias("measure"), F.col(n).cast("decimal(38,2)").alias("value")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _result(spark: SparkSession, root: str) -> RefreshResult:
+    """The refresh stored in the folder ``root``."""
+    store = TableStore(spark, f"{root}/tables")
+    built = {name: store.read(name) for name in (*MODEL_TABLES, *COHORT_TABLES.values())}
+    return RefreshResult(
+        store=store,
+        export_dir=f"{root}/exports",
+        cohorts=tagged({grain: built[name] for grain, name in COHORT_TABLES.items()}),
+        overall=reports.overall_totals(built["dim_users"], built["fct_listing_ltv"]),
+        row_counts=reports.row_counts(built),
+        report_dir=f"{root}/report",
+        tables=built,
+    )
+
+
+def latest_refresh(spark: SparkSession, out_dir: str) -> RefreshResult | None:
+    """The newest complete refresh under ``out_dir``, or None when there is none."""
+    done = storage.glob_paths(spark, f"{out_dir.rstrip('/')}/v-*/{storage.SUCCESS}")
+    return _result(spark, max(done).rpartition("/")[0]) if done else None
+
+
 def full_refresh(spark: SparkSession, data_dir: str, out_dir: str, views: bool = False) -> RefreshResult:
     """Check inputs, rebuild every table, export the cohort files and report.
 
-    Nothing is built when an input is missing or incomplete: the check raises first. With
-    ``views``, the staged inputs and every built table are also registered as temporary views
-    (``stg_users``, ``dim_users``, ``fct_ltv_cac_monthly``, ...) for SQL on this session.
+    Nothing is built when an input is missing or incomplete: the check raises first. Tables, files and
+    report go into one new folder ``<out_dir>/v-...`` whose ``_SUCCESS`` marker is written last, so they
+    become visible together; ``latest_refresh`` reads the newest complete one. With ``views``, the
+    staged inputs and every built table are also registered as temporary views (``stg_users``,
+    ``dim_users``, ``fct_ltv_cac_monthly``, ...) for SQL on this session.
     """
     raw = require_inputs(spark, data_dir)
-    store = TableStore(spark, f"{out_dir.rstrip('/')}/tables")
+    root = f"{out_dir.rstrip('/')}/{storage.new_version_name()}"
+    store = TableStore(spark, f"{root}/tables")
 
     users = stage_users(raw[USERS])
     listings = stage_listings(raw[LISTINGS])
     predictions = stage_predictions(raw[PREDICTIONS])
     spend = stage_ad_spend(raw[AD_SPEND])
 
-    run_together({
+    built = run_together({
         "dim_users": lambda: store.replace("dim_users", models.dim_users(users)),
         "fct_listing_ltv": lambda: store.replace(
             "fct_listing_ltv", models.listing_ltv(models.first_listing(listings), predictions)
         ),
         "fct_ad_spend_daily": lambda: store.replace("fct_ad_spend_daily", models.channel_spend(spend)),
     })
-    dim = store.read("dim_users")
-    ltv_rows = store.read("fct_listing_ltv")
-    cells = store.read("fct_ad_spend_daily")
-
-    store.replace(COHORT_TABLES["daily"], daily_from_models(dim, ltv_rows, cells))
-    daily = store.read(COHORT_TABLES["daily"])
+    daily = spark.read.parquet(store.replace(
+        COHORT_TABLES["daily"], daily_from_models(*[spark.read.parquet(built[name]) for name in MODEL_TABLES])))
     run_together({
         grain: (lambda grain=grain: store.replace(COHORT_TABLES[grain], cohorts.roll_up(daily, grain)))
         for grain in GRAINS[1:]
     })
-    grain_tables = {grain: store.read(COHORT_TABLES[grain]) for grain in GRAINS}
-
-    export_dir = export_cohort_csv(spark, grain_tables, f"{out_dir.rstrip('/')}/exports")
-    check_export(spark, export_dir, grain_tables)
-
-    built = {"dim_users": dim, "fct_listing_ltv": ltv_rows, "fct_ad_spend_daily": cells}
-    built.update({COHORT_TABLES[g]: t for g, t in grain_tables.items()})
+    result = _result(spark, root)
+    grain_tables = {grain: result.tables[name] for grain, name in COHORT_TABLES.items()}
+    write_cohort_csv(spark, grain_tables, result.export_dir)
+    check_export(spark, result.export_dir, grain_tables)
+    _report(result, spend).coalesce(1).write.parquet(result.report_dir)
+    storage.touch(spark, f"{root}/{storage.SUCCESS}")
     if views:
         register_views(spark, {"stg_users": users, "stg_listings": listings,
-                               "stg_predictions": predictions, "stg_ad_spend": spend, **built})
-    return RefreshResult(
-        store=store,
-        export_dir=export_dir,
-        cohorts=tagged(grain_tables),
-        overall=reports.overall_totals(dim, ltv_rows),
-        row_counts=reports.row_counts(built),
-        tables=built,
-    )
+                               "stg_predictions": predictions, "stg_ad_spend": spend, **result.tables})
+    return result

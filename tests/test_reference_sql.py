@@ -37,6 +37,7 @@ QUERIES = [
     "campaign_signup_allocation", "cac_per_paid_user_monthly", "cohort_channel_mix_monthly",
     "spend_signup_response", "reservation_revenue_monthly", "reservation_amount_check",
     "realized_vs_predicted_ltv", "ltv_by_model_version_monthly", "repredicted_listings",
+    "host_cohort_retention_monthly", "listing_occupancy_monthly", "cohort_payback_curve",
 ]
 
 
