@@ -35,10 +35,16 @@ _HASH_BITS = 57
 
 
 def _saved(df: DataFrame) -> DataFrame:
-    """The same rows, written once to the shared folder."""
-    path = f"{shared_dir(df.sparkSession)}/line_dedup/{uuid.uuid4().hex}"
+    """The same rows, written once to the shared folder.
+
+    Spark deletes the shuffle files of a finished step when the driver's JVM collects its plan. That is
+    asked for here, so that the steps' files do not add up on disk.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/line_dedup/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.parquet(path)
 
 
 def rarity_table(docs: DataFrame) -> bytes:

@@ -21,7 +21,7 @@ from cohortcraft.llm.words import WORD, words
 #: Labelled rows used at most, in the order of a hash of doc_id; thresholds tried per statistic.
 LABELLED_ROWS = 20_000
 THRESHOLDS = 32
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "#*$%|<>&"
 WINDOW_WORDS = 3
 #: Shares the rules may test, besides n_words.
 FEATURES = ("n_words", "mean_word_chars", "symbol_share", "mark_share", "capital_share",
@@ -78,16 +78,15 @@ def repeated_words(found: Column) -> Column:
 def text_statistics(text: Column) -> Column:
     """Counts and shares of the whole text, as one struct; a null text has no words."""
     text = F.coalesce(text.cast("string"), F.lit(""))
-    length = lambda column: F.length(column).cast("long")
-    without = lambda characters: length(text) - length(F.translate(text, characters, ""))
+    count = lambda characters: F.regexp_count(text, F.lit(f"[{characters}]")).cast("long")
     lines = F.filter(F.split(text, "\n"), lambda line: F.rlike(line, F.lit(WORD)))
     counts = F.struct(
         _let(words(text), lambda w: F.struct(F.size(w).alias("n"), repeated_words(w).alias("repeated"))).alias("words"),
         _let(lines, lambda ls: F.struct(F.size(ls).alias("n"), F.size(F.array_distinct(ls)).alias("distinct"))).alias("lines"),
-        (length(text) - without(" \t\n\x0b\f\r")).alias("chars"),
-        without(SYMBOLS).alias("symbols"),
-        without("!?.,;:").alias("marks"),
-        F.regexp_count(text, F.lit(r"\p{Lu}")).alias("capitals"),
+        (F.length(text) - count(r"\x20\x09-\x0D")).alias("chars"),
+        count(SYMBOLS).alias("symbols"),
+        count("!?.,;:").alias("marks"),
+        count(r"\p{Lu}").alias("capitals"),
     )
     share = lambda part, whole: F.when(whole > 0, part / whole).otherwise(F.lit(0.0))
 
