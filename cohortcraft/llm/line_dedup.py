@@ -28,20 +28,19 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from cohortcraft.llm.words import WORD, words
-from cohortcraft.plans.store import shared_dir
+from cohortcraft.plans import store
 
 RARITY_BUCKETS = 1 << 18
 _HASH_BITS = 57
 
 
-def _saved(df: DataFrame) -> DataFrame:
+def _saved(df: DataFrame, path: str) -> DataFrame:
     """The same rows, written once to the shared folder.
 
     Spark deletes the shuffle files of a finished step when the driver's JVM collects its plan. That is
     asked for here, so that the steps' files do not add up on disk.
     """
     spark = df.sparkSession
-    path = f"{shared_dir(spark)}/line_dedup/{uuid.uuid4().hex}"
     df.write.parquet(path)
     spark.sparkContext._jvm.System.gc()
     return spark.read.parquet(path)
@@ -89,16 +88,17 @@ def _verified(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame
     """Ids of the later line of each pair (id, y_id) whose overlap reaches the threshold."""
     x = lines.select("id", F.struct("first", "words").alias("x"))
     y = lines.select(F.col("id").alias("y_id"), F.struct("first", "words").alias("y"))
-    both = pairs.select("id", "y_id").distinct().join(x, "id").join(y, "y_id")
+    both = pairs.join(x, "id").join(y, "y_id")
     overlap = F.size(F.array_intersect("x.words", "y.words"))
     return both.where(overlap >= _enough(F.size("x.words"), F.size("y.words"), threshold)).select(
         F.when(F.col("x.first") > F.col("y.first"), F.col("id")).otherwise(F.col("y_id")).alias("id")).distinct()
 
 
-def lines_with_earlier_match(lines: DataFrame, threshold: float) -> DataFrame:
+def lines_with_earlier_match(lines: DataFrame, threshold: float, folder: str) -> DataFrame:
     """(id) of each distinct line that is similar to an earlier other line.
 
-    ``lines`` has id, first (its earliest place) and words (hashes, rarest first).
+    ``lines`` has id, first (its earliest place) and words (hashes, rarest first). Steps are stored
+    in ``folder``.
     """
     n = F.size("words")
     filed = lines.select("id", F.col("first.doc").alias("doc"), n.alias("n"), F.posexplode(
@@ -108,12 +108,15 @@ def lines_with_earlier_match(lines: DataFrame, threshold: float) -> DataFrame:
     met = _saved(filed.select(
         "*", F.count(F.lit(1)).over(same).alias("lines"), F.min(F.struct("doc", "id", "n", "at")).over(same).alias("y"),
     ).where("lines > 1").select("word", "id", "doc", "n", "at", "lines", F.col("y.id").alias("y_id"),
-                                F.col("y.n").alias("y_n"), F.col("y.at").alias("y_at")))
-    settled = _saved(_verified(met.where((F.col("id") != F.col("y_id")) & _could_match(threshold)), lines, threshold))
+                                F.col("y.n").alias("y_n"), F.col("y.at").alias("y_at")), f"{folder}/met")
+    near = _saved(met.where((F.col("id") != F.col("y_id")) & _could_match(threshold)).select("id", "y_id").distinct(), f"{folder}/near")
+    settled = _saved(_verified(near, lines, threshold), f"{folder}/settled")
     crowded = met.where("lines > 2").select("word", "id", "doc", "n", "at")
     y = crowded.select("word", *[F.col(c).alias(f"y_{c}") for c in ("id", "doc", "n", "at")])
     rest = crowded.join(settled, "id", "left_anti").join(y, "word").where(
         (F.col("id") != F.col("y_id")) & (F.coalesce("y_doc", F.col("doc")) <= F.coalesce("doc", F.col("y_doc"))) & _could_match(threshold))
+    rest = _saved(rest.select("id", "y_id").distinct(), f"{folder}/rest")
+    store.remove_own(lines.sparkSession, f"{folder}/met")
     return settled.unionByName(_verified(rest, lines, threshold)).distinct()
 
 
@@ -124,16 +127,21 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Lines without a word are neither removed nor compared. Documents without an id come first.
     Rows that repeat both doc_id and text are one document.
     """
+    spark = docs.sparkSession
+    folder = f"{store.shared_dir(spark)}/line_dedup/{uuid.uuid4().hex}"
     table = rarity_table(docs)
     place = F.struct("doc", "text_id", "pos")
     coded = _lines(docs).select(F.xxhash64("line").alias("id"), place.alias("place"), F.transform(
         rare_first(F.col("line"), table), lambda w: F.hash(w)).alias("words"))
-    lines = _saved(coded.groupBy("id").agg(F.min("place").alias("first"), F.any_value("words").alias("words")))
-    matched = lines_with_earlier_match(lines, threshold).withColumn("matched", F.lit(True))
+    lines = _saved(coded.groupBy("id").agg(F.min("place").alias("first"), F.any_value("words").alias("words")), f"{folder}/steps/lines")
+    matched = lines_with_earlier_match(lines, threshold, f"{folder}/steps").withColumn("matched", F.lit(True))
     verdict = lines.select("id", "first").join(matched, "id", "left")
     places = _lines(docs).select(place.alias("place"), F.xxhash64("line").alias("id"))
     gone = places.join(verdict, "id").where(F.col("matched") | ~F.col("place").eqNullSafe(F.col("first")))
-    return gone.groupBy("place.doc", "place.text_id").agg(F.sort_array(F.collect_set("place.pos")).alias("removed"))
+    removed = _saved(gone.groupBy("place.doc", "place.text_id").agg(
+        F.sort_array(F.collect_set("place.pos")).alias("removed")), f"{folder}/removed")
+    store.remove_own(spark, f"{folder}/steps")
+    return removed
 
 
 def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
