@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 #: The split pattern the rank files go with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of texts cut at once, pieces remembered in a task, characters replayed at once, and the longest piece remembered.
-GROUP_CHARS = 1 << 23
-MEMORY_PIECES = 1_000_000
+GROUP_CHARS = 1 << 22
+MEMORY_PIECES = 400_000
 REPLAY_CHARS = 1 << 24
 MEMORY_PIECE_CHARS = 64
 

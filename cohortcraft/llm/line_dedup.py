@@ -22,6 +22,7 @@ about one in a million.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
@@ -31,6 +32,8 @@ from cohortcraft.llm.words import WORD, words
 from cohortcraft.plans import store
 
 RARITY_BUCKETS = 1 << 18
+#: Lines are filed under one slice of the words after another, which bounds the disk that takes.
+WORD_SLICES = 4
 _HASH_BITS = 57
 
 
@@ -104,20 +107,24 @@ def lines_with_earlier_match(lines: DataFrame, threshold: float, folder: str) ->
     filed = lines.select("id", F.col("first.doc").alias("doc"), n.alias("n"), F.posexplode(
         F.slice("words", 1, n - F.ceil(n * F.lit(threshold) - 1e-9).cast("int") + 1)).alias("at", "word"),
     ).withColumn("at", F.col("at") + 1)
-    same = W.partitionBy("word")
-    met = _saved(filed.select(
-        "*", F.count(F.lit(1)).over(same).alias("lines"), F.min(F.struct("doc", "id", "n", "at")).over(same).alias("y"),
-    ).where("lines > 1").select("word", "id", "doc", "n", "at", "lines", F.col("y.id").alias("y_id"),
-                                F.col("y.n").alias("y_n"), F.col("y.at").alias("y_at")), f"{folder}/met")
-    near = _saved(met.where((F.col("id") != F.col("y_id")) & _could_match(threshold)).select("id", "y_id").distinct(), f"{folder}/near")
-    settled = _saved(_verified(near, lines, threshold), f"{folder}/settled")
-    crowded = met.where("lines > 2").select("word", "id", "doc", "n", "at")
-    y = crowded.select("word", *[F.col(c).alias(f"y_{c}") for c in ("id", "doc", "n", "at")])
-    rest = crowded.join(settled, "id", "left_anti").join(y, "word").where(
-        (F.col("id") != F.col("y_id")) & (F.coalesce("y_doc", F.col("doc")) <= F.coalesce("doc", F.col("y_doc"))) & _could_match(threshold))
-    rest = _saved(rest.select("id", "y_id").distinct(), f"{folder}/rest")
-    store.remove_own(lines.sparkSession, f"{folder}/met")
-    return settled.unionByName(_verified(rest, lines, threshold)).distinct()
+    other = [F.col(c).alias(f"y_{c}") for c in ("id", "doc", "n", "at")]
+    possible = (F.col("id") != F.col("y_id")) & _could_match(threshold)
+    slices = [F.pmod("word", F.lit(WORD_SLICES)) == i for i in range(WORD_SLICES)]
+
+    leader = F.min(F.struct("doc", "id", "n", "at")).over(W.partitionBy("word"))
+    near = [
+        _saved(filed.where(part).withColumn("y", leader).select(
+            "id", "n", "at", F.col("y.id").alias("y_id"), F.col("y.n").alias("y_n"), F.col("y.at").alias("y_at"),
+        ).where(possible).select("id", "y_id").distinct(), f"{folder}/near-{i}") for i, part in enumerate(slices)
+    ]
+    settled = _saved(_verified(reduce(DataFrame.unionByName, near).distinct(), lines, threshold), f"{folder}/settled")
+
+    earlier = F.coalesce("y_doc", F.col("doc")) <= F.coalesce("doc", F.col("y_doc"))
+    rest = [
+        _saved(filed.where(part).join(settled, "id", "left_anti").join(filed.where(part).select("word", *other), "word").where(
+            earlier & possible).select("id", "y_id").distinct(), f"{folder}/rest-{i}") for i, part in enumerate(slices)
+    ]
+    return settled.unionByName(_verified(reduce(DataFrame.unionByName, rest).distinct(), lines, threshold)).distinct()
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
