@@ -6,7 +6,9 @@ position, is the same or has a Jaccard similarity of at least ``threshold``.
 1. Words are ordered by rarity. Each distinct line keeps its words in that order.
 2. Prefix filter: similar lines share one of their ``n - ceil(threshold * n) + 1`` rarest words, so
    lines are filed under those only. Length filter: their sizes differ by the threshold at most.
-   Positional filter: the words behind the shared one must suffice to reach the threshold.
+   Positional filter: the words behind the shared one must suffice to reach the threshold. Bitmap
+   filter: each line marks its words in 64 bits, and a bit that only one line of a pair has stands for
+   at least one word that the other lacks.
 3. Pairs that pass are verified by their exact overlap.
 
 Only whether an earlier match exists counts, so not all pairs are needed. Each line is first compared
@@ -81,10 +83,13 @@ def _enough(n: Column, m: Column, threshold: float) -> Column:
 
 
 def _could_match(threshold: float) -> Column:
-    """Length and positional filters on a word that lines x and y are both filed under."""
+    """Length, positional and bitmap filters on a word that lines x and y are both filed under."""
     n, m = F.col("n"), F.col("y_n")
     rest = 1 + F.least(n - F.col("at"), m - F.col("y_at"))
-    return (n * threshold <= m + 1e-9) & (m * threshold <= n + 1e-9) & (rest >= _enough(n, m, threshold))
+    only = lambda a, b: F.bit_count(F.col(a).bitwiseAND(F.bitwise_not(F.col(b))))
+    enough = _enough(n, m, threshold)
+    return (n * threshold <= m + 1e-9) & (m * threshold <= n + 1e-9) & (rest >= enough) & (
+        only("bits", "y_bits") <= n - enough) & (only("y_bits", "bits") <= m - enough)
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
@@ -100,21 +105,21 @@ def _verified(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame
 def lines_with_earlier_match(lines: DataFrame, threshold: float, folder: str) -> DataFrame:
     """(id) of each distinct line that is similar to an earlier other line.
 
-    ``lines`` has id, first (its earliest place) and words (hashes, rarest first). Steps are stored
+    ``lines`` has id, first (its earliest place), words (hashes, rarest first) and bits (the bitmap). Steps are stored
     in ``folder``.
     """
     n = F.size("words")
-    filed = lines.select("id", F.col("first.doc").alias("doc"), n.alias("n"), F.posexplode(
+    filed = lines.select("id", "bits", F.col("first.doc").alias("doc"), n.alias("n"), F.posexplode(
         F.slice("words", 1, n - F.ceil(n * F.lit(threshold) - 1e-9).cast("int") + 1)).alias("at", "word"),
     ).withColumn("at", F.col("at") + 1)
-    other = [F.col(c).alias(f"y_{c}") for c in ("id", "doc", "n", "at")]
+    other = [F.col(c).alias(f"y_{c}") for c in ("id", "bits", "doc", "n", "at")]
     possible = (F.col("id") != F.col("y_id")) & _could_match(threshold)
     slices = [F.pmod("word", F.lit(WORD_SLICES)) == i for i in range(WORD_SLICES)]
 
-    leader = F.min(F.struct("doc", "id", "n", "at")).over(W.partitionBy("word"))
+    leader = F.min(F.struct("doc", "id", "bits", "n", "at")).over(W.partitionBy("word"))
     near = [
         _saved(filed.where(part).withColumn("y", leader).select(
-            "id", "n", "at", F.col("y.id").alias("y_id"), F.col("y.n").alias("y_n"), F.col("y.at").alias("y_at"),
+            "id", "bits", "n", "at", *[F.col(f"y.{c}").alias(f"y_{c}") for c in ("id", "bits", "n", "at")],
         ).where(possible).select("id", "y_id").distinct(), f"{folder}/near-{i}") for i, part in enumerate(slices)
     ]
     settled = _saved(_verified(reduce(DataFrame.unionByName, near).distinct(), lines, threshold), f"{folder}/settled")
@@ -140,7 +145,9 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     place = F.struct("doc", "text_id", "pos")
     coded = _lines(docs).select(F.xxhash64("line").alias("id"), place.alias("place"), F.transform(
         rare_first(F.col("line"), table), lambda w: F.hash(w)).alias("words"))
-    lines = _saved(coded.groupBy("id").agg(F.min("place").alias("first"), F.any_value("words").alias("words")), f"{folder}/steps/lines")
+    lines = _saved(coded.groupBy("id").agg(F.min("place").alias("first"), F.any_value("words").alias("words")).withColumn(
+        "bits", F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(w, F.lit(64)))))
+    ), f"{folder}/steps/lines")
     matched = lines_with_earlier_match(lines, threshold, f"{folder}/steps").withColumn("matched", F.lit(True))
     verdict = lines.select("id", "first").join(matched, "id", "left")
     places = _lines(docs).select(place.alias("place"), F.xxhash64("line").alias("id"))
