@@ -26,7 +26,6 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcraft.llm.words import SPACES
 from cohortcraft.operators.graph import connected_components
 
 SEED = 42
