@@ -11,7 +11,7 @@ from example import USERS, write_tables
 
 from cohortcraft.operators import audits, graph, models, valuation
 from cohortcraft.plans import jobs, refresh
-from cohortcraft.schemas import AD_SPEND, PREDICTIONS, staged_schema
+from cohortcraft.schemas import AD_SPEND, staged_schema
 from cohortcraft.schemas import USERS as USERS_TABLE
 from cohortcraft.sources import load_ad_spend, load_users, read_table, stage_predictions
 from cohortcraft.streaming import jobs as stream_jobs
