@@ -16,7 +16,7 @@ with the earliest line under each of its rare words, one pair per filed word; in
 copies this settles nearly every line. The few lines left are compared with all earlier ones.
 
 Any fixed order of the words gives the same result; rarity only keeps the lists short. It is looked up
-in a table of fixed size: a byte per hash bucket with the magnitude of the bucket's most frequent word.
+in a table of fixed size: a byte per hash bucket with the magnitude of the number of its words.
 Words are told apart by 32-bit hashes; that two different words of a pair of lines share one has odds of
 about one in a million.
 """
@@ -35,7 +35,7 @@ from cohortcraft.plans import store
 
 RARITY_BUCKETS = 1 << 18
 #: Lines are filed under one slice of the words after another, which bounds the disk that takes.
-WORD_SLICES = 4
+WORD_SLICES = 2
 _HASH_BITS = 57
 
 
@@ -51,12 +51,19 @@ def _saved(df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _saved_by_id(df: DataFrame, path: str, name: str) -> DataFrame:
+    """The same rows as table ``name``, stored in buckets of id, so that joins on id need not shuffle them again."""
+    spark = df.sparkSession
+    df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "id").option("path", path).saveAsTable(name)
+    spark.sparkContext._jvm.System.gc()
+    return spark.table(name)
+
+
 def rarity_table(docs: DataFrame) -> bytes:
-    """Per hash bucket, the number of binary digits of the highest word count in it."""
-    counted = docs.select(F.explode(words(F.col("text").cast("string"))).alias("word")).groupBy(
-        F.xxhash64("word").alias("h")).agg(F.count(F.lit(1)).alias("n"))
-    rows = counted.where("n > 1").groupBy(F.pmod("h", F.lit(RARITY_BUCKETS)).cast("int").alias("bucket")).agg(
-        F.floor(F.log2(F.max("n"))).cast("int").alias("digits")).collect()
+    """Per hash bucket, the number of binary digits of the number of its words in the corpus."""
+    rows = docs.select(F.explode(words(F.col("text").cast("string"))).alias("word")).groupBy(
+        F.pmod(F.xxhash64("word"), F.lit(RARITY_BUCKETS)).cast("int").alias("bucket")).agg(
+        F.floor(F.log2(F.count(F.lit(1)))).cast("int").alias("digits")).collect()
     table = bytearray(RARITY_BUCKETS)
     for bucket, digits in rows:
         table[bucket] = digits
@@ -140,20 +147,22 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Rows that repeat both doc_id and text are one document.
     """
     spark = docs.sparkSession
-    folder = f"{store.shared_dir(spark)}/line_dedup/{uuid.uuid4().hex}"
+    run = uuid.uuid4().hex
+    folder, table_name = f"{store.shared_dir(spark)}/line_dedup/{run}", f"lines_{run}"
     table = rarity_table(docs)
     place = F.struct("doc", "text_id", "pos")
     coded = _lines(docs).select(F.xxhash64("line").alias("id"), place.alias("place"), F.transform(
         rare_first(F.col("line"), table), lambda w: F.hash(w)).alias("words"))
-    lines = _saved(coded.groupBy("id").agg(F.min("place").alias("first"), F.any_value("words").alias("words")).withColumn(
+    lines = _saved_by_id(coded.groupBy("id").agg(F.min("place").alias("first"), F.any_value("words").alias("words")).withColumn(
         "bits", F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(w, F.lit(64)))))
-    ), f"{folder}/steps/lines")
+    ), f"{folder}/steps/lines", table_name)
     matched = lines_with_earlier_match(lines, threshold, f"{folder}/steps").withColumn("matched", F.lit(True))
     verdict = lines.select("id", "first").join(matched, "id", "left")
     places = _lines(docs).select(place.alias("place"), F.xxhash64("line").alias("id"))
     gone = places.join(verdict, "id").where(F.col("matched") | ~F.col("place").eqNullSafe(F.col("first")))
     removed = _saved(gone.groupBy("place.doc", "place.text_id").agg(
         F.sort_array(F.collect_set("place.pos")).alias("removed")), f"{folder}/removed")
+    spark.sql(f"DROP TABLE {table_name}")
     store.remove_own(spark, f"{folder}/steps")
     return removed
 
