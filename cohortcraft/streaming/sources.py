@@ -42,7 +42,7 @@ def read_stream(
     path, kind = locate_table(spark, data_dir, name)
     reader = spark.readStream.schema(raw.schema)
     if kind == "csv":
-        reader = reader.options(**CSV_OPTIONS)
+        reader = reader.options(**CSV_OPTIONS, enforceSchema="false")  # a file with another header fails
     if not is_dir(spark, path):
         path, _, file = path.rpartition("/")
         reader = reader.option("pathGlobFilter", file)

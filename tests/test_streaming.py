@@ -5,10 +5,14 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from cohortcraft.operators import audits, cohorts, models
 from cohortcraft.schemas import AD_SPEND, USERS, staged_schema
 from cohortcraft.sources import load_ad_spend, load_listings, load_predictions, load_users
 from cohortcraft.streaming import jobs as stream_jobs
+from cohortcraft.streaming.landing import control_totals, land_csv
 
 
 def _split_into_files(spark, source, folder, name, parts):
@@ -90,3 +94,41 @@ def test_late_spend_sets_aside_rows_behind_the_watermark(spark, scratch):
     assert by_day[base + dt.timedelta(days=18)].total_spend == 17
     assert by_day[base].total_spend == 10 and by_day[base].closed
     assert not by_day[base + dt.timedelta(days=19)].closed
+
+
+def test_csv_files_land_once_with_their_text_unchanged(spark, scratch):
+    # Rows made up for this test.
+    lines = {
+        "users_daily_snapshot": ["user_id,join_date,state,status,acquisition_channel,snapshot_date",
+                                 'U1,2022-01-05, CA ,active,"a, ""b""\nc",2022-01-05', "U1,2022-01-05,,active,\"\","],
+        "listings_daily_snapshot": ["snapshot_date,listing_id,host_user_id,status,city,state,monthly_price,listed_date",
+                                    "2022-01-06,L1,U1,active,Zürich,CA,10.50,2022-01-06"],
+        "listing_predictions": ["prediction_id,listing_id,host_ltv,model_version,predicted_at",
+                                "P1,L1,,m,2022-01-06T23:59:59.5"],
+        "ad_spend_daily": ["date,campaign_id,campaign_name,channel,spend_amount,impressions,attributed_signups",
+                           "2022-01-05,C1,name,tiktok,-1.25,3,0", "2022-01-05,C1,name,tiktok,-1.25,3,0"],
+        "reservations": ["reservation_id,user_id,listing_id,reservation_date,duration_months,amount",
+                         "R1,U1,L1,2022-01-07,2,21.00"],
+    }
+
+    def deliver(name, rows):
+        spark.createDataFrame([("\n".join(rows),)], "value string").coalesce(1).write.mode("append").text(
+            f"{scratch}/in/{name}.csv")
+
+    for name, rows in lines.items():
+        deliver(name, rows)
+    land_csv(spark, f"{scratch}/in", f"{scratch}/out")
+    landed = land_csv(spark, f"{scratch}/in", f"{scratch}/out")
+    assert {(r.state, r.acquisition_channel, r.snapshot_date) for r in landed[USERS].collect()} == {
+        (" CA ", 'a, "b"\nc', dt.date(2022, 1, 5)), (None, None, None)}
+    assert {tuple(r) for r in control_totals(landed).collect()} == {
+        ("users_daily_snapshot", dt.date(2022, 1, 5), 1, 20, Decimal("0.00")),
+        ("users_daily_snapshot", None, 1, 8, Decimal("0.00")),
+        ("listings_daily_snapshot", dt.date(2022, 1, 6), 1, 18, Decimal("10.50")),
+        ("listing_predictions", dt.date(2022, 1, 6), 1, 5, Decimal("0.00")),
+        ("ad_spend_daily", dt.date(2022, 1, 5), 2, 24, Decimal("-2.50")),
+        ("reservations", dt.date(2022, 1, 7), 1, 6, Decimal("21.00")),
+    }
+    deliver("reservations", [lines["reservations"][0], "R2,U1,L1,2022-13-07,2,21.00"])
+    with pytest.raises(StreamingQueryException):
+        land_csv(spark, f"{scratch}/in", f"{scratch}/out")
