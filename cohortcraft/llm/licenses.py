@@ -9,8 +9,9 @@
 3. A file without a licence of its own inherits from its nearest ancestor directory that has one: each
    file is joined to its ancestor paths and the longest that names a licence wins.
 
-Only texts that hold a term which few files and some template share are scored, so most of the corpus is
-dropped after one look. Everything is built from DataFrame functions.
+Only texts that hold a cue are scored, so most of the corpus is dropped after one look. The cues of a template
+are its heaviest terms; those left over are too light to reach ``threshold``, so no match is lost however
+common a licence is. Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -34,8 +35,6 @@ TEMPLATES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
 }
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
-#: Template terms in at most this share of files mark a text as worth scoring.
-RARE_SHARE = 0.1
 _TERM = r"[a-z0-9][a-z0-9.-]*[a-z0-9]|[a-z0-9]"
 
 
@@ -65,6 +64,20 @@ def _inverse_frequencies(files: DataFrame, terms: list[str]) -> tuple[dict[str,
     return {t: math.log((n + 1) / max(1, counts.get(t, 1))) for t in terms}, math.log(n + 1)
 
 
+def cue_terms(weights: list[tuple[str, str, float]], threshold: float) -> list[str]:
+    """Terms of (term, licence, weight) without which no text is similar enough to any template.
+
+    By the Cauchy-Schwarz inequality a text that shares only some terms of a template is at most as similar
+    to it as the length of their weights, so terms are taken until the rest is shorter than ``threshold``.
+    """
+    cues, left = set(), {}
+    for term, licence, weight in sorted(weights, key=lambda w: (-w[2], w[0])):
+        if left.setdefault(licence, 1.0) >= max(threshold - 1e-6, 0.0) ** 2:
+            cues.add(term)
+            left[licence] -= weight * weight
+    return sorted(cues)
+
+
 def matches(files: DataFrame, templates: dict[str, str], threshold: float) -> DataFrame:
     """(path, licence, similarity): the best matching template of each file that matches one."""
     spark = files.sparkSession
@@ -75,13 +88,11 @@ def matches(files: DataFrame, templates: dict[str, str], threshold: float) -> Da
     length: dict[str, float] = {}
     for r in rows:
         length[r["licence"]] = length.get(r["licence"], 0.0) + (r["tf"] * idf[r["term"]]) ** 2
-    weights = _table(
-        spark, [(r["term"], r["licence"], r["tf"] * idf[r["term"]] / math.sqrt(length[r["licence"]] or 1.0)) for r in rows],
-        ["term", "licence", "weight"])
+    weighed = [(r["term"], r["licence"], r["tf"] * idf[r["term"]] / math.sqrt(length[r["licence"]] or 1.0)) for r in rows]
+    weights = _table(spark, weighed, ["term", "licence", "weight"])
     idfs = _table(spark, sorted(idf.items()), ["term", "idf"])
 
-    floor = -math.log(RARE_SHARE)
-    cues = F.array(*[F.lit(t) for t in terms if idf[t] >= floor]) if any(v >= floor for v in idf.values()) else F.array(*map(F.lit, terms))
+    cues = F.array(*map(F.lit, cue_terms(weighed, threshold)))
     whole = F.when(F.rlike("path", F.lit(LICENCE_FILE)), F.array("text")).otherwise(F.array().cast("array<string>"))
     texts = files.select("path", F.posexplode(F.concat(F.split("text", "\n"), whole)).alias("part", "text"))
     found = texts.select("path", "part", _terms(F.col("text")).alias("terms")).where(F.arrays_overlap("terms", cues))

@@ -25,6 +25,13 @@ def test_own_licences_and_inheritance(spark):
     assert licenses.scan(files.where("false")).count() == 0
 
 
+def test_a_common_licence_is_found_in_every_file(spark):
+    for own, others in ((2, 10), (100, 200)):
+        rows = [(f"m/{i}.txt", f"entry {i}\n{MIT}") for i in range(own)] + [(f"f/{i}.txt", f"filler {i}") for i in range(others)]
+        got = {r.path: r.licence for r in licenses.scan(spark.createDataFrame(rows, "path string, text string")).collect()}
+        assert got == {path: "MIT" if path.startswith("m/") else None for path, _ in rows}
+
+
 def test_every_licence_line_of_the_documents_is_found(documents):
     files = documents.selectExpr("concat(source, '/', doc_id) AS path", "text")
     got = {r.path: r.licence for r in licenses.scan(files).where("inherited_from is null").collect()}
