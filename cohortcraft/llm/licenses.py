@@ -2,9 +2,8 @@
 
 1. Every line of a file is compared with the licence templates, and so is the whole text of a licence
    file (LICENSE, COPYING, NOTICE), which may spread its wording over many lines. Texts and templates are
-   sparse TF-IDF vectors. The document frequencies of the templates' terms are counted over all
-   files; a term that no template uses weighs as one that a single file holds. A text matches its
-   most similar template from ``threshold`` on.
+   sparse TF-IDF vectors, with the document frequency of every term counted over all files. A text
+   matches its most similar template from ``threshold`` on. Equal texts are scored once.
 2. A directory has the licence of the best matching licence file directly in it.
 3. A file without a licence of its own inherits from its nearest ancestor directory that has one: each
    file is joined to its ancestor paths and the longest that names a licence wins.
@@ -19,6 +18,7 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 #: The notices that name the common licences, as they appear in headers and licence files.
@@ -49,62 +49,62 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0))
 
 
-def template_terms(templates: DataFrame) -> DataFrame:
-    """(licence, term, tf) of (licence, notice)."""
-    return templates.select("licence", F.explode(_terms(F.col("notice"))).alias("term")).groupBy(
-        "licence", "term").agg(F.count(F.lit(1)).alias("tf"))
+def template_weights(templates: DataFrame, idfs: DataFrame, unseen: float) -> DataFrame:
+    """(template, licence, term, weight) of (template, licence, notice): vectors of unit length.
 
+    A term that no file holds has the inverse document frequency ``unseen``.
+    """
+    terms = templates.select("template", "licence", F.explode(_terms(F.col("notice"))).alias("term")).groupBy(
+        "template", "licence", "term").agg(F.count(F.lit(1)).alias("tf"))
+    raw = F.col("tf") * F.coalesce("idf", F.lit(unseen))
+    length = F.sqrt(F.sum(raw * raw).over(W.partitionBy("template")))
+    return idfs.join(F.broadcast(terms), "term", "right").select(
+        "template", "licence", "term", F.coalesce(F.try_divide(raw, length), F.lit(0.0)).alias("weight"))
 
-def _inverse_frequencies(files: DataFrame, terms: list[str]) -> tuple[dict[str, float], float]:
-    """log((files + 1) / files with the term) per template term, and that of a term found once."""
-    known = F.array(*[F.lit(t) for t in terms])
-    held = files.select(F.array_intersect(_terms(F.col("text")), known).alias("held"))
-    n = files.count()
-    counts = dict(held.select(F.explode("held").alias("term")).groupBy("term").count().collect())
-    return {t: math.log((n + 1) / max(1, counts.get(t, 1))) for t in terms}, math.log(n + 1)
+
+def inverse_frequencies(files: DataFrame, n: int) -> DataFrame:
+    """(term, idf) of every term in the ``n`` files: log((n + 1) / files with the term)."""
+    return files.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).groupBy("term").agg(
+        F.log(F.lit(n + 1) / F.count(F.lit(1))).alias("idf"))
 
 
-def cue_terms(weights: list[tuple[str, str, float]], threshold: float) -> list[str]:
-    """Terms of (term, licence, weight) without which no text is similar enough to any template.
+def cue_terms(weights: list[tuple[int, str, float]], threshold: float) -> list[str]:
+    """Terms of (template, term, weight) without which no text is similar enough to any template.
 
     By the Cauchy-Schwarz inequality a text that shares only some terms of a template is at most as similar
     to it as the length of their weights, so terms are taken until the rest is shorter than ``threshold``.
     """
     cues, left = set(), {}
-    for term, licence, weight in sorted(weights, key=lambda w: (-w[2], w[0])):
-        if left.setdefault(licence, 1.0) >= max(threshold - 1e-6, 0.0) ** 2:
+    for template, term, weight in sorted(weights, key=lambda w: (-w[2], w[1])):
+        if left.setdefault(template, 1.0) >= max(threshold - 1e-6, 0.0) ** 2:
             cues.add(term)
-            left[licence] -= weight * weight
+            left[template] -= weight * weight
     return sorted(cues)
 
 
 def matches(files: DataFrame, templates: dict[str, str], threshold: float) -> DataFrame:
     """(path, licence, similarity): the best matching template of each file that matches one."""
-    spark = files.sparkSession
-    notices = _table(spark, sorted(templates.items()), ["licence", "notice"])
-    rows = template_terms(notices).collect()  # a few words per template
-    terms = sorted({r["term"] for r in rows})
-    idf, other = _inverse_frequencies(files, terms)
-    length: dict[str, float] = {}
-    for r in rows:
-        length[r["licence"]] = length.get(r["licence"], 0.0) + (r["tf"] * idf[r["term"]]) ** 2
-    weighed = [(r["term"], r["licence"], r["tf"] * idf[r["term"]] / math.sqrt(length[r["licence"]] or 1.0)) for r in rows]
-    weights = _table(spark, weighed, ["term", "licence", "weight"])
-    idfs = _table(spark, sorted(idf.items()), ["term", "idf"])
-
-    cues = F.array(*map(F.lit, cue_terms(weighed, threshold)))
+    notices = _table(files.sparkSession, [(i, *t) for i, t in enumerate(sorted(templates.items()))], ["template", "licence", "notice"])
+    n = files.count()
+    idfs = inverse_frequencies(files, n).checkpoint()
+    weights = template_weights(notices, idfs, math.log(n + 1)).checkpoint()
+
+    cues = F.array(*map(F.lit, cue_terms(weights.select("template", "term", "weight").collect(), threshold)))
     whole = F.when(F.rlike("path", F.lit(LICENCE_FILE)), F.array("text")).otherwise(F.array().cast("array<string>"))
-    texts = files.select("path", F.posexplode(F.concat(F.split("text", "\n"), whole)).alias("part", "text"))
-    found = texts.select("path", "part", _terms(F.col("text")).alias("terms")).where(F.arrays_overlap("terms", cues))
-    vectors = found.select("path", "part", F.explode("terms").alias("term")).groupBy("path", "part", "term").agg(
-        F.count(F.lit(1)).alias("tf")).join(F.broadcast(idfs), "term", "left").withColumn(
-        "w", F.col("tf") * F.coalesce("idf", F.lit(other)))
-    norms = vectors.groupBy("path", "part").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    scored = vectors.join(F.broadcast(weights), "term").groupBy("path", "part", "licence").agg(
-        F.sum(F.col("w") * F.col("weight")).alias("dot")).join(norms, ["path", "part"]).where("norm > 0").select(
-        "path", "licence", F.round(F.col("dot") / F.col("norm"), 9).alias("similarity"))
-    best = F.struct("similarity", "licence")
-    return scored.where(F.col("similarity") >= threshold).groupBy("path").agg(F.max(best).alias("b")).select(
+    texts = files.select("path", F.explode(F.concat(F.split("text", "\n"), whole)).alias("text"))
+    found = texts.select("path", F.xxhash64("text").alias("text_id"), _terms(F.col("text")).alias("terms")).where(
+        F.arrays_overlap("terms", cues)).checkpoint()
+
+    vectors = found.groupBy("text_id").agg(F.any_value("terms").alias("terms")).select(
+        "text_id", F.explode("terms").alias("term")).groupBy("text_id", "term").agg(
+        F.count(F.lit(1)).alias("tf")).join(idfs, "term").select("text_id", "term", (F.col("tf") * F.col("idf")).alias("w"))
+    norms = vectors.groupBy("text_id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
+    scored = vectors.join(F.broadcast(weights), "term").groupBy("text_id", "template", "licence").agg(
+        F.sum(F.col("w") * F.col("weight")).alias("dot")).join(norms, "text_id").where("norm > 0").select(
+        "text_id", "licence", F.round(F.col("dot") / F.col("norm"), 9).alias("similarity"))
+    best = F.max(F.struct("similarity", "licence")).alias("b")
+    matched = scored.where(F.col("similarity") >= threshold).groupBy("text_id").agg(best).select("text_id", "b.*")
+    return found.select("path", "text_id").join(matched, "text_id").groupBy("path").agg(best).select(
         "path", F.col("b.licence").alias("licence"), F.col("b.similarity").alias("similarity"))
 
 

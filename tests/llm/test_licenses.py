@@ -32,6 +32,13 @@ def test_a_common_licence_is_found_in_every_file(spark):
         assert got == {path: "MIT" if path.startswith("m/") else None for path, _ in rows}
 
 
+def test_ordinary_words_beside_a_notice_do_not_hide_it(spark):
+    plain = "this project is a small example of the text that every file has"
+    rows = [(f"f/{i}.txt", f"{plain}\nfiller {i}") for i in range(300)] + [("own.txt", "The text of every small example project is released under the MIT License.")]
+    got = {r.path: r.licence for r in licenses.scan(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {path: "MIT" if path == "own.txt" else None for path, _ in rows}
+
+
 def test_every_licence_line_of_the_documents_is_found(documents):
     files = documents.selectExpr("concat(source, '/', doc_id) AS path", "text")
     got = {r.path: r.licence for r in licenses.scan(files).where("inherited_from is null").collect()}
