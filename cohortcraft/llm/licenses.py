@@ -1,7 +1,8 @@
 """Licence of every file: TF-IDF similarity to templates, then inheritance down the directory tree.
 
-1. Every line of a file is compared with the licence templates, and so is the whole text of a licence
-   file (LICENSE, COPYING, NOTICE), which may spread its wording over many lines. Texts and templates are
+1. Every line, every paragraph and the leading comment of a file are compared with the licence
+   templates, and so is the whole text of a licence file (LICENSE, COPYING, NOTICE). Templates are
+   notices, SPDX lines, standard headers and full licence texts. Texts and templates are
    sparse TF-IDF vectors, with the document frequency of every term counted over all files. A text
    matches its most similar template from ``threshold`` on. Equal texts are scored once.
 2. A directory has the licence of the best matching licence file directly in it.
@@ -16,25 +17,21 @@ common a licence is. Everything is built from DataFrame functions.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-#: The notices that name the common licences, as they appear in headers and licence files.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "MIT": "Released under the MIT License.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
-    "MPL-2.0": "Subject to the terms of the Mozilla Public License, version 2.0.",
-    "BSD-3-Clause": "Use of this source code is governed by the BSD 3-Clause License.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-}
+from cohortcraft.llm.licence_templates import NOTICES, Template, standard_templates
+
+#: One-line notices by licence.
+TEMPLATES = NOTICES
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
+#: The first line that neither is blank nor starts with a comment mark; what precedes it is the leading comment.
+_CODE = r"""(?m)^[ \t]*+(?!#|//|/\*|\*|--|;|%|<!--|\(\*|""\"|'''|(?i:dnl|rem)\b)\S"""
+_COMMENT = r"""^\s*+(?:#![^\n]*\n\s*+)?(/\*[\s\S]*?\*/|<!--[\s\S]*?-->|\(\*[\s\S]*?\*\)|""\"[\s\S]*?""\"|'''[\s\S]*?''')"""
+_GAP = r"\n[^a-zA-Z0-9\n]*+\n"
 _TERM = r"[a-z0-9][a-z0-9.-]*[a-z0-9]|[a-z0-9]"
 
 
@@ -50,16 +47,18 @@ def _terms(text: Column) -> Column:
 
 
 def template_weights(templates: DataFrame, idfs: DataFrame, unseen: float) -> DataFrame:
-    """(template, licence, term, weight) of (template, licence, notice): vectors of unit length.
+    """(template, licence, n_needed, term, needed, weight) of (template, licence, text, needed): vectors of unit length.
 
     A term that no file holds has the inverse document frequency ``unseen``.
     """
-    terms = templates.select("template", "licence", F.explode(_terms(F.col("notice"))).alias("term")).groupBy(
-        "template", "licence", "term").agg(F.count(F.lit(1)).alias("tf"))
+    needed = F.array_distinct(_terms(F.col("needed")))
+    terms = templates.select("template", "licence", needed.alias("words"), F.explode(_terms(F.col("text"))).alias("term")).groupBy(
+        "template", "licence", "words", "term").agg(F.count(F.lit(1)).alias("tf"))
     raw = F.col("tf") * F.coalesce("idf", F.lit(unseen))
     length = F.sqrt(F.sum(raw * raw).over(W.partitionBy("template")))
     return idfs.join(F.broadcast(terms), "term", "right").select(
-        "template", "licence", "term", F.coalesce(F.try_divide(raw, length), F.lit(0.0)).alias("weight"))
+        "template", "licence", F.size("words").alias("n_needed"), "term", F.array_contains("words", F.col("term")).alias("needed"),
+        F.coalesce(F.try_divide(raw, length), F.lit(0.0)).alias("weight"))
 
 
 def inverse_frequencies(files: DataFrame, n: int) -> DataFrame:
@@ -82,16 +81,23 @@ def cue_terms(weights: list[tuple[int, str, float]], threshold: float) -> list[s
     return sorted(cues)
 
 
-def matches(files: DataFrame, templates: dict[str, str], threshold: float) -> DataFrame:
+def stated(path: Column, text: Column) -> Column:
+    """The parts of a file that may state its licence: lines, paragraphs, leading comment, all of a licence file."""
+    whole = F.when(F.rlike(path, F.lit(LICENCE_FILE)), F.array(text)).otherwise(F.array().cast("array<string>"))
+    leading = F.array(F.split(text, _CODE, 2)[0], F.regexp_extract(text, _COMMENT, 1))
+    return F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, _GAP), leading, whole))
+
+
+def matches(files: DataFrame, templates: Sequence[Template], threshold: float) -> DataFrame:
     """(path, licence, similarity): the best matching template of each file that matches one."""
-    notices = _table(files.sparkSession, [(i, *t) for i, t in enumerate(sorted(templates.items()))], ["template", "licence", "notice"])
+    notices = _table(files.sparkSession, [(i, *t) for i, t in enumerate(templates)], ["template", *Template._fields])
     n = files.count()
     idfs = inverse_frequencies(files, n).checkpoint()
     weights = template_weights(notices, idfs, math.log(n + 1)).checkpoint()
 
     cues = F.array(*map(F.lit, cue_terms(weights.select("template", "term", "weight").collect(), threshold)))
-    whole = F.when(F.rlike("path", F.lit(LICENCE_FILE)), F.array("text")).otherwise(F.array().cast("array<string>"))
-    texts = files.select("path", F.explode(F.concat(F.split("text", "\n"), whole)).alias("text"))
+    texts = files.where(F.arrays_overlap(_terms(F.col("text")), cues)).select(
+        "path", F.explode(stated(F.col("path"), F.col("text"))).alias("text"))
     found = texts.select("path", F.xxhash64("text").alias("text_id"), _terms(F.col("text")).alias("terms")).where(
         F.arrays_overlap("terms", cues)).checkpoint()
 
@@ -99,8 +105,9 @@ def matches(files: DataFrame, templates: dict[str, str], threshold: float) -> Da
         "text_id", F.explode("terms").alias("term")).groupBy("text_id", "term").agg(
         F.count(F.lit(1)).alias("tf")).join(idfs, "term").select("text_id", "term", (F.col("tf") * F.col("idf")).alias("w"))
     norms = vectors.groupBy("text_id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    scored = vectors.join(F.broadcast(weights), "term").groupBy("text_id", "template", "licence").agg(
-        F.sum(F.col("w") * F.col("weight")).alias("dot")).join(norms, "text_id").where("norm > 0").select(
+    scored = vectors.join(F.broadcast(weights), "term").groupBy("text_id", "template", "licence", "n_needed").agg(
+        F.sum(F.col("w") * F.col("weight")).alias("dot"), F.count_if("needed").alias("n")).where("n = n_needed").join(
+        norms, "text_id").where("norm > 0").select(
         "text_id", "licence", F.round(F.col("dot") / F.col("norm"), 9).alias("similarity"))
     best = F.max(F.struct("similarity", "licence")).alias("b")
     matched = scored.where(F.col("similarity") >= threshold).groupBy("text_id").agg(best).select("text_id", "b.*")
@@ -120,7 +127,7 @@ def ancestors(path: Column) -> Column:
         F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))))
 
 
-def scan(files: DataFrame, templates: dict[str, str] | None = None, threshold: float = 0.75) -> DataFrame:
+def scan(files: DataFrame, templates: Sequence[Template] | None = None, threshold: float = 0.75) -> DataFrame:
     """Licence of every file: path, licence, similarity, inherited_from, one row per distinct path.
 
     Reads path and text; other columns are ignored. A null text is empty and a null path is left out.
@@ -128,7 +135,7 @@ def scan(files: DataFrame, templates: dict[str, str] | None = None, threshold: f
     Files without any licence have nulls. Equal similarities go to the last licence by name.
     """
     files = files.where(F.col("path").isNotNull()).select("path", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    own = matches(files, templates or TEMPLATES, threshold).checkpoint()
+    own = matches(files, templates or standard_templates(), threshold).checkpoint()
     by_directory = own.where(F.rlike("path", F.lit(LICENCE_FILE))).groupBy(directory(F.col("path")).alias("above")).agg(
         F.max(F.struct("similarity", "licence")).alias("b")).select("above", F.col("b.licence").alias("given"))
     paths = files.select("path").distinct()

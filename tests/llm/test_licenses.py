@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from cohortcraft.llm import licenses
 
 APACHE, MIT = licenses.TEMPLATES["Apache-2.0"], licenses.TEMPLATES["MIT"]
@@ -39,6 +41,34 @@ def test_ordinary_words_beside_a_notice_do_not_hide_it(spark):
     assert got == {path: "MIT" if path == "own.txt" else None for path, _ in rows}
 
 
+def test_headers_identifiers_and_full_texts_are_found(spark):
+    texts = {p.stem: p.read_text() for p in (Path(licenses.__file__).parent / "licence_texts").glob("*.txt")}
+    grant = """# tool.py - made up for the test
+# Copyright (C) 2020 Nobody
+#
+# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version {} of the License, or
+# (at your option) any later version.
+
+import os
+"""
+    mit = texts["MIT"].split("\n", 2)[2].replace("<year> <copyright holders>", "2020 Nobody")
+    want = {
+        **{f"full/{name}/LICENSE": name for name in texts}, "mit/COPYING": "MIT", "gpl2.py": "GPL-2.0", "gpl3.py": "GPL-3.0",
+        "a.c": "MIT", "b.c": "GPL-2.0", "c.c": "MIT", "title.txt": None, "other.txt": None,
+    }
+    rows = [(f"full/{name}/LICENSE", text) for name, text in texts.items()] + [
+        ("mit/COPYING", mit), ("gpl2.py", grant.format(2)), ("gpl3.py", grant.format(3)),
+        ("a.c", "// SPDX-License-Identifier: MIT\nint a;"), ("b.c", "/* SPDX-License-Identifier: GPL-2.0-or-later */\nint b;"),
+        ("c.c", f"/*\n{mit}*/\nint c;"), ("title.txt", "GNU General Public License"), ("other.txt", "Licensed under CC BY-ND 4.0."),
+    ]
+    filler = [(f"f/{i}.txt", f"this is the text of a file and you may use it for any work {i}") for i in range(200)]
+    got = {r.path: r.licence for r in licenses.scan(spark.createDataFrame(rows + filler, "path string, text string")).collect()}
+    assert {path: got[path] for path in want} == want
+    assert all(got[path] is None for path, _ in filler)
+
+
 def test_every_licence_line_of_the_documents_is_found(documents):
     files = documents.selectExpr("concat(source, '/', doc_id) AS path", "text")
     got = {r.path: r.licence for r in licenses.scan(files).where("inherited_from is null").collect()}
