@@ -104,6 +104,23 @@ def position(offset: Column, target: Column, ramp: Column) -> Column:
     return 2 * u / (1 - ramp + F.sqrt((1 - ramp) * (1 - ramp) + 4 * ramp * u))
 
 
+def _with_positions(queued: DataFrame) -> DataFrame:
+    """``queue`` with positions, the training times of a document's copies; empty when the mix leaves it out."""
+    times = F.transform(F.sequence(F.lit(0), F.col("copies") - 1), lambda n: position(
+        n * F.col("source_size") + F.col("start") + F.col("size") / 2, F.col("target"), F.col("ramp")))
+    return queued.withColumn("positions", F.when((F.col("copies") > 0) & (F.col("size") > 0), times).otherwise(
+        F.array().cast("array<double>")))
+
+
+def schedule(docs: DataFrame, weights: Sequence[float], share: float, max_repeats: float, seed: int = 0) -> DataFrame:
+    """The rows of ``queue`` with their training positions, range-sorted by the first one.
+
+    Documents that the mix leaves out have no positions and come last.
+    """
+    order = [F.get("positions", F.lit(0)).asc_nulls_last(), F.col("doc_id").asc()]
+    return _with_positions(queue(docs, weights, share, max_repeats, seed)).repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def curriculum(docs: DataFrame, weights: Sequence[float], share: float, max_repeats: float, seed: int = 0) -> DataFrame:
     """The mixed documents, range-sorted by training position, each as often as the mix takes it.
 
@@ -112,11 +129,8 @@ def curriculum(docs: DataFrame, weights: Sequence[float], share: float, max_repe
     is taken as often as its first one.
     """
     known = docs.where(F.col("doc_id").isNotNull())
-    places = queue(known, weights, share, max_repeats, seed).where("copies > 0 and size > 0").withColumn(
-        "_positions",
-        F.transform(F.sequence(F.lit(0), F.col("copies") - 1), lambda n: position(
-            n * F.col("source_size") + F.col("start") + F.col("size") / 2, F.col("target"), F.col("ramp"))),
-    ).groupBy("doc_id").agg(F.min_by("_positions", "start").alias("_positions"))
+    places = _with_positions(queue(known, weights, share, max_repeats, seed)).where(F.size("positions") > 0).groupBy(
+        "doc_id").agg(F.min_by("positions", "start").alias("_positions"))
     rows = known.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("_row"))
     return rows.join(places, "doc_id").select("_row", F.explode("_positions").alias("_at")).repartitionByRange(
         "_at").sortWithinPartitions("_at").select("_row.*")

@@ -62,10 +62,10 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the training mix takes of every document."""
-    queued = mixing.queue(_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, MIX_SHARE, MOST_REPEATS)
-    return queued.select("doc_id", "size", "source_size", "target",
-                         (F.col("copies") * F.col("size")).cast("long").alias("taken"))
+    """How many words the training mix takes of every document and when, in the order of training."""
+    mixed = mixing.schedule(_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, MIX_SHARE, MOST_REPEATS)
+    return mixed.select("doc_id", "size", "source_size", "target",
+                        (F.col("copies") * F.col("size")).cast("long").alias("taken"), "positions")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from cohortcraft.llm import byte_bpe, mixing, quality_rules, resampling, simhash, token_counts, vector_search
+from cohortcraft.llm import byte_bpe, mixing, quality_rules, queries, resampling, simhash, token_counts, vector_search
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -197,6 +197,18 @@ def test_mix_meets_targets_and_repeats_no_document_too_often(documents, odd_docs
     assert mixing.curriculum(no_docs, (3, 1, 2), 1.5, 2.0).count() == 0
 
 
+def test_source_mix_gives_every_copy_its_place_in_training(spark, data_root, documents):
+    rows = queries.source_mix(spark, f"{data_root}/sf0.01").collect()
+    assert len(rows) == documents.count()
+    assert all(len(r.positions) * r["size"] == r.taken and r.positions == sorted(r.positions) for r in rows)
+    first = [r.positions[0] if r.positions else 2.0 for r in rows]
+    assert first == sorted(first) and 0 <= first[0] < 0.05
+    placed = sorted(p for r in rows for p in r.positions)
+    assert 0.95 < placed[-1] <= 1
+    mixed = mixing.curriculum(documents, queries.SOURCE_WEIGHTS, queries.MIX_SHARE, queries.MOST_REPEATS)
+    assert mixed.count() == len(placed)
+
+
 def test_curriculum_repeats_rows_and_follows_the_weights_over_time(spark):
     rows = [(i, f"{i} " + "w " * 9, "late" if i % 2 else "early", i) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _at long")
