@@ -58,15 +58,16 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, fp) with the fingerprint as a signed long, one row per input row."""
+    """(doc_id, text_id, fp) with text hash and fingerprint as signed longs, one row per input row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fps = np.array([fingerprint(t.as_py(), shingle_words) for t in batch["text"]], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(fps.view(np.int64))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_id"], pa.array(fps.view(np.int64))], ["doc_id", "text_id", "fp"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
-                       ).mapInArrow(run, "doc_id long, fp long")
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_id"), text.alias("text")
+                       ).mapInArrow(run, "doc_id long, text_id long, fp long")
 
 
 def chain_masks(max_bits: int) -> list[tuple[int, int]]:
@@ -157,6 +158,15 @@ def near_links(fps: DataFrame, max_bits: int) -> DataFrame:
     ).distinct()
 
 
+def _grouped(found: DataFrame, max_bits: int) -> DataFrame:
+    """(fp, low, first, component) of each fingerprint: smallest doc_id, smallest (doc_id, text_id), its group."""
+    distinct = found.groupBy("fp").agg(F.min("doc_id").alias("low"), F.min(F.struct("doc_id", "text_id")).alias("first"))
+    links = near_links(distinct.select("fp"), max_bits).checkpoint()
+    return distinct.join(connected_components(links).withColumnRenamed("vertex", "fp"), "fp", "left").select(
+        "fp", "low", "first", F.coalesce("component", "fp").alias("component")
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     """Fingerprint and near-duplicate group of every document.
 
@@ -166,11 +176,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataF
     too but never name a group, so a group of only such rows has a null component_id.
     """
     found = fingerprints(docs, shingle_words).checkpoint()
-    distinct = found.groupBy("fp").agg(F.min("doc_id").alias("low"))
-    links = near_links(distinct.select("fp"), max_bits).checkpoint()
-    joined = distinct.join(connected_components(links).withColumnRenamed("vertex", "fp"), "fp", "left").select(
-        "fp", "low", F.coalesce("component", "fp").alias("component")
-    )
+    joined = _grouped(found, max_bits)
     names = joined.groupBy("component").agg(F.min("low").alias("component_id"))
     named = joined.join(names, "component").select("fp", "component_id")
     return found.join(named, "fp").select(
@@ -181,11 +187,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataF
 def keep_one(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     """The documents without near duplicates: of each group, the one with the smallest doc_id.
 
-    All columns are kept. Rows that repeat a doc_id count as one document, of which one row stays.
-    Rows without a doc_id cannot be told apart and all stay.
+    All columns are kept. Of rows that repeat both doc_id and text one stays; rows that share only the
+    doc_id are documents of their own. Rows without a doc_id cannot be told apart and all stay.
     """
     known = docs.where(F.col("doc_id").isNotNull())
-    kept = near_duplicates(known, shingle_words, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    return known.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(
-        docs.where(F.col("doc_id").isNull())
-    )
+    kept = _grouped(fingerprints(known, shingle_words).checkpoint(), max_bits).groupBy("component").agg(
+        F.min("first").alias("first")).select("first.*")
+    rows = known.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("text_id"),
+                        F.struct("*").alias("_row"))
+    return rows.join(kept, ["doc_id", "text_id"], "left_semi").dropDuplicates(["doc_id", "text_id"]).select(
+        "_row.*").unionByName(docs.where(F.col("doc_id").isNull()))

@@ -173,6 +173,13 @@ def test_one_document_of_each_group_stays(documents, odd_docs, no_docs):
     assert simhash.keep_one(no_docs, 4, 4).count() == 0
 
 
+def test_different_texts_under_one_id_are_all_kept(spark):
+    texts = ["a first text about rivers and the towns beside them", "another one that lists tools for the garden"]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[0])]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string"), 4, 4)
+    assert sorted(map(tuple, kept.collect())) == [(1, texts[0]), (1, texts[1])]
+
+
 # Mixing
 
 def test_shares_stop_at_their_caps_and_reshare_the_excess():
