@@ -18,6 +18,7 @@ within one part are summed one by one.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
@@ -66,17 +67,17 @@ def source_targets(sized: DataFrame, weights: Sequence[float], share: float, max
 def queue(docs: DataFrame, weights: Sequence[float], share: float, max_repeats: float, seed: int = 0) -> DataFrame:
     """Every document's place in its source's queue and how often the mix takes it.
 
-    Reads doc_id, source and text; size is the number of words. Returns doc_id, size, source_size,
-    target, ramp, start (words queued before it) and copies. A document is taken as often as its
+    Reads doc_id, source and text; size is the number of words. Returns doc_id, source, text_id (the
+    text's hash), size, source_size, target, ramp, start (words queued before it) and copies. A document is taken as often as its
     middle falls within the target, so a source ends within half a document of its target. The
-    order depends on doc_id and ``seed`` alone. Rows that repeat a doc_id are documents of their
+    order depends on doc_id, or the text where that is null, and ``seed`` alone. Rows that repeat a doc_id are documents of their
     own. Documents without words take no space in the mix.
     """
     sized = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-        word_count(F.col("text").cast("string")).alias("size"),
+        F.xxhash64(F.col("text").cast("string")).alias("text_id"), word_count(F.col("text").cast("string")).alias("size"),
     )
-    place = F.xxhash64("doc_id", F.lit(seed))
+    place = F.xxhash64(F.coalesce("doc_id", "text_id"), F.lit(seed))
     dealt = sized.withColumn("place", place).withColumn(
         "part", F.shiftrightunsigned("place", 64 - (QUEUE_PARTS - 1).bit_length()).cast("int")
     )
@@ -86,14 +87,14 @@ def queue(docs: DataFrame, weights: Sequence[float], share: float, max_repeats:
     )
     targets = source_targets(sized, weights, share, max_repeats)
     parts = parts.join(targets, parts["source"].eqNullSafe(targets["source"])).drop(targets["source"])
-    within = W.partitionBy("source", "part").orderBy("place", "doc_id", "size").rowsBetween(W.unboundedPreceding, -1)
+    within = W.partitionBy("source", "part").orderBy("place", "doc_id", "size", "text_id").rowsBetween(W.unboundedPreceding, -1)
     queued = dealt.withColumn("in_part", F.coalesce(F.sum("size").over(within), F.lit(0)))
     placed = queued.join(
         parts, queued["source"].eqNullSafe(parts["source"]) & (queued["part"] == parts["part"])
     ).withColumn("start", F.col("before_part") + F.col("in_part"))
     rounds = F.ceil((F.col("target") - F.col("start") - F.col("size") / 2) / F.col("source_size"))
     return placed.select(
-        "doc_id", "size", "source_size", "target", "ramp", "start",
+        "doc_id", queued["source"], "text_id", "size", "source_size", "target", "ramp", "start",
         F.when(F.col("source_size") > 0, F.greatest(rounds, F.lit(0))).otherwise(0).cast("int").alias("copies"),
     )
 
@@ -124,13 +125,14 @@ def schedule(docs: DataFrame, weights: Sequence[float], share: float, max_repeat
 def curriculum(docs: DataFrame, weights: Sequence[float], share: float, max_repeats: float, seed: int = 0) -> DataFrame:
     """The mixed documents, range-sorted by training position, each as often as the mix takes it.
 
-    All columns of ``docs`` are kept, none added. Rows without a doc_id, which the queue cannot
-    find again, are left out, as are documents without words; of rows that repeat a doc_id, each
-    is taken as often as its first one.
+    All columns of ``docs`` are kept, none added. Documents without words are left out. Of rows that
+    repeat doc_id, source and text, each is taken as often as its first one.
     """
-    known = docs.where(F.col("doc_id").isNotNull())
-    places = _with_positions(queue(known, weights, share, max_repeats, seed)).where(F.size("positions") > 0).groupBy(
-        "doc_id").agg(F.min_by("positions", "start").alias("_positions"))
-    rows = known.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("_row"))
-    return rows.join(places, "doc_id").select("_row", F.explode("_positions").alias("_at")).repartitionByRange(
+    key = ["doc_id", "source", "text_id"]
+    places = _with_positions(queue(docs, weights, share, max_repeats, seed)).where(F.size("positions") > 0).groupBy(
+        *key).agg(F.min_by("positions", "start").alias("positions"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
+                       F.xxhash64(F.col("text").cast("string")).alias("text_id"), F.struct("*").alias("_row"))
+    same = reduce(Column.__and__, [rows[k].eqNullSafe(places[k]) for k in key])
+    return rows.join(places, same).select("_row", F.explode("positions").alias("_at")).repartitionByRange(
         "_at").sortWithinPartitions("_at").select("_row.*")

@@ -227,6 +227,12 @@ def test_curriculum_repeats_rows_and_follows_the_weights_over_time(spark):
     assert first < 350 and order[-1000:].count("early") > 650
 
 
+def test_curriculum_places_documents_without_an_id(spark):
+    rows = [(i if i % 2 else None, f"text {i}", None if i < 30 else "a") for i in range(60)]
+    mixed = mixing.curriculum(spark.createDataFrame(rows, "doc_id long, text string, source string"), (1,), 1.0, 2.0)
+    assert Counter(map(tuple, mixed.collect())) == Counter(rows)
+
+
 # Tokens
 
 def test_token_counts_equal_the_library_and_fill_the_cache_once(spark, documents, odd_docs, no_docs, scratch, monkeypatch):
