@@ -131,7 +131,7 @@ def lines_with_earlier_match(lines: DataFrame, threshold: float, folder: str) ->
     ]
     settled = _saved(_verified(reduce(DataFrame.unionByName, near).distinct(), lines, threshold), f"{folder}/settled")
 
-    earlier = F.coalesce("y_doc", F.col("doc")) <= F.coalesce("doc", F.col("y_doc"))
+    earlier = F.col("y_doc").isNull() | (F.col("y_doc") <= F.coalesce("doc", F.col("y_doc")))
     rest = [
         _saved(filed.where(part).join(settled, "id", "left_anti").join(filed.where(part).select("word", *other), "word").where(
             earlier & possible).select("id", "y_id").distinct(), f"{folder}/rest-{i}") for i, part in enumerate(slices)

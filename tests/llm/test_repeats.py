@@ -70,3 +70,12 @@ def test_dropping_lines_keeps_rows_and_columns(odd_docs, no_docs):
     texts = {r.doc_id: r.text for r in left.collect()}
     assert texts[12] == "line one here\nother line" and texts[3] == "word" and texts[4] == "" and texts[0] is None
     assert line_dedup.drop_repeated_lines(no_docs).count() == 0
+
+
+def test_near_equal_lines_of_documents_without_an_id_are_found(spark):
+    """Six lines of one word alone lead most words of each pair, so that the pair has to be found without them."""
+    pairs = [[" ".join([f"p{i}w{k}" for k in range(9)] + [f"p{i}{end}"]) for end in "ab"] for i in range(20)]
+    alone = [" ".join([f"p{i}w{k}"] * n) for i in range(20) for k in range(9) for n in range(1, 7)]
+    docs = spark.createDataFrame([(None, t) for t in sum(pairs, alone)], "doc_id long, text string")
+    left = {r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert [len(left & set(pair)) for pair in pairs] == [1] * 20
