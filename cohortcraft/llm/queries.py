@@ -16,6 +16,7 @@ from cohortcraft.llm import (
     byte_bpe,
     line_dedup,
     mixing,
+    packing,
     quality_rules,
     repeated_spans,
     resampling,
@@ -28,6 +29,7 @@ from cohortcraft.plans.store import shared_dir
 SHINGLE_WORDS, MOST_BITS = 4, 4
 SOURCE_WEIGHTS, MIX_SHARE, MOST_REPEATS = (3, 1, 2), 1.5, 2.0
 TOKEN_LIMIT = 1024
+SEQUENCE_TOKENS, END_OF_DOCUMENT = 4096, 1
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -93,3 +95,9 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats 400 bytes found elsewhere, and a digest of the rest."""
     return repeated_spans.remove_repeats(_table(spark, data_dir, "documents"), 400, with_text=False)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces and their places in training sequences of 4096 tokens."""
+    return packing.pack_documents(_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"),
+                                  END_OF_DOCUMENT, SEQUENCE_TOKENS, with_ids=False)
