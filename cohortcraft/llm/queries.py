@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortcraft.llm import (
     byte_bpe,
+    collocations,
     line_dedup,
     mixing,
     packing,
@@ -101,3 +102,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces and their places in training sequences of 4096 tokens."""
     return packing.pack_documents(_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"),
                                   END_OF_DOCUMENT, SEQUENCE_TOKENS, with_ids=False)
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two to four words in each language."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))

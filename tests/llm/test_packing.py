@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import tokenizers
 
 from cohortcraft.llm import packing
@@ -59,13 +60,19 @@ def check(df, capacity):
     return len(ends), sum(ends.values())
 
 
-def test_documents_are_packed_whole(spark, documents, odd_docs, no_docs, monkeypatch):
+def test_documents_are_packed_whole(documents, odd_docs, no_docs):
     sequences, tokens = check(documents, 4096)
     assert sequences <= -(-tokens // 4096) * 1.02
     check(odd_docs, 50)
     assert check(no_docs, 50) == (0, 0)
-    monkeypatch.setattr(packing, "BATCH_CHARS", 40)  # texts are then encoded in parts
-    check(odd_docs, 64)
+
+
+def test_long_texts_are_encoded_in_parts(monkeypatch):
+    monkeypatch.setattr(packing, "BATCH_CHARS", 10)
+    texts = ["short", None, "a rather long text of many words " * 3, "", "x" * 50, "end"]
+    parts = [part for held in packing._parts(pa.array(texts)) for part in held]
+    assert max(len(text) for row, text in parts if row == 2) < 20
+    assert ["".join(text for at, text in parts if at == row) for row in range(6)] == [text or "" for text in texts]
 
 
 def test_groups_are_packed_on_their_own(documents, monkeypatch):
