@@ -15,7 +15,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +26,12 @@ from pyspark.sql import types as T
 
 #: Tokens packed together in one task.
 GROUP_TOKENS = 1 << 24
-#: Characters encoded at once, words remembered in a task, and the longest word remembered.
-BATCH_CHARS = 1 << 21
-MEMORY_WORDS = 400_000
+#: Characters encoded at once, words remembered in a task, and the longest word kept for long.
+BATCH_CHARS = 1 << 22
+MEMORY_WORDS = 300_000
 MEMORY_WORD_CHARS = 64
+WORDS_AT_ONCE = 1 << 14
+_MARKS = ".,;:!?*$%&#@|"
 
 
 class OpenSequences:
@@ -110,10 +112,19 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     return pieces.repartition(-(-tokens // GROUP_TOKENS) or 1).mapInArrow(run, schema)
 
 
+def _core_and_marks(word: str) -> tuple[str, str]:
+    """The word with a small first letter, and the marks at its end if they follow a letter or digit."""
+    core = word.rstrip(_MARKS)
+    if not core or not core[-1].isalnum():
+        core = word
+    return (core[0].lower() + core[1:] if "A" <= core[:1] <= "Z" else core), word[len(core):]
+
+
 class WordEncoder:
     """Token ids by a tokenizer that never joins text across white space.
 
-    Each distinct word is encoded once and remembered up to a bound.
+    Each distinct word is encoded once and remembered up to a bound. The tokenizer must also lower-case, and part
+    letters from the marks after them, so that ``Word,`` has the tokens of ``word`` and ``,``.
     """
 
     def __init__(self, path: str):
@@ -123,20 +134,27 @@ class WordEncoder:
         self.tokenizer = tokenizers.Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, tuple[int, ...]] = {}
+        #: Ids as little-endian unsigned 32-bit numbers.
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, words: set[str]) -> None:
+        rest = iter(words)
+        while some := list(islice(rest, WORDS_AT_ONCE)):
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            data = np.fromiter(chain.from_iterable(ids), dtype="<u4").tobytes()
+            ends = [0, *accumulate(4 * len(found) for found in ids)]
+            self.known.update((word, data[a:b]) for word, a, b in zip(some, ends, ends[1:]))
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         cut = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set(chain.from_iterable(cut)) - self.known.keys())
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((word, tuple(e.ids)) for word, e in zip(new, encoded))
+        found = set(chain.from_iterable(cut))
+        new = {word: _core_and_marks(word) for word in found - self.known.keys()}
+        self._learn(set(chain.from_iterable(new.values())) - self.known.keys())
+        self.known.update((word, self.known[core] + self.known[marks]) for word, (core, marks) in new.items())
         for words in cut:
-            yield np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), dtype="<u4")
-        if len(self.known) > MEMORY_WORDS:
-            self.known.clear()
-        for word in new:
-            if len(word) > MEMORY_WORD_CHARS:
-                self.known.pop(word, None)
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype="<u4")
+        if len(self.known) > MEMORY_WORDS:  # what these texts have is likely to come again
+            self.known = {word: self.known[word] for word in found if len(word) <= MEMORY_WORD_CHARS}
 
 
 @lru_cache(maxsize=2)
