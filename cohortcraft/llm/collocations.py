@@ -26,12 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from cohortcraft.plans.store import shuffle_files_removed
+
 #: Parts of the corpus that are mined on their own.
-SHARDS = 6
+SHARDS = 4
 #: Bits of a level's bitmap, and how many slices of it are built side by side.
-FILTER_BITS, SLICE_BITS = 27, 21
+FILTER_BITS, SLICE_BITS = 26, 20
 #: Bytes of text cut to words at once, and words counted at once.
-CUT_BYTES, CHUNK_WORDS = 1 << 22, 1 << 21
+CUT_BYTES, CHUNK_WORDS = 1 << 21, 5 << 18
 
 _TO_LOWER_AND_BREAKS = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\xff" * 10)
@@ -54,7 +56,7 @@ class Chunk:
         if numbers is None:
             numbers = self.numbers[lang] = defaultdict(self.next_number, {_BREAK: 0})
         data = _BREAK.join([b"", *texts, b""]).translate(_TO_LOWER_AND_BREAKS).replace(_BREAK, b" \xff ")
-        self.parts.append(np.fromiter(map(numbers.__getitem__, _words(data)), dtype=np.int64))
+        self.parts.append(np.fromiter(map(numbers.__getitem__, _words(data)), dtype=np.int32))
         self.size += len(self.parts[-1])
 
     def words(self) -> tuple[np.ndarray, list[tuple[str, bytes]]]:
@@ -64,7 +66,7 @@ class Chunk:
             for word, number in numbers.items():
                 if number:
                     names[number] = lang, word
-        return np.concatenate([*self.parts, [0]]), names
+        return np.concatenate([*self.parts, np.zeros(1, dtype=np.int32)]), names
 
 
 def _words(data: bytes) -> Iterator[bytes]:
@@ -102,11 +104,11 @@ def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (mixed ^ mixed >> np.uint64(29)) * _MIX
 
 
-def phrase_hashes(hashed: np.ndarray, size: int) -> np.ndarray:
-    """Hash of the ``size`` words from each position on; ``hashed`` has one hash per word."""
-    n, out = len(hashed) - size + 1, hashed[: max(0, len(hashed) - size + 1)]
+def phrase_hashes(hashed: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` words from each position of ``at`` on; ``hashed`` has one hash per word."""
+    out = hashed[at]
     for i in range(1, size):
-        out = _joined(out, hashed[i : n + i])
+        out = _joined(out, hashed[at + i])
     return out
 
 
@@ -115,18 +117,18 @@ def _in_filter(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _could_be_frequent(whole: np.ndarray, hashed: np.ndarray, size: int, filters: dict[int, np.ndarray]) -> np.ndarray:
-    """Which positions begin a phrase of ``size`` words whose parts, and itself where known, are all frequent."""
-    alive = whole if 1 not in filters else whole & _in_filter(filters[1], hashed)
-    for length in range(1, size + 1):
-        if length > 1:
+def _could_be_frequent(whole: np.ndarray, hashed: np.ndarray, longest: int, filters: dict[int, np.ndarray]) -> Iterator[np.ndarray]:
+    """For 1 to ``longest`` words, where phrases begin whose parts, and themselves where known, are all frequent."""
+    alive = whole
+    for size in range(1, longest + 1):
+        if size > 1:
             alive = alive[:-1] & alive[1:]
-            if length in filters:
-                at = np.flatnonzero(alive)
-                part = phrase_hashes(hashed, length)[at]
-                alive = np.zeros_like(alive)
-                alive[at[_in_filter(filters[length], part)]] = True
-    return alive
+        at = np.flatnonzero(alive)
+        if size in filters:
+            at = at[_in_filter(filters[size], phrase_hashes(hashed, at, size))]
+            alive = np.zeros_like(alive)
+            alive[at] = True
+        yield at
 
 
 def _bitmap(phrases: DataFrame) -> np.ndarray:
@@ -160,10 +162,15 @@ def _mined(texts: DataFrame, sizes: tuple[int, ...], filters, support: int) -> D
         shard = TaskContext.get().partitionId() % SHARDS
         for chunk in _chunks(batches):
             numbers, names = chunk.words()
-            hashed = word_hashes(names)[numbers]
-            for size in sizes:
-                alive = _could_be_frequent(numbers > 0, hashed, size, filters.value)
-                found, times = np.unique(phrase_hashes(hashed, size)[alive], return_counts=True)
+            known = word_hashes(names)
+            hashed = known[numbers]
+            for size, at in enumerate(_could_be_frequent(numbers > 0, hashed, sizes[-1], filters.value), 1):
+                if size not in sizes:
+                    continue
+                if size == 1:
+                    found, times = known[1:], np.bincount(numbers, minlength=len(names))[1:]
+                else:
+                    found, times = np.unique(phrase_hashes(hashed, at, size), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(found), shard, dtype=np.int32)), pa.array(found.view(np.int64)), pa.array(times)],
                     ["shard", "phrase", "times"])
@@ -184,10 +191,9 @@ def _counted(texts: DataFrame, longest: int, filters) -> DataFrame:
             lang_of = np.array([place.get(lang, 0) for lang, _ in names])
             totals = np.bincount(lang_of[numbers[numbers > 0]], minlength=len(langs))
             yield _rows(langs, [""] * len(langs), 0, totals)
-            for size in range(1, longest + 1):
+            for size, at in enumerate(_could_be_frequent(numbers > 0, hashed, longest, filters.value), 1):
                 # Equal phrases get equal codes: the code of all words but the last, and the last word.
-                at = np.flatnonzero(_could_be_frequent(numbers > 0, hashed, size, filters.value))
-                codes = numbers[at]
+                codes = numbers[at].astype(np.int64)
                 for i in range(1, size):
                     codes = np.unique(codes, return_inverse=True)[1] * len(names) + numbers[at + i]
                 _, first, times = np.unique(codes, return_index=True, return_counts=True)
@@ -216,11 +222,13 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int) -> DataFrame
     for level in ((1,), (2,), tuple(range(3, longest + 1))):
         if level and level[0] <= longest:
             known = context.broadcast(filters)
-            found = _bitmap(_mined(texts, level, known, support))
+            with shuffle_files_removed(docs.sparkSession):
+                found = _bitmap(_mined(texts, level, known, support))
             filters = filters | {size: found for size in level}
             known.destroy()
-    return _counted(texts, longest, context.broadcast(filters)).where(
-        (F.col("times") >= min_count) | (F.col("size") == 0)).checkpoint()
+    with shuffle_files_removed(docs.sparkSession):
+        return _counted(texts, longest, context.broadcast(filters)).where(
+            (F.col("times") >= min_count) | (F.col("size") == 0)).checkpoint()
 
 
 def collocations(docs: DataFrame, min_count: int = 30, longest: int = 4, per_lang: int = 2000, contained_percent: int = 80) -> DataFrame:
