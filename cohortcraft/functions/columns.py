@@ -16,13 +16,17 @@ UNPAID_CHANNELS = ("referral", "organic")
 
 GRAINS = ("daily", "weekly", "monthly", "yearly")
 
+# Holds every amount as written, to tell whether a cast rounded it.
+_FINEST = T.DecimalType(38, 18)
+
 
 def strict_cast(col: Column, source: T.DataType, target: T.DataType, label: str) -> Column:
     """Cast ``col`` to ``target`` and fail the job on a value that does not fit or parse.
 
     A plain cast outside ANSI mode turns bad values into NULL without a word; this one
-    raises, whatever the session's ANSI setting, and keeps NULL as NULL. A date in text must be
-    written in full, YYYY-MM-DD. An instant becomes its UTC wall time, whatever the session's zone.
+    raises, whatever the session's ANSI setting, and keeps NULL as NULL. A number must fit without
+    rounding: ``10.230`` is 10.23, while ``10.239`` fails as an amount of two places. A date in text must
+    be written in full, YYYY-MM-DD. An instant becomes its UTC wall time, whatever the session's zone.
     """
     if source == target:
         return col
@@ -31,6 +35,8 @@ def strict_cast(col: Column, source: T.DataType, target: T.DataType, label: str)
     converted = col.try_cast(target)
     if isinstance(source, T.StringType) and isinstance(target, T.DateType):
         converted = F.when(col.rlike(r"^\d{4}-\d{2}-\d{2}$"), converted)
+    if isinstance(target, (T.DecimalType, T.IntegralType)) and not isinstance(source, T.IntegralType):
+        converted = F.when(converted == col.try_cast(_FINEST), converted)
     return F.when(
         col.isNotNull() & converted.isNull(),
         F.raise_error(F.concat(F.lit(f"cannot read {label} as {target.simpleString()}: "),

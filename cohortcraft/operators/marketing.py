@@ -6,10 +6,13 @@ tables; the user side is reduced to counts per (day, channel) before it meets th
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcraft.functions import as_money, per_mille, period_start
+from cohortcraft.operators.supply import WINDOW_END, WINDOW_START
 
 # The five paid acquisition channels of the data dictionary.
 PAID_CHANNELS = ("google_search", "google_display", "facebook", "instagram", "tiktok")
@@ -164,3 +167,49 @@ def spend_signup_response(
         F.when(usable & (F.col("_vy") > 0),
                F.col("_cxy") * F.col("_cxy") / (F.col("_vx") * F.col("_vy"))).alias("r2"),
     )
+
+
+DECAYS = tuple(i / 20 for i in range(20))
+
+
+def spend_carryover(
+    dim: DataFrame, cells: DataFrame, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END,
+    channels: tuple[str, ...] = PAID_CHANNELS, decays: tuple[float, ...] = DECAYS,
+) -> DataFrame:
+    """Per paid channel, how much of a day's spend still works the day after.
+
+    At a decay d, a day's carried spend is its spend plus d times the carried spend of the day before. The
+    decay whose carried spend explains daily signups best by a straight line is chosen, the smallest of equal
+    ones. A channel's series has one value per day, so it is folded in one pass per decay.
+    """
+    names = dim.sparkSession.createDataFrame([(c,) for c in channels], "channel string")
+    day = F.explode(F.sequence(F.lit(start.isoformat()).cast("date"), F.lit(end.isoformat()).cast("date"))).alias("date")
+    amount = lambda c: F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+    series = names.select("channel", day).join(cells.select("date", "channel", "total_spend"), ["date", "channel"], "left").join(
+        observed_signups(dim), ["date", "channel"], "left").groupBy("channel").agg(
+        F.sort_array(F.collect_list(F.struct("date", amount("total_spend").alias("x"), amount("observed").alias("y")))).alias("days"))
+    zero = F.struct(*[F.lit(0.0).alias(c) for c in ("c", "sc", "scc", "sy", "syy", "scy")])
+
+    def carry(sums, now):
+        c = now["x"] + F.col("decay") * sums["c"]
+        return F.struct(c.alias("c"), (sums["sc"] + c).alias("sc"), (sums["scc"] + c * c).alias("scc"), (sums["sy"] + now["y"]).alias("sy"),
+                        (sums["syy"] + now["y"] * now["y"]).alias("syy"), (sums["scy"] + c * now["y"]).alias("scy"))
+
+    even = lambda c: F.array_min(f"days.{c}") == F.array_max(f"days.{c}")
+    sums = series.select("channel", (even("x") | even("y")).alias("even"), F.size("days").alias("n"), "days",
+                         F.explode(F.array(*[F.lit(d) for d in decays])).alias("decay")).select(
+        "channel", "even", "n", "decay", F.aggregate("days", zero, carry).alias("s"))
+    spread = lambda a, b, ab: F.col(f"s.{ab}") - F.col(f"s.{a}") * F.col(f"s.{b}") / F.col("n")
+    lines = sums.select("channel", "even", "n", "decay", "s", spread("sc", "sc", "scc").alias("xx"), spread("sy", "sy", "syy").alias("yy"),
+                        spread("sc", "sy", "scy").alias("xy")).select(
+        "channel", "even", "decay", F.try_divide("xy", "xx").alias("slope"),
+        F.try_divide(F.col("s.sy") - F.try_divide("xy", "xx") * F.col("s.sc"), F.col("n")).alias("intercept"),
+        F.try_divide(F.col("xy") * F.col("xy"), F.col("xx") * F.col("yy")).alias("r2"))
+    best = lines.groupBy("channel").agg(
+        F.max("even").alias("even"), F.min(F.struct((-F.col("r2")).alias("worse"), "decay", "intercept", "slope", "r2")).alias("b"),
+        F.max(F.when(F.col("decay") == 0, F.col("r2"))).alias("r2_same_day"))
+    known = lambda c: F.when(~F.col("even"), c)
+    return best.select(
+        "channel", *[known(F.col(f"b.{c}")).alias(c) for c in ("decay", "intercept", "slope", "r2")],
+        known(F.col("r2_same_day")).alias("r2_same_day"),
+        known(1000 * F.col("b.slope") / (1 - F.col("b.decay"))).alias("signups_per_1000"))

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from cohortcraft.operators import (
     audits,
     cohorts,
+    forecasts,
     graph,
     marketing,
     models,
+    rentals,
     renters,
     reports,
     retention,
@@ -248,9 +250,9 @@ def total_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of the seven tables of the latest full refresh; runs one where there is none yet."""
+    """Rows of the seven tables of the latest full refresh; runs one if there is none of these inputs."""
     folder = f"{warehouse_dir(spark, data_dir)}/refresh"
-    return (refresh.latest_refresh(spark, folder) or refresh.full_refresh(spark, data_dir, folder)).row_counts
+    return (refresh.refresh_of(spark, data_dir, folder) or refresh.full_refresh(spark, data_dir, folder)).row_counts
 
 
 # Audits.
@@ -403,6 +405,15 @@ def cohort_payback_curve(spark: SparkSession, data_dir: str) -> DataFrame:
         first, models.listing_ltv(first, predictions), load_reservations(spark, data_dir))
 
 
+def cohort_bookings_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each signup month's hosts will have booked at the age of the oldest cohort, and whether it repays them."""
+    users, listings, predictions, spend = _inputs(spark, data_dir)
+    first, end = models.first_listing(listings), forecasts.LAST_FULL_MONTH
+    monthly = cohorts.ltv_cac(users, listings, predictions, spend, "monthly").where(F.col("cohort_period") <= F.lit(end.isoformat()).cast("date"))
+    return forecasts.booking_forecast(retention.payback(
+        monthly, models.signup_days(users), first, models.listing_ltv(first, predictions), load_reservations(spark, data_dir), end), end)
+
+
 # Spend and signups.
 
 def campaign_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -444,6 +455,12 @@ def spend_signup_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return marketing.spend_signup_response(dim, models.channel_spend(load_ad_spend(spark, data_dir)))
 
 
+def spend_carryover_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each paid channel's spend keeps bringing signups."""
+    dim = models.paid_signups(load_users(spark, data_dir))
+    return marketing.spend_carryover(dim, models.channel_spend(load_ad_spend(spark, data_dir)))
+
+
 # Renters.
 
 def reservation_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -474,6 +491,20 @@ def renter_host_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.renter_host_components(load_reservations(spark, data_dir), first)
 
 
+def listing_rental_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's unbroken rented periods, and where it was booked twice."""
+    return rentals.rental_periods(load_reservations(spark, data_dir))
+
+
+def listing_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long listings stay active, by the channel that brought their host."""
+    listings = load_listings(spark, data_dir)
+    hosts = models.first_listing(listings).select("listing_id", "host_user_id")
+    dim = models.paid_signups(load_users(spark, data_dir)).select("user_id", "acquisition_channel")
+    spells = rentals.active_spells(listings).join(hosts, "listing_id").join(dim, F.col("host_user_id") == F.col("user_id"))
+    return rentals.survival_curve(spells, "acquisition_channel")
+
+
 # Predictions.
 
 def ltv_by_model_version_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -520,6 +551,12 @@ def approx_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_cities(models.first_listing(load_listings(spark, data_dir)))
 
 
+def approx_renters_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated renters of any span of months, and those who came back, from stored monthly summaries."""
+    summaries = _published(spark, data_dir, "monthly_renters", sketches.monthly_renters(load_reservations(spark, data_dir)))
+    return sketches.renters_any_period(summaries)
+
+
 # Streams. Each reads the inputs of ``data_dir`` as streams and writes into a new folder under
 # the shared folder; the result is the table once every row has been consumed.
 

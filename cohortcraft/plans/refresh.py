@@ -193,6 +193,16 @@ def latest_refresh(spark: SparkSession, out_dir: str) -> RefreshResult | None:
     return _result(spark, max(done).rpartition("/")[0]) if done else None
 
 
+def refresh_of(spark: SparkSession, data_dir: str, out_dir: str) -> RefreshResult | None:
+    """The newest complete refresh under ``out_dir`` if it was built from the inputs as they are now."""
+    done = storage.glob_paths(spark, f"{out_dir.rstrip('/')}/v-*/{storage.SUCCESS}")
+    if not done:
+        return None
+    root = max(done).rpartition("/")[0]
+    now = storage.fingerprint(spark, list(require_inputs(spark, data_dir).values()))
+    return _result(spark, root) if storage.exists(spark, f"{root}/inputs-{now}") else None
+
+
 def full_refresh(spark: SparkSession, data_dir: str, out_dir: str, views: bool = False) -> RefreshResult:
     """Check inputs, rebuild every table, export the cohort files and report.
 
@@ -203,6 +213,7 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str, views: bool =
     ``dim_users``, ``fct_ltv_cac_monthly``, ...) for SQL on this session.
     """
     raw = require_inputs(spark, data_dir)
+    inputs = storage.fingerprint(spark, list(raw.values()))
     root = f"{out_dir.rstrip('/')}/{storage.new_version_name()}"
     store = TableStore(spark, f"{root}/tables")
 
@@ -229,6 +240,7 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str, views: bool =
     write_cohort_csv(spark, grain_tables, result.export_dir)
     check_export(spark, result.export_dir, grain_tables)
     _report(result, spend).coalesce(1).write.parquet(result.report_dir)
+    storage.touch(spark, f"{root}/inputs-{inputs}")
     storage.touch(spark, f"{root}/{storage.SUCCESS}")
     if views:
         register_views(spark, {"stg_users": users, "stg_listings": listings,

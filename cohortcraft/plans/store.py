@@ -13,6 +13,7 @@ names for checkpoints; it is never a machine-local temporary folder.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -58,6 +59,18 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [] if found is None else [status.getPath().toString() for status in found]
 
 
+def fingerprint(spark: SparkSession, tables: list[DataFrame]) -> str:
+    """Digest of the names, sizes and times of all files behind ``tables``."""
+    files = {path for df in tables for path in df.inputFiles()}
+    found = []
+    for folder in {path.rpartition("/")[0] for path in files}:
+        fs, jpath = _hadoop_fs(spark, folder)
+        for status in fs.listStatus(jpath):
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    names = {path.rpartition("/")[2] for path in files}
+    return hashlib.sha256("\n".join(sorted(f for f in found if f.split(" ")[0].rpartition("/")[2] in names)).encode()).hexdigest()[:32]
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     fs, src = _hadoop_fs(spark, source)
     _, dst = _hadoop_fs(spark, target)

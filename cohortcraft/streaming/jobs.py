@@ -20,6 +20,8 @@ never counts a row twice.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +36,11 @@ from cohortcraft.streaming.sources import read_stream
 
 
 def _upsert(store: TableStore, name: str, keys: list[str], updates: DataFrame) -> None:
-    """Replace the rows of ``updates``' keys in table ``name`` (insert new keys)."""
+    """Replace the rows of ``updates``' keys in table ``name`` (insert new keys). NULL is a key like any other."""
     if store.has(name):
-        kept = store.read(name).join(updates.select(*keys), keys, "left_anti")
+        new = updates.select(*[F.col(k).alias(f"_{k}") for k in keys])
+        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+        kept = store.read(name).join(new, same, "left_anti")
         store.replace(name, kept.unionByName(updates))
     else:
         store.replace(name, updates)
@@ -137,7 +141,8 @@ def late_spend(
     """Stream spend per (day, channel) with a lateness limit.
 
     Returns the cells, each flagged ``closed`` once the watermark has passed its day, and
-    the rows set aside because they arrived after their day was closed.
+    the rows set aside because they arrived after their day was closed. Rows without a date are
+    never late: their cells stay open.
     """
     root = out_dir.rstrip("/")
     accepted = LandedParts(spark, f"{root}/accepted", T.StructType([
@@ -165,7 +170,7 @@ def late_spend(
             on_time, too_late = batch, batch.limit(0)
         else:
             cutoff = F.lit(limit.isoformat()).cast("date")
-            on_time, too_late = batch.where(F.col("date") >= cutoff), batch.where(F.col("date") < cutoff)
+            on_time, too_late = batch.where(F.col("date").isNull() | (F.col("date") >= cutoff)), batch.where(F.col("date") < cutoff)
         accepted.land(key, models.channel_spend(on_time))
         late.land(key, too_late)
         progress.land(key, batch.agg(F.max("date").alias("max_date")))
@@ -178,5 +183,5 @@ def late_spend(
         as_money(F.sum("total_spend")).alias("total_spend"),
         F.sum("total_impressions").alias("total_impressions"),
     )
-    closed = F.lit(False) if limit is None else F.col("date") < F.lit(limit.isoformat()).cast("date")
+    closed = F.lit(False) if limit is None else F.coalesce(F.col("date") < F.lit(limit.isoformat()).cast("date"), F.lit(False))
     return cells.withColumn("closed", closed), late.read()
