@@ -54,7 +54,11 @@ def day_channel_cells(users_valued: DataFrame, cells: DataFrame) -> DataFrame:
     Columns: join_date, acquisition_channel, user_count, host_count, listing_count,
     total_ltv, total_cac.
     """
-    value = value_by(users_valued, "join_date", "acquisition_channel")
+    return charged(value_by(users_valued, "join_date", "acquisition_channel"), cells)
+
+
+def charged(value: DataFrame, cells: DataFrame) -> DataFrame:
+    """``value`` per (signup day, paid channel) with the spend of its matching cell as total_cac."""
     spend = cells.select(
         F.col("date").alias("_date"), F.col("channel").alias("_channel"), "total_spend"
     )

@@ -1,47 +1,33 @@
-"""Keep cohort tables current as new input rows arrive, without rebuilding everything.
+"""Keep cohort tables current as new input rows arrive, from stored state.
 
-``DailyCohortUpserter`` lands each arriving batch of raw rows, works out which signup days
-the batch can change, recomputes the daily cohort rows of those days only, and publishes a
-new version of the stored daily table with those days replaced, inserted or deleted.
+``DailyCohortUpserter`` stores one row per listing (its first snapshot's host, its predictions and their sum),
+one per user (signup day, channel, and what their listings add up to), and the cells of days and channels.
+An arrival is first reduced to one row per listing and user it names. Each of these takes back what it had
+added to its host, and then to its day, and adds what it adds now. So an arrival reads the state and itself,
+never the rows of earlier arrivals.
 
-Which days can a batch change?
+``UserDimensionMerger`` keeps the user dimension in the same way: a user gains a row when their first signup-day
+row arrives, and the row moves only if one of an earlier day arrives later.
 
-* user rows: the signup day they name, and the day their user had before the batch;
-* listing or prediction rows: the signup days of every host any row of those listings names
-  (a later row can change the first snapshot, and so the host);
-* spend rows: their own dates.
-
-The recomputation reads only the users, listings and predictions that reach those days,
-through semi-joins against the day set. The day set is bounded by the days of the data
-window, so it is broadcast.
-
-``UserDimensionMerger`` does the same for the user dimension, insert-only: a user gains a row
-when their first signup-day row arrives, and an existing row never changes.
-
-Every step is safe to rerun after a stop: a batch lands as a new version of its own part, the
-"before" state excludes the batch itself, and the stored tables are replaced, not appended to.
+The tables of an arrival become visible together, named after its key. An arrival that was stopped leaves nothing,
+and one that is run again after it was stored changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from cohortcraft.functions import as_money, paid_channel
 from cohortcraft.operators import cohorts, models
 from cohortcraft.operators.snapshots import first_per_key
+from cohortcraft.plans import store
 from cohortcraft.plans.refresh import run_together
 from cohortcraft.plans.store import TableStore
-from cohortcraft.schemas import (
-    AD_SPEND,
-    COHORT_SCHEMA,
-    LISTINGS,
-    PREDICTIONS,
-    USERS,
-    staged_schema,
-)
 
-INPUTS = {"users": USERS, "listings": LISTINGS, "predictions": PREDICTIONS, "spend": AD_SPEND}
+INPUTS = ("users", "listings", "predictions", "spend")
 
 
 class LandedParts:
@@ -66,153 +52,182 @@ class LandedParts:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
-def _days(df: DataFrame, column: str) -> DataFrame:
-    return df.select(F.col(column).alias("day")).where(F.col("day").isNotNull())
+class ArrivalState:
+    """Tables that change together, one version per arrival.
+
+    ``schemas`` has the columns of each table as SQL text. Of the versions written by this object the newest
+    ``kept`` stay, so that a table just returned can still be read while the next arrival is stored.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, str], kept: int = 2):
+        self.spark, self.root, self.schemas, self.kept = spark, root.rstrip("/"), schemas, kept
+        self._written: list[str] = []
+
+    def _newest(self) -> str | None:
+        done = store.glob_paths(self.spark, f"{self.root}/v-*/{store.SUCCESS}")
+        return max(done).rpartition("/")[0] if done else None
+
+    def has(self, key: str) -> bool:
+        """Whether the arrival ``key`` has been stored."""
+        return store.exists(self.spark, f"{self.root}/stored/{key}") or bool(
+            store.glob_paths(self.spark, f"{self._newest()}/arrival-{key}"))
+
+    def table(self, name: str) -> DataFrame:
+        newest, schema = self._newest(), self.schemas[name]
+        if newest is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{newest}/{name}")
+
+    def store(self, key: str, tables: dict[str, DataFrame]) -> None:
+        """Store every table as it is after the arrival ``key``."""
+        root = f"{self.root}/{store.new_version_name()}"
+        run_together({name: (lambda name=name, df=df: df.write.parquet(f"{root}/{name}")) for name, df in tables.items()})
+        store.touch(self.spark, f"{root}/arrival-{key}")
+        store.touch(self.spark, f"{root}/{store.SUCCESS}")
+        store.touch(self.spark, f"{self.root}/stored/{key}")
+        self._written.append(root)
+        while len(self._written) > self.kept:
+            store.remove_own(self.spark, self._written.pop(0))
+
+
+def _signed(*sides: tuple[int, Column, dict[str, Column]]) -> Column:
+    """One row per side with its measures added (1) or taken back (-1)."""
+    return F.inline(F.array(*[
+        F.struct(key.alias("key"), *[(F.coalesce(value, F.lit(0)) * sign).alias(name) for name, value in values.items()])
+        for sign, key, values in sides]))
 
 
 class DailyCohortUpserter:
-    """A stored daily LTV:CAC table kept current by merging changed signup days."""
+    """A stored daily LTV:CAC table kept current from one row per user, listing and cell."""
 
-    TABLE = "fct_ltv_cac_daily"
+    SCHEMAS = {
+        "listings": "listing_id string, first struct<undated: boolean, day: date, host: string>, predictions long, ltv decimal(38,2)",
+        "users": "user_id string, signup struct<day: date, channel: string>, listings long, ltv decimal(38,2)",
+        "cells": "join_date date, acquisition_channel string, user_count long, host_count long, listing_count long, total_ltv decimal(38,2)",
+        "spend": "date date, channel string, total_spend decimal(38,2)",
+        "daily": "cohort_period date, user_count long, host_count long, listing_count long, total_ltv decimal(38,2), "
+                 "total_cac decimal(38,2), ltv_cac_ratio double",
+    }
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.store = TableStore(spark, f"{self.root}/tables")
-        self.parts = {
-            name: LandedParts(spark, f"{self.root}/landed/{name}", staged_schema(table))
-            for name, table in INPUTS.items()
-        }
+        self.state = ArrivalState(spark, f"{root.rstrip('/')}/state", self.SCHEMAS)
 
     def current(self) -> DataFrame:
-        if self.store.has(self.TABLE):
-            return self.store.read(self.TABLE)
-        return self.spark.createDataFrame([], COHORT_SCHEMA)
-
-    def _affected_days(self, key: str, batch: dict[str, DataFrame]) -> DataFrame:
-        """Signup days the batch can change, from the state before it and the batch itself."""
-        before = {name: parts.read(exclude=key) for name, parts in self.parts.items()}
-        after = {
-            name: before[name].unionByName(batch[name]) if name in batch else before[name]
-            for name in self.parts
-        }
-        pieces = []
+        """The stored daily table."""
+        return self.state.table("daily")
+
+    def _listing_changes(self, batch: dict[str, DataFrame]) -> DataFrame | None:
+        """Listings the batch names, as they were (old) and as they are now."""
+        parts = []
+        if "listings" in batch:
+            place = F.struct(F.col("snapshot_date").isNull().alias("undated"), F.col("snapshot_date").alias("day"), F.col("host_user_id").alias("host"))
+            parts.append(batch["listings"].select("listing_id", place.alias("first"), F.lit(0).cast("long").alias("predictions"),
+                                                  F.lit(None).cast("decimal(38,2)").alias("ltv")))
+        if "predictions" in batch:
+            parts.append(batch["predictions"].select(
+                "listing_id", F.lit(None).cast("struct<undated: boolean, day: date, host: string>").alias("first"),
+                F.lit(1).cast("long").alias("predictions"), F.col("host_ltv").cast("decimal(38,2)").alias("ltv")))
+        if not parts:
+            return None
+        new = reduce(DataFrame.unionByName, parts).groupBy("listing_id").agg(
+            F.min("first").alias("first"), F.sum("predictions").alias("predictions"), as_money(F.sum("ltv")).alias("ltv"))
+        old = self.state.table("listings").select("listing_id", F.struct("first", "predictions", "ltv").alias("old"))
+        zero = lambda c: F.coalesce(c, F.lit(0))
+        return new.join(old, "listing_id", "left").select(
+            "listing_id", "old", F.least("first", "old.first").alias("first"),
+            (F.col("predictions") + zero(F.col("old.predictions"))).alias("predictions"),
+            as_money(zero(F.col("ltv")) + zero(F.col("old.ltv"))).alias("ltv"))
+
+    def _user_changes(self, batch: dict[str, DataFrame], listings: DataFrame | None) -> DataFrame | None:
+        """Users whose signup or listings the batch changes, as they were (old) and as they are now."""
+        parts = []
         if "users" in batch:
-            rows = batch["users"]
-            pieces.append(_days(rows.where(F.col("snapshot_date") == F.col("join_date")), "join_date"))
-            touched = rows.select("user_id").distinct()
-            old_dim = models.signup_days(before["users"].join(touched, "user_id", "left_semi"))
-            pieces.append(_days(old_dim, "join_date"))
-        listing_ids = [
-            batch[name].select("listing_id") for name in ("listings", "predictions") if name in batch
-        ]
-        if listing_ids:
-            ids = listing_ids[0]
-            for more in listing_ids[1:]:
-                ids = ids.unionByName(more)
-            hosts = after["listings"].join(ids.distinct(), "listing_id", "left_semi").select(
-                F.col("host_user_id").alias("user_id")
-            ).distinct()
-            host_dim = models.signup_days(after["users"].join(hosts, "user_id", "left_semi"))
-            pieces.append(_days(host_dim, "join_date"))
-        if "spend" in batch:
-            pieces.append(_days(batch["spend"], "date"))
-        if not pieces:
-            return self.spark.createDataFrame([], "day date")
-        days = pieces[0]
-        for more in pieces[1:]:
-            days = days.unionByName(more)
-        return days.distinct()
-
-    def _daily_for(self, days: DataFrame) -> DataFrame:
-        """Daily cohort rows of ``days`` only, from everything landed."""
-        users = self.parts["users"].read()
-        listings = self.parts["listings"].read()
-        predictions = self.parts["predictions"].read()
-        spend = self.parts["spend"].read()
-        day_set = F.broadcast(days)
-
-        candidates = users.where(F.col("snapshot_date") == F.col("join_date"))
-        reaching = candidates.join(
-            day_set, candidates["join_date"] == day_set["day"], "left_semi"
-        ).select("user_id").distinct()
-        dim = models.paid_signups(users.join(reaching, "user_id", "left_semi"))
-        dim = dim.join(day_set, dim["join_date"] == day_set["day"], "left_semi")
-
-        hosts = dim.select(F.col("user_id").alias("host_user_id"))
-        their_listings = listings.join(hosts, "host_user_id", "left_semi").select("listing_id").distinct()
-        listings_d = listings.join(their_listings, "listing_id", "left_semi")
-        predictions_d = predictions.join(their_listings, "listing_id", "left_semi")
-        spend_d = spend.join(day_set, spend["date"] == day_set["day"], "left_semi")
-
-        valued = cohorts.users_with_value(dim, models.first_listing(listings_d), predictions_d)
-        return cohorts.daily_from_cells(
-            cohorts.day_channel_cells(valued, models.channel_spend(spend_d))
-        )
+            parts.append(batch["users"].where("snapshot_date = join_date").select(
+                F.col("user_id"), F.struct(F.col("join_date").alias("day"), F.col("acquisition_channel").alias("channel")).alias("signup"),
+                F.lit(0).cast("long").alias("listings"), F.lit(0).cast("decimal(38,2)").alias("ltv")))
+        if listings is not None:
+            counts = lambda side: {"listings": F.when(F.col(f"{side}predictions") > 0, 1), "ltv": F.col(f"{side}ltv")}
+            hosts = listings.select(_signed((-1, F.col("old.first.host"), counts("old.")), (1, F.col("first.host"), counts("")))).where("key is not null")
+            parts.append(hosts.select(F.col("key").alias("user_id"), F.lit(None).cast("struct<day: date, channel: string>").alias("signup"),
+                                      F.col("listings").cast("long").alias("listings"), as_money(F.col("ltv")).alias("ltv")))
+        if not parts:
+            return None
+        new = reduce(DataFrame.unionByName, parts).groupBy("user_id").agg(
+            F.min("signup").alias("signup"), F.sum("listings").alias("listings"), as_money(F.sum("ltv")).alias("ltv"))
+        old = self.state.table("users").select("user_id", F.struct("signup", "listings", "ltv").alias("old"))
+        zero = lambda c: F.coalesce(F.col(c), F.lit(0))
+        return new.join(old, "user_id", "left").select(
+            "user_id", "old", F.least("signup", "old.signup").alias("signup"), (F.col("listings") + zero("old.listings")).alias("listings"),
+            as_money(F.col("ltv") + zero("old.ltv")).alias("ltv"))
+
+    def _cells(self, users: DataFrame | None) -> DataFrame:
+        """Users, hosts, listings and value per signup day and paid channel after the changes."""
+        cells = self.state.table("cells")
+        if users is None:
+            return cells
+        counts = lambda side: {"user_count": F.lit(1), "host_count": F.when(F.col(f"{side}listings") > 0, 1),
+                               "listing_count": F.col(f"{side}listings"), "total_ltv": F.col(f"{side}ltv")}
+        changes = users.select(_signed((-1, F.col("old.signup"), counts("old.")), (1, F.col("signup"), counts("")))).where("key is not null").select(
+            F.col("key.day").alias("join_date"), paid_channel(F.col("key.channel")).alias("acquisition_channel"),
+            "user_count", "host_count", "listing_count", "total_ltv")
+        return cells.unionByName(changes).groupBy("join_date", "acquisition_channel").agg(
+            *[F.sum(c).cast("long").alias(c) for c in ("user_count", "host_count", "listing_count")],
+            as_money(F.sum("total_ltv")).alias("total_ltv")).where("user_count > 0")
 
     def arrive(self, key: str, **batch: DataFrame) -> DataFrame:
-        """Land one arrival (any of users, listings, predictions, spend) and merge its days.
+        """Merge one arrival (any of users, listings, predictions, spend) into the stored tables.
 
-        ``key`` names the arrival; arrivals are applied in the order given. Returns the
-        stored daily table after the merge.
+        ``key`` names the arrival; one that is already stored is not merged again. Returns the daily table.
         """
-        unknown = set(batch) - set(self.parts)
+        unknown = set(batch) - set(INPUTS)
         if unknown:
-            raise ValueError(f"unknown inputs {sorted(unknown)}; expected {sorted(self.parts)}")
-        # The state before the arrival is fixed when the day set is planned, so the day set
-        # and the landing of every input are independent jobs and run together.
-        days = self._affected_days(key, batch)
-        day_store = TableStore(self.spark, f"{self.root}/affected")
-        writes = {"_days": lambda: day_store.replace(key, days)}
-        writes.update({
-            name: (lambda name=name, df=df: self.parts[name].land(key, df)) for name, df in batch.items()
+            raise ValueError(f"unknown inputs {sorted(unknown)}; expected {sorted(INPUTS)}")
+        if self.state.has(key):
+            return self.current()
+        listings = self._listing_changes(batch)
+        listings = listings and listings.checkpoint()
+        users = self._user_changes(batch, listings)
+        users = users and users.checkpoint()
+
+        def merged(name: str, changes: DataFrame | None, entity: str) -> DataFrame:
+            old = self.state.table(name)
+            return old if changes is None else old.join(changes, entity, "left_anti").unionByName(changes.drop("old"))
+
+        cells = self._cells(users).checkpoint()
+        spend = self.state.table("spend")
+        if "spend" in batch:
+            spend = spend.unionByName(models.channel_spend(batch["spend"]).drop("total_impressions")).groupBy("date", "channel").agg(
+                as_money(F.sum("total_spend")).alias("total_spend")).checkpoint()
+        self.state.store(key, {
+            "listings": merged("listings", listings, "listing_id"), "users": merged("users", users, "user_id"),
+            "cells": cells, "spend": spend, "daily": cohorts.daily_from_cells(cohorts.charged(cells, spend)),
         })
-        run_together(writes)
-        changed_days = day_store.read(key)
-        fresh = self._daily_for(changed_days)
-        kept = self.current().join(
-            F.broadcast(changed_days), F.col("cohort_period") == F.col("day"), "left_anti"
-        )
-        self.store.replace(self.TABLE, kept.unionByName(fresh))
         return self.current()
 
 
 class UserDimensionMerger:
-    """An insert-only user dimension, merged batch by batch.
+    """A user dimension merged batch by batch.
 
-    Each batch writes only its new users, as its own part; the dimension is the union of the
-    parts. A rerun of a batch compares against the parts before it, so it rewrites the same
-    rows instead of adding or losing any.
+    A user gains a row with their first signup-day row. The row changes only when a signup-day row of an
+    earlier day arrives, and then takes that row's day, channel and state.
     """
 
+    SCHEMAS = {"dim_users": "user_id string, join_date date, acquisition_channel string, state string"}
+
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.parts = LandedParts(
-            spark, f"{self.root}/dim_users",
-            T.StructType([
-                T.StructField("user_id", T.StringType()),
-                T.StructField("join_date", T.DateType()),
-                T.StructField("acquisition_channel", T.StringType()),
-                T.StructField("state", T.StringType()),
-            ]),
-        )
+        self.state = ArrivalState(spark, root, self.SCHEMAS)
 
     def current(self) -> DataFrame:
-        return self.parts.read()
+        return self.state.table("dim_users")
 
     def merge(self, key: str, users: DataFrame, order: str | None = None) -> DataFrame:
-        """Insert users whose first signup-day row is in ``users`` (staged rows).
+        """Merge the signup-day rows in ``users`` (staged rows); a batch that is already stored changes nothing.
 
         With ``order`` naming a delivery-order column, the first delivered of a user's tied
         signup-day rows wins; otherwise ties are broken on channel, then state.
         """
-        earlier = [k for k in self.parts.keys() if k < key]
-        known = (
-            self.spark.read.parquet(*[self.parts.store.current(k) for k in earlier]).select("user_id")
-            if earlier
-            else self.spark.createDataFrame([], "user_id string")
-        )
+        if self.state.has(key):
+            return self.current()
         candidates = users.where(F.col("snapshot_date") == F.col("join_date"))
         if order is not None:
             picked = first_per_key(
@@ -222,12 +237,11 @@ class UserDimensionMerger:
                 ),
                 "user_id", "_rank",
             )
-            fresh = models.dim_users(
-                picked.select("user_id", "join_date", "acquisition_channel", "state",
-                              F.col("join_date").alias("snapshot_date"))
-            )
-        else:
-            fresh = models.dim_users(candidates)
-        new_users = fresh.join(known, "user_id", "left_anti")
-        self.parts.land(key, new_users)
+            candidates = picked.select("user_id", "join_date", "acquisition_channel", "state",
+                                       F.col("join_date").alias("snapshot_date"))
+        row = F.struct("join_date", "acquisition_channel", "state")
+        known = self.current().select("user_id", row.alias("old"))
+        both = known.join(models.dim_users(candidates).select("user_id", row.alias("new")), "user_id", "full_outer")
+        moved = F.col("old").isNull() | (F.col("new.join_date") < F.col("old.join_date"))
+        self.state.store(key, {"dim_users": both.select("user_id", F.when(moved, F.col("new")).otherwise(F.col("old")).alias("row")).select("user_id", "row.*")})
         return self.current()

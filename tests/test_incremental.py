@@ -91,3 +91,33 @@ def test_user_dimension_merge_inserts_only(spark, scratch):
     assert set(rows) == {r.user_id for r in models.dim_users(load_users(spark, later)).collect()}
     rerun = merger.merge("b-0002", load_users(spark, later))
     assert sorted(rerun.collect()) == sorted(merged.collect())
+
+
+def test_an_earlier_signup_day_corrects_the_user_and_no_later_one(spark, scratch):
+    header = "user_id,join_date,state,status,acquisition_channel,snapshot_date\n"
+    merger = UserDimensionMerger(spark, f"{scratch}/dim")
+    for k, (day, state) in enumerate([("2024-03-05", "CA"), ("2024-03-02", "TX"), ("2024-03-09", "NY"), ("2024-03-02", "WA")]):
+        folder = f"{scratch}/{k}"
+        os.makedirs(folder)
+        write_tables(folder, users_daily_snapshot=f"{header}U1,{day},{state},active,tiktok,{day}\n")
+        merged = merger.merge(f"b-{k}", load_users(spark, folder)).collect()
+        assert [(str(r.join_date), r.state) for r in merged] == [("2024-03-05", "CA") if k == 0 else ("2024-03-02", "TX")]
+
+
+def test_arrivals_read_the_state_and_not_earlier_rows(spark, data_root, scratch):
+    """Each arrival's files are moved away once it is stored; the table still equals a rebuild over all rows."""
+    names = {"users": "users_daily_snapshot", "listings": "listings_daily_snapshot", "predictions": "listing_predictions",
+             "spend": "ad_spend_daily"}
+    for name in names.values():
+        spark.read.parquet(f"{data_root}/odd/{name}.parquet").repartition(3).write.parquet(f"{scratch}/all/{name}.parquet")
+    upserter = DailyCohortUpserter(spark, f"{scratch}/store")
+    for k in range(3):
+        for name in names.values():
+            part = sorted(p for p in os.listdir(f"{scratch}/all/{name}.parquet") if p.endswith(".parquet"))[k]
+            spark.read.parquet(f"{scratch}/all/{name}.parquet/{part}").write.parquet(f"{scratch}/now/{name}.parquet")
+        got = upserter.arrive(f"a-{k}", **_batch(spark, f"{scratch}/now"))
+        os.rename(f"{scratch}/now", f"{scratch}/gone-{k}")
+    everything = _batch(spark, f"{scratch}/all")
+    assert sorted(got.collect()) == _rebuild(spark, f"{scratch}/all")
+    assert upserter.state.table("listings").count() == everything["listings"].select("listing_id").union(
+        everything["predictions"].select("listing_id")).distinct().count()
