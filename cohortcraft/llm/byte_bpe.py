@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 #: The split pattern the rank files go with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of texts cut at once, pieces remembered in a task, characters replayed at once, and the longest piece remembered.
-GROUP_CHARS = 1 << 22
-MEMORY_PIECES = 400_000
-REPLAY_CHARS = 1 << 24
+GROUP_CHARS = 3 << 20
+MEMORY_PIECES = 300_000
+REPLAY_CHARS = 1 << 22
 MEMORY_PIECE_CHARS = 64
 
 
@@ -56,7 +56,7 @@ class ByteBpe:
 
     def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the token that each pair of symbols merges into; -1 if there is none."""
-        pair = np.where((left >= 0) & (right >= 0), left << 32 | right, -1)
+        pair = np.where((left >= 0) & (right >= 0), left.astype(np.int64) << 32 | right, -1)
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pair, self.merged[at], -1)
 
@@ -66,13 +66,13 @@ class ByteBpe:
         Of a piece's pairs the one of lowest rank merges first, the leftmost of equal ones.
         """
         lengths = np.array([len(piece) for piece in pieces])
-        piece_of = np.repeat(np.arange(len(pieces)), lengths + 1)
-        ids = np.full(len(piece_of), -1)  # a symbol -1 ends each piece; nothing merges with it
+        piece_of = np.repeat(np.arange(len(pieces), dtype=np.int32), lengths + 1)
+        ids = np.full(len(piece_of), -1, dtype=np.int32)  # a symbol -1 ends each piece; nothing merges with it
         ends = np.cumsum(lengths + 1) - 1
         inner = np.ones(len(ids), dtype=bool)
         inner[ends] = False
         ids[inner] = self.one_byte[np.frombuffer(b"".join(pieces), dtype=np.uint8)]
-        before, after = np.arange(-1, len(ids) - 1), np.arange(1, len(ids) + 1)
+        before, after = np.arange(-1, len(ids) - 1, dtype=np.int32), np.arange(1, len(ids) + 1, dtype=np.int32)
         places: dict[int, list[np.ndarray]] = {}  # merge rank -> positions of its left symbols
         due: list[int] = []
 
@@ -89,7 +89,7 @@ class ByteBpe:
                     heappush(due, rank)
                 places[rank].append(spots[a:b])
 
-        file(np.arange(len(ids) - 1), self._ranks_of(ids[:-1], ids[1:]))
+        file(np.arange(len(ids) - 1, dtype=np.int32), self._ranks_of(ids[:-1], ids[1:]))
         while due:
             rank = heappop(due)
             spots = np.unique(np.concatenate(places.pop(rank)))
