@@ -7,8 +7,8 @@ position, is the same or has a Jaccard similarity of at least ``threshold``.
 2. Prefix filter: similar lines share one of their ``n - ceil(threshold * n) + 1`` rarest words, so
    lines are filed under those only. Length filter: their sizes differ by the threshold at most.
    Positional filter: the words behind the shared one must suffice to reach the threshold. Bitmap
-   filter: each line marks its words in 64 bits, and a bit that only one line of a pair has stands for
-   at least one word that the other lacks.
+   filter: each of a line's 64 bits tells whether an odd number of its words falls there, so two lines have at
+   least as many words of their own as they have different bits.
 3. Pairs that pass are verified by their exact overlap.
 
 Only whether an earlier match exists counts, so not all pairs are needed. Each line is first compared
@@ -40,22 +40,18 @@ _HASH_BITS = 57
 
 
 def _saved(df: DataFrame, path: str) -> DataFrame:
-    """The same rows, written once to the shared folder.
-
-    Spark deletes the shuffle files of a finished step when the driver's JVM collects its plan. That is
-    asked for here, so that the steps' files do not add up on disk.
-    """
+    """The same rows, written once to the shared folder."""
     spark = df.sparkSession
-    df.write.parquet(path)
-    spark.sparkContext._jvm.System.gc()
+    with store.shuffle_files_removed(spark):
+        df.write.parquet(path)
     return spark.read.parquet(path)
 
 
 def _saved_by_id(df: DataFrame, path: str, name: str) -> DataFrame:
     """The same rows as table ``name``, stored in buckets of id, so that joins on id need not shuffle them again."""
     spark = df.sparkSession
-    df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "id").option("path", path).saveAsTable(name)
-    spark.sparkContext._jvm.System.gc()
+    with store.shuffle_files_removed(spark):
+        df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "id").option("path", path).saveAsTable(name)
     return spark.table(name)
 
 
@@ -93,10 +89,9 @@ def _could_match(threshold: float) -> Column:
     """Length, positional and bitmap filters on a word that lines x and y are both filed under."""
     n, m = F.col("n"), F.col("y_n")
     rest = 1 + F.least(n - F.col("at"), m - F.col("y_at"))
-    only = lambda a, b: F.bit_count(F.col(a).bitwiseAND(F.bitwise_not(F.col(b))))
     enough = _enough(n, m, threshold)
     return (n * threshold <= m + 1e-9) & (m * threshold <= n + 1e-9) & (rest >= enough) & (
-        only("bits", "y_bits") <= n - enough) & (only("y_bits", "bits") <= m - enough)
+        F.bit_count(F.col("bits").bitwiseXOR(F.col("y_bits"))) <= n + m - 2 * enough)
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
@@ -153,17 +148,19 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     place = F.struct("doc", "text_id", "pos")
     coded = _lines(docs).select(F.xxhash64("line").alias("id"), place.alias("place"), F.transform(
         rare_first(F.col("line"), table), lambda w: F.hash(w)).alias("words"))
-    lines = _saved_by_id(coded.groupBy("id").agg(F.min("place").alias("first"), F.any_value("words").alias("words")).withColumn(
-        "bits", F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(w, F.lit(64)))))
-    ), f"{folder}/steps/lines", table_name)
-    matched = lines_with_earlier_match(lines, threshold, f"{folder}/steps").withColumn("matched", F.lit(True))
-    verdict = lines.select("id", "first").join(matched, "id", "left")
-    places = _lines(docs).select(place.alias("place"), F.xxhash64("line").alias("id"))
-    gone = places.join(verdict, "id").where(F.col("matched") | ~F.col("place").eqNullSafe(F.col("first")))
-    removed = _saved(gone.groupBy("place.doc", "place.text_id").agg(
-        F.sort_array(F.collect_set("place.pos")).alias("removed")), f"{folder}/removed")
-    spark.sql(f"DROP TABLE {table_name}")
-    store.remove_own(spark, f"{folder}/steps")
+    try:
+        lines = _saved_by_id(coded.groupBy("id").agg(F.min("place").alias("first"), F.any_value("words").alias("words")).withColumn(
+            "bits", F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(w, F.lit(64)))))
+        ), f"{folder}/steps/lines", table_name)
+        matched = lines_with_earlier_match(lines, threshold, f"{folder}/steps").withColumn("matched", F.lit(True))
+        verdict = lines.select("id", "first").join(matched, "id", "left")
+        places = _lines(docs).select(place.alias("place"), F.xxhash64("line").alias("id"))
+        gone = places.join(verdict, "id").where(F.col("matched") | ~F.col("place").eqNullSafe(F.col("first")))
+        removed = _saved(gone.groupBy("place.doc", "place.text_id").agg(
+            F.sort_array(F.collect_set("place.pos")).alias("removed")), f"{folder}/removed")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table_name}")
+        store.remove_own(spark, f"{folder}/steps")
     return removed
 
 
