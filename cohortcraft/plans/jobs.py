@@ -18,6 +18,7 @@ from cohortcraft.operators import (
     cohorts,
     forecasts,
     graph,
+    intervals,
     marketing,
     models,
     rentals,
@@ -205,6 +206,14 @@ def ltv_cac_rolling_28d(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.trailing(_ltv_cac(spark, data_dir, "daily"), 28)
 
 
+def ltv_cac_interval_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly LTV:CAC with the range that redrawing each cohort's users gives."""
+    users, listings, predictions, spend = _inputs(spark, data_dir)
+    valued = cohorts.users_with_value(models.signup_days(users), models.first_listing(listings), predictions)
+    values = valued.select(F.trunc("join_date", "month").alias("cohort_period"), F.coalesce("ltv", F.lit(0)).alias("value"))
+    return intervals.value_intervals(cohorts.ltv_cac(users, listings, predictions, spend, "monthly"), values)
+
+
 # Reports.
 
 def report_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -583,3 +592,8 @@ def stream_spend_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily channel spend with a seven-day lateness limit, each cell flagged closed or open."""
     cells, _ = stream_jobs.late_spend(spark, data_dir, _stream_dir(spark, "late_spend"))
     return cells
+
+
+def stream_silent_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaigns whose spend rows stopped arriving for three days or more."""
+    return stream_jobs.silent_campaigns(spark, data_dir, _stream_dir(spark, "silent_campaigns"))

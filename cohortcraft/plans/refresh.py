@@ -8,8 +8,10 @@ model tables, and the coarser grains from the stored daily table.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -52,6 +54,11 @@ class RefreshResult:
     report_dir: str
     tables: dict[str, DataFrame] = field(default_factory=dict)
 
+    @property
+    def root(self) -> str:
+        """The folder that holds the whole refresh."""
+        return self.report_dir.rpartition("/")[0]
+
 
 def run_together(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
     """Run independent Spark actions from threads so their jobs share the cluster.
@@ -246,3 +253,63 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str, views: bool =
         register_views(spark, {"stg_users": users, "stg_listings": listings,
                                "stg_predictions": predictions, "stg_ad_spend": spend, **result.tables})
     return result
+
+
+def changed_cohorts(before: RefreshResult, after: RefreshResult) -> DataFrame:
+    """Cohorts of any grain whose figures differ between two refreshes, with the differences.
+
+    A cohort that only one of them has counts as 0 in the other.
+    """
+    old, new = (r.cohorts.select("grain", "cohort_period", F.struct(*COHORT_COLUMNS).alias(side)) for r, side in ((before, "old"), (after, "new")))
+    both = old.join(new, ["grain", "cohort_period"], "full_outer").where(~F.col("old").eqNullSafe(F.col("new")))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    less = lambda c: F.coalesce(F.col(f"new.{c}"), F.lit(0)) - F.coalesce(F.col(f"old.{c}"), F.lit(0))
+    return both.select(
+        "grain", "cohort_period", change.alias("change"), *[less(c).alias(f"{c}_change") for c in ("user_count", "host_count", "listing_count")],
+        *[less(c).cast("decimal(38,2)").alias(f"{c}_change") for c in ("total_ltv", "total_cac")],
+        F.col("old.ltv_cac_ratio").alias("old_ratio"), F.col("new.ltv_cac_ratio").alias("new_ratio"))
+
+
+class RefreshHistory:
+    """Refreshes made one after another, of which the newest ``kept`` stay.
+
+    Only refreshes made by this object are removed, and never one that is being read (see ``reading``).
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str, kept: int = 2):
+        self.spark, self.out_dir, self.kept = spark, out_dir.rstrip("/"), kept
+        self._made: list[str] = []
+
+    def refresh(self, data_dir: str) -> RefreshResult:
+        """Run a full refresh over ``data_dir``, then remove those that are no longer kept."""
+        result = full_refresh(self.spark, data_dir, self.out_dir)
+        self._made.append(result.root)
+        self._made = [root for root in self._made[:-self.kept] if not self._removed(root)] + self._made[-self.kept:]
+        return result
+
+    def _removed(self, root: str) -> bool:
+        # Hidden first, so that no reader can find it between the look for readers and the removal.
+        storage.remove_own(self.spark, f"{root}/{storage.SUCCESS}")
+        if storage.glob_paths(self.spark, f"{root}/reading-*"):
+            storage.touch(self.spark, f"{root}/{storage.SUCCESS}")
+            return False
+        storage.remove_own(self.spark, root)
+        return True
+
+
+@contextmanager
+def reading(spark: SparkSession, out_dir: str) -> Iterator[RefreshResult]:
+    """The newest refresh under ``out_dir``, which is not removed within this block."""
+    while True:
+        result = latest_refresh(spark, out_dir)
+        if result is None:
+            raise FileNotFoundError(f"no refresh under {out_dir}")
+        mark = f"{result.root}/reading-{uuid.uuid4().hex}"
+        storage.touch(spark, mark)
+        if storage.exists(spark, f"{result.root}/{storage.SUCCESS}"):
+            break
+        storage.remove_own(spark, mark)
+    try:
+        yield result
+    finally:
+        storage.remove_own(spark, mark)

@@ -15,6 +15,7 @@ never counts a row twice.
 * ``late_spend``: spend per (day, channel) with a lateness limit. The watermark is the latest
   day seen in earlier batches minus the limit; rows older than that are set aside, the rest
   are counted, and days before the watermark are closed.
+* ``silent_campaigns``: days without a spend row per campaign, from the stored days on which it reported.
 """
 
 from __future__ import annotations
@@ -23,13 +24,13 @@ import datetime as dt
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortcraft.functions import as_money
 from cohortcraft.operators import models
-from cohortcraft.plans.incremental import DailyCohortUpserter, LandedParts
+from cohortcraft.plans.incremental import ArrivalState, DailyCohortUpserter, LandedParts
 from cohortcraft.plans.store import TableStore
 from cohortcraft.schemas import AD_SPEND, LISTINGS, MONEY, PREDICTIONS, USERS, staged_schema
 from cohortcraft.streaming.sources import read_stream
@@ -185,3 +186,40 @@ def late_spend(
     )
     closed = F.lit(False) if limit is None else F.coalesce(F.col("date") < F.lit(limit.isoformat()).cast("date"), F.lit(False))
     return cells.withColumn("closed", closed), late.read()
+
+
+def silences(days: DataFrame, least_days: int) -> DataFrame:
+    """Runs of ``least_days`` or more without a report, from distinct (campaign_id, date) reports.
+
+    A silence lasts until the campaign's next report (resumed_on) or, without one, through the latest date of all.
+    """
+    latest = days.agg(F.max("date")).scalar()
+    following = F.lead("date").over(Window.partitionBy("campaign_id").orderBy("date"))
+    length = F.datediff(F.coalesce("resumed_on", F.date_add(latest, 1)), "date") - 1
+    return days.withColumn("resumed_on", following).select(
+        "campaign_id", F.date_add("date", 1).alias("silent_from"), length.alias("silent_days"), "resumed_on",
+    ).where(F.col("silent_days") >= least_days)
+
+
+def silent_campaigns(
+    spark: SparkSession, data_dir: str, out_dir: str, least_days: int = 3, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream ad spend into a table of campaigns that fell silent.
+
+    The state is one row per campaign and day with a report, whatever the report says. Each micro-batch adds its new
+    days and stores the silences as they are known then: a later date reveals them, and rows that arrive late
+    shorten, split or withdraw them.
+    """
+    root = out_dir.rstrip("/")
+    state = ArrivalState(spark, f"{root}/silences", {
+        "days": "campaign_id string, date date", "silences": "campaign_id string, silent_from date, silent_days int, resumed_on date"})
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        key = f"b-{batch_id:012d}"
+        if not state.has(key):
+            arrived = batch.where(F.col("date").isNotNull()).select("campaign_id", "date")
+            days = state.table("days").unionByName(arrived).distinct().checkpoint()
+            state.store(key, {"days": days, "silences": silences(days, least_days)})
+
+    _run(read_stream(spark, data_dir, AD_SPEND, max_files_per_trigger).writeStream.foreachBatch(write), f"{root}/checkpoints/silences")
+    return state.table("silences")

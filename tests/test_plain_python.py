@@ -167,3 +167,74 @@ def test_row_counts_follow_changed_inputs(spark, data_root, scratch):
     more.write.mode("append").parquet(f"{scratch}/ad_spend_daily.parquet")
     after = {r.table_name: r.row_count for r in jobs.row_count_audit(spark, scratch).collect()}
     assert after["fct_ad_spend_daily"] == before["fct_ad_spend_daily"] + more.select("date").distinct().count()
+
+
+def test_value_intervals_cover_what_redraws_give(spark, tables):
+    users = load_users(spark, tables)
+    dim = {r.user_id: r.join_date.replace(day=1) for r in models.signup_days(users).collect()}
+    value = Counter()
+    for r in jobs.listing_ltv(spark, tables).collect():
+        value[r.host_user_id] += int((r.host_ltv or 0) * 100)
+    cohorts = defaultdict(list)
+    for user, month in dim.items():
+        cohorts[month].append(value[user])
+    rng = np.random.default_rng(5)
+    got = jobs.ltv_cac_interval_monthly(spark, tables).collect()
+    assert {r.cohort_period for r in got} == set(cohorts)
+    for r in got:
+        cents = np.array(cohorts[r.cohort_period])
+        total = cents[rng.integers(0, len(cents), (20000, len(cents)))].sum(axis=1)
+        low, high = int(r.low_ltv * 100), int(r.high_ltv * 100)
+        assert (total < low).mean() <= 0.04 and (total <= low).mean() >= 0.01
+        assert (total < high).mean() <= 0.99 and (total <= high).mean() >= 0.96
+
+
+def test_value_intervals_of_equal_users_and_many_classes(spark, monkeypatch):
+    from cohortcraft.operators import intervals
+    monkeypatch.setattr(intervals, "BLOCK_CLASSES", 50)
+    months = [dt.date(2024, 1, 1), dt.date(2024, 2, 1)]
+    rows = [(months[0], 12) for _ in range(30)] + [(months[1], i) for i in range(400)]
+    values = spark.createDataFrame(rows, "cohort_period date, value int")
+    monthly = spark.createDataFrame([(months[0], 360, 0, None), (months[1], 79800, 100, 798.0)],
+                                    "cohort_period date, total_ltv int, total_cac int, ltv_cac_ratio double")
+    equal, spread = sorted(intervals.value_intervals(monthly, values).collect())
+    assert equal.low_ltv == equal.high_ltv == 360 and equal.low_ratio is None
+    error = 20 * np.std(range(400))  # of a sum of 400 draws
+    assert float(spread.low_ltv) == pytest.approx(79800 - 1.96 * error, abs=0.2 * error)
+    assert float(spread.high_ltv) == pytest.approx(79800 + 1.96 * error, abs=0.2 * error)
+
+
+def plain_silences(rows):
+    latest, days = max(date for _, date in rows), defaultdict(set)
+    for campaign, date in rows:
+        days[campaign].add(date)
+    for campaign, dates in days.items():
+        dates = sorted(dates)
+        for date, resumed in zip(dates, [*dates[1:], None]):
+            silent = ((resumed or latest + dt.timedelta(1)) - date).days - 1
+            if silent >= 3:
+                yield campaign, date + dt.timedelta(1), silent, resumed
+
+
+def test_silent_campaigns_are_corrected_by_late_rows(spark, tables, scratch):
+    from cohortcraft.streaming import jobs as stream_jobs
+    raw = spark.read.parquet(f"{tables}/ad_spend_daily.parquet")
+    for part in range(2):  # the second delivery goes through the same checkpoint and state
+        raw.where(F.pmod(F.xxhash64("date", "campaign_id"), F.lit(2)) == part).repartition(2).write.mode("append").parquet(f"{scratch}/in/ad_spend_daily")
+        got = stream_jobs.silent_campaigns(spark, f"{scratch}/in", f"{scratch}/out", max_files_per_trigger=1).collect()
+        so_far = [tuple(r) for r in spark.read.parquet(f"{scratch}/in/ad_spend_daily").select("campaign_id", "date").collect()]
+        assert sorted(map(str, map(tuple, got))) == sorted(map(str, plain_silences(so_far))) and got
+
+
+def test_refresh_history_keeps_the_newest_and_what_is_read(spark, data_root, scratch):
+    from cohortcraft.plans import refresh
+    folder, history = f"{data_root}/sf0.001", refresh.RefreshHistory(spark, f"{scratch}/out", kept=1)
+    first = history.refresh(folder)
+    with refresh.reading(spark, f"{scratch}/out") as held:
+        second = history.refresh(folder)
+        assert held.root.endswith(first.root) and held.cohorts.count() == second.cohorts.count()
+    assert refresh.changed_cohorts(first, second).count() == 0
+    third = history.refresh(folder)
+    kept = refresh.storage.glob_paths(spark, f"{scratch}/out/v-*")
+    assert [path.rpartition("/")[2] for path in kept] == [third.root.rpartition("/")[2]]
+    assert refresh.latest_refresh(spark, f"{scratch}/out").root.endswith(third.root.rpartition("/")[2])
