@@ -7,7 +7,7 @@ position, is the same or has a Jaccard similarity of at least ``threshold``.
 2. Prefix filter: similar lines share one of their ``n - ceil(threshold * n) + 1`` rarest words, so
    lines are filed under those only. Length filter: their sizes differ by the threshold at most.
    Positional filter: the words behind the shared one must suffice to reach the threshold. Bitmap
-   filter: each of a line's 64 bits tells whether an odd number of its words falls there, so two lines have at
+   filter: each of a line's 128 bits tells whether an odd number of its words falls there, so two lines have at
    least as many words of their own as they have different bits.
 3. Pairs that pass are verified by their exact overlap.
 
@@ -36,6 +36,8 @@ from cohortcraft.plans import store
 RARITY_BUCKETS = 1 << 18
 #: Lines are filed under one slice of the words after another, which bounds the disk that takes.
 WORD_SLICES = 2
+#: Columns of 64 bits each.
+BITMAPS = ("bits", "more_bits")
 _HASH_BITS = 57
 
 
@@ -80,6 +82,13 @@ def _lines(docs: DataFrame) -> DataFrame:
                        F.posexplode(F.split(text, "\n")).alias("pos", "line")).where(F.rlike("line", F.lit(WORD)))
 
 
+def _parity(part: int) -> Column:
+    """64 bits: whether an odd number of the line's words has each hash from ``64 * part`` on, modulo all bits."""
+    place = lambda w: F.pmod(w, F.lit(64 * len(BITMAPS))) - 64 * part
+    bit = lambda w: F.when(place(w).between(0, 63), F.call_function("shiftleft", F.lit(1).cast("long"), place(w))).otherwise(F.lit(0).cast("long"))
+    return F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w)))
+
+
 def _enough(n: Column, m: Column, threshold: float) -> Column:
     """Smallest overlap of sets of n and m words that reaches the threshold."""
     return F.ceil((n + m) * F.lit(threshold / (1 + threshold)) - 1e-9)
@@ -91,7 +100,7 @@ def _could_match(threshold: float) -> Column:
     rest = 1 + F.least(n - F.col("at"), m - F.col("y_at"))
     enough = _enough(n, m, threshold)
     return (n * threshold <= m + 1e-9) & (m * threshold <= n + 1e-9) & (rest >= enough) & (
-        F.bit_count(F.col("bits").bitwiseXOR(F.col("y_bits"))) <= n + m - 2 * enough)
+        sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"y_{c}"))) for c in BITMAPS) <= n + m - 2 * enough)
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
@@ -107,21 +116,22 @@ def _verified(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame
 def lines_with_earlier_match(lines: DataFrame, threshold: float, folder: str) -> DataFrame:
     """(id) of each distinct line that is similar to an earlier other line.
 
-    ``lines`` has id, first (its earliest place), words (hashes, rarest first) and bits (the bitmap). Steps are stored
+    ``lines`` has id, first (its earliest place), words (hashes, rarest first) and the bitmaps. Steps are stored
     in ``folder``.
     """
     n = F.size("words")
-    filed = lines.select("id", "bits", F.col("first.doc").alias("doc"), n.alias("n"), F.posexplode(
+    filed = lines.select("id", *BITMAPS, F.col("first.doc").alias("doc"), n.alias("n"), F.posexplode(
         F.slice("words", 1, n - F.ceil(n * F.lit(threshold) - 1e-9).cast("int") + 1)).alias("at", "word"),
     ).withColumn("at", F.col("at") + 1)
-    other = [F.col(c).alias(f"y_{c}") for c in ("id", "bits", "doc", "n", "at")]
+    other = [F.col(c).alias(f"y_{c}") for c in ("id", *BITMAPS, "doc", "n", "at")]
     possible = (F.col("id") != F.col("y_id")) & _could_match(threshold)
     slices = [F.pmod("word", F.lit(WORD_SLICES)) == i for i in range(WORD_SLICES)]
 
-    leader = F.min(F.struct("doc", "id", "bits", "n", "at")).over(W.partitionBy("word"))
+    mine = ("id", *BITMAPS, "n", "at")
+    leader = F.min(F.struct("doc", "id", *BITMAPS, "n", "at")).over(W.partitionBy("word"))
     near = [
         _saved(filed.where(part).withColumn("y", leader).select(
-            "id", "bits", "n", "at", *[F.col(f"y.{c}").alias(f"y_{c}") for c in ("id", "bits", "n", "at")],
+            *mine, *[F.col(f"y.{c}").alias(f"y_{c}") for c in mine],
         ).where(possible).select("id", "y_id").distinct(), f"{folder}/near-{i}") for i, part in enumerate(slices)
     ]
     settled = _saved(_verified(reduce(DataFrame.unionByName, near).distinct(), lines, threshold), f"{folder}/settled")
@@ -149,9 +159,8 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     coded = _lines(docs).select(F.xxhash64("line").alias("id"), place.alias("place"), F.transform(
         rare_first(F.col("line"), table), lambda w: F.hash(w)).alias("words"))
     try:
-        lines = _saved_by_id(coded.groupBy("id").agg(F.min("place").alias("first"), F.any_value("words").alias("words")).withColumn(
-            "bits", F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(w, F.lit(64)))))
-        ), f"{folder}/steps/lines", table_name)
+        lines = _saved_by_id(coded.groupBy("id").agg(F.min("place").alias("first"), F.any_value("words").alias("words")).select(
+            "*", *[_parity(i).alias(c) for i, c in enumerate(BITMAPS)]), f"{folder}/steps/lines", table_name)
         matched = lines_with_earlier_match(lines, threshold, f"{folder}/steps").withColumn("matched", F.lit(True))
         verdict = lines.select("id", "first").join(matched, "id", "left")
         places = _lines(docs).select(place.alias("place"), F.xxhash64("line").alias("id"))
