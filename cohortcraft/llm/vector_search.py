@@ -79,7 +79,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     Both inputs have (vec_id long, v array<long>), as ``whole_vectors`` gives them. Fewer than k
     rows come back where fewer candidates exist; ties go to the smaller vec_id. A vector never
-    matches a query of its own id. Missing trailing components count as zero. Scores must stay
+    matches a query of its own id. A query id stored more than once is asked once, with the least of its
+    vectors; candidates stored more than once each take a place. Missing trailing components count as zero. Scores must stay
     below 2**53, where sums of whole numbers are exact.
     """
     size = vectors.agg(F.count(F.lit(1)), F.max(F.size("v"))).first()
@@ -89,6 +90,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     def search(cands: pd.DataFrame, asks: pd.DataFrame) -> pd.DataFrame:
         found: list[pd.DataFrame] = []
+        if asks["vec_id"].duplicated().any():
+            asks = asks.iloc[sorted(range(len(asks)), key=lambda i: tuple(asks["v"].iloc[i]))].drop_duplicates("vec_id")
         if len(cands) and len(asks):
             ids = cands["vec_id"].to_numpy()
             slab, wanted = _by_dimension(cands["v"], width), _by_dimension(asks["v"], width)

@@ -35,6 +35,18 @@ def brute_top_k(vectors: dict[int, list[int]], queries, k):
     return out
 
 
+def test_a_repeated_query_is_asked_once(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SLAB_VECTORS", 3)
+    rows = [(i, [i, 10 - i]) for i in range(10)] + [(0, [0, 10]), (0, [0, 9]), (4, [4, 6])]
+    vectors = spark.createDataFrame(rows, "vec_id long, v array<long>")
+    got = vector_search.top_k(vectors, vectors.where("vec_id in (0, 4)"), 4).collect()
+    want = []
+    for own, query in ((0, [0, 9]), (4, [4, 6])):
+        scores = sorted((-sum(a * b for a, b in zip(query, v)), i) for i, v in rows if i != own)
+        want += [(own, rank, i, -score) for rank, (score, i) in enumerate(scores[:4], 1)]
+    assert sorted(map(tuple, got)) == want
+
+
 @pytest.mark.parametrize("slab", [7, 2048])
 def test_top_k_equals_brute_force_with_ties(spark, monkeypatch, slab):
     monkeypatch.setattr(vector_search, "SLAB_VECTORS", slab)
