@@ -9,19 +9,22 @@ up side by side. To sort in parallel, starts are first dealt into groups that ho
    mostly name the same gram and travel together, as a stretch of text around it.
 2. Stretches are grouped by their gram. A gram met once has no match. Equal stretches match as a whole
    and count as one, so copies of documents cost one row each and are never sorted.
-3. Only where a gram has different stretches around it are their texts fetched and sorted, by two-stage
-   suffix sorting: suffixes smaller than their successors are sorted directly, all others induced by
-   bucket scans. Neighbours in that order whose common prefix reaches ``length`` are matches.
-
-Grams with more than ``SORTED_STRETCHES`` different stretches, such as a passage that very many documents
-quote, would make a group too large for one task. Their strings are matched by digest, spread over all
-tasks, with the same result.
+3. Where a gram has different stretches around it, their texts are fetched and cut into pieces of a few
+   dozen starts, at fixed distances from the gram. All strings that start in one piece share a core, so
+   equal strings lie in pieces of equal core. A core met once has no match; equal pieces match as a whole.
+4. Only pieces that share their core and differ around it are sorted, by two-stage suffix sorting: suffixes
+   smaller than their successors are sorted directly, all others induced by bucket scans. Neighbours in that
+   order whose common prefix reaches ``length`` are matches.
+
+The edges of a passage that very many documents quote give cores with more pieces than one task should
+sort. Those pieces are cut again, into shorter ones with longer cores, which spreads them over more groups.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +33,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GRAM = 32
-SORTED_STRETCHES = 512
-#: Bytes sorted at once, unless one gram's group is larger; bytes of a text scanned at once.
+#: Pieces of one core that are sorted together; where there are more, they are cut finer.
+CORE_PIECES = 512
+#: Bytes after which a sort takes no further core; bytes of a text scanned at once.
 SORT_BYTES = 1 << 19
 SCAN_BYTES = 1 << 22
 _BREAK = b"\xff"  # never part of UTF-8 text
-_STRETCH = "doc long, text_id long, start int, starts int, gram long, stretch long"
+_STRETCH = "doc long, text_id long, start int, starts int, gram long, gram_at int, stretch long"
+_PIECE = "gram long, stretch long, low int, gram_at int, core long, piece long, part binary"
+_RUNS = "gram long, stretch long, low int, high int"
+_ARROW = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
 
 
 def _gram_hashes(data: bytes) -> np.ndarray:
@@ -63,8 +70,20 @@ def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[: n - width + 1], ahead[width - 1 : n])
 
 
-def stretches(data: bytes, length: int) -> Iterator[tuple[int, int, int]]:
-    """(first start, number of starts, gram hash) of the runs of starts that name the same gram."""
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    """Rows as an Arrow batch of the columns that the schema text names."""
+    fields = [field.split() for field in schema.split(", ")]
+    columns = list(zip(*rows)) if rows else [()] * len(fields)
+    return pa.RecordBatch.from_arrays([pa.array(c, _ARROW[kind]) for c, (_, kind) in zip(columns, fields)],
+                                      [name for name, _ in fields])
+
+
+def _digest(data: bytes) -> int:
+    return xxhash.xxh64_intdigest(data) - (1 << 63)
+
+
+def stretches(data: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
+    """(first start, number of starts, gram hash, distance to the gram) of the runs of starts that name one gram."""
     for at in range(0, len(data) - length + 1, SCAN_BYTES):
         part = data[at : at + SCAN_BYTES + length - 1]
         hashes = _gram_hashes(part)
@@ -72,8 +91,24 @@ def stretches(data: bytes, length: int) -> Iterator[tuple[int, int, int]]:
         named = _window_minimum((hashes >> place << place) | np.arange(len(hashes), dtype=np.uint64), length - GRAM + 1)
         first = np.flatnonzero(np.concatenate(([True], named[1:] != named[:-1])))
         count = np.diff(np.concatenate((first, [len(named)])))
-        grams = hashes[(named[first] & np.uint64((1 << 24) - 1)).astype(np.int64)].view(np.int64)
-        yield from zip((first + at).tolist(), count.tolist(), grams.tolist())
+        gram_at = (named[first] & np.uint64((1 << 24) - 1)).astype(np.int64)
+        grams = hashes[gram_at].view(np.int64)
+        yield from zip((first + at).tolist(), count.tolist(), grams.tolist(), (gram_at - first).tolist())
+
+
+def pieces(part: bytes, gram_at: int, length: int, block: int) -> Iterator[tuple[int, int, int, int, bytes]]:
+    """Cut a stretch into pieces of at most ``block`` starts: (first start, distance to the gram, core, piece, text).
+
+    Cuts lie at multiples of ``block`` before the gram, so that equal strings of different stretches fall
+    into pieces of equal core: the bytes that every string starting in a whole block covers.
+    """
+    first, starts = 0, len(part) - length + 1
+    while first < starts:
+        inner = gram_at - (gram_at - first) // block * block  # the last start of the whole block
+        end = min(inner + 1, starts)
+        text = part[first : end - 1 + length]
+        yield first, gram_at - first, _digest(part[inner : inner + length - block + 1]), _digest(text), text
+        first = end
 
 
 def suffix_array(text: bytes, depth: int) -> np.ndarray:
@@ -144,92 +179,91 @@ def _all_stretches(keyed: DataFrame, length: int) -> DataFrame:
             rows = []
             for doc, text_id, text in zip(batch["doc"].to_pylist(), batch["text_id"].to_pylist(), batch["text"]):
                 data = _bytes_of(text)
-                for start, starts, gram in stretches(data, length):
-                    same = xxhash.xxh64_intdigest(data[start : start + starts + length - 1]) - (1 << 63)
-                    rows.append((doc, text_id, start, starts, gram, same))
-            columns = list(zip(*rows)) if rows else [()] * 6
-            types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                             [field.split()[0] for field in _STRETCH.split(", ")])
+                for start, starts, gram, gram_at in stretches(data, length):
+                    rows.append((doc, text_id, start, starts, gram, gram_at, _digest(data[start : start + starts + length - 1])))
+            yield _batch(rows, _STRETCH)
 
     return keyed.mapInArrow(run, _STRETCH)
 
 
-def _fetched(keyed: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """(gram, stretch, text bytes, hot) for the stretches asked for."""
+def _fetched_pieces(keyed: DataFrame, wanted: DataFrame, length: int, block: int) -> DataFrame:
+    """The stretches asked for, cut into pieces."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
             for text, asked in zip(batch["text"], batch["asked"]):
                 data = _bytes_of(text)
-                for a in asked.as_py():
-                    rows.append((a["gram"], a["stretch"], data[a["start"] : a["start"] + a["starts"] + length - 1], a["hot"]))
-            columns = list(zip(*rows)) if rows else [()] * 4
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.bool_()))],
-                ["gram", "stretch", "part", "hot"])
-
-    asked = wanted.groupBy("doc", "text_id").agg(F.collect_list(F.struct("gram", "stretch", "start", "starts", "hot")).alias("asked"))
+                yield _batch([(a["gram"], a["stretch"], *piece) for a in asked.as_py() for piece in pieces(
+                    data[a["start"] : a["start"] + a["starts"] + length - 1], a["gram_at"], length, block)], _PIECE)
+
+    asked = wanted.groupBy("doc", "text_id").agg(
+        F.collect_list(F.struct("gram", "stretch", "start", "starts", "gram_at")).alias("asked"))
     same = keyed["doc"].eqNullSafe(asked["doc"]) & (keyed["text_id"] == asked["text_id"])
-    return keyed.join(asked, same).select("text", "asked").mapInArrow(run, "gram long, stretch long, part binary, hot boolean")
+    return keyed.join(asked, same).select("text", "asked").mapInArrow(run, _PIECE)
 
 
-_RUNS = "gram long, stretch long, low int, high int"
+def _finer_pieces(cut: DataFrame, length: int, block: int) -> DataFrame:
+    """Pieces cut again, into shorter ones."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch[name].to_pylist() for name in ("gram", "stretch", "low", "gram_at", "part")]
+            yield _batch([(gram, stretch, low + first, *rest) for gram, stretch, low, gram_at, part in zip(*columns)
+                          for first, *rest in pieces(part, gram_at, length, block)], _PIECE)
+
+    return cut.select("gram", "stretch", "low", "gram_at", "part").mapInArrow(run, _PIECE)
 
 
-def _runs_by_sorting(parts: DataFrame, length: int) -> DataFrame:
-    """Runs of matching starts within stretches, by suffix sorting whole groups of grams together."""
+def _runs_by_sorting(cut: DataFrame, length: int) -> DataFrame:
+    """Runs of matching starts within pieces, by suffix sorting the pieces of several cores together."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[int, int, bytes]] = []
+        held: list[tuple[int, int, int, int, bytes]] = []
         size = 0
 
         def out():
-            found = repeated_starts([part for _, _, part in held], length)
-            rows = [(*held[i][:2], low, high) for i, low, high in found]
-            columns = list(zip(*rows)) if rows else [()] * 4
-            types = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["gram", "stretch", "low", "high"])
+            found = repeated_starts([row[-1] for row in held], length)
+            return _batch([(*held[i][1:3], held[i][3] + low, held[i][3] + high) for i, low, high in found], _RUNS)
 
         for batch in batches:
-            for row in zip(batch["gram"].to_pylist(), batch["stretch"].to_pylist(), batch["part"].to_pylist()):
-                if size > SORT_BYTES and row[0] != held[-1][0]:
+            for row in zip(*(batch[name].to_pylist() for name in ("core", "gram", "stretch", "low", "part"))):
+                if size > SORT_BYTES and row[:2] != held[-1][:2]:
                     yield out()
                     held, size = [], 0
                 held.append(row)
-                size += len(row[2])
+                size += len(row[-1])
         if held:
             yield out()
 
-    return parts.repartition("gram").sortWithinPartitions("gram").mapInArrow(run, _RUNS)
-
-
-def _runs_by_digest(parts: DataFrame, length: int) -> DataFrame:
-    """The same for grams with too many stretches for one task: one digest per start."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for gram, stretch, part in zip(batch["gram"].to_pylist(), batch["stretch"].to_pylist(), batch["part"].to_pylist()):
-                digests = [xxhash.xxh3_64_intdigest(part[i : i + length]) - (1 << 63) for i in range(len(part) - length + 1)]
-                n = len(digests)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([gram] * n), pa.array([stretch] * n), pa.array(range(n), pa.int32()), pa.array(digests)],
-                    ["gram", "stretch", "low", "digest"])
-
-    starts = parts.select("gram", "stretch", "part").mapInArrow(run, "gram long, stretch long, low int, digest long")
-    repeated = starts.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest")
-    return starts.join(repeated, "digest").select("gram", "stretch", "low", F.col("low").alias("high"))
+    return cut.select("core", "gram", "stretch", "low", "part").repartition("core", "gram").sortWithinPartitions(
+        "core", "gram").mapInArrow(run, _RUNS)
+
+
+def _matching_runs(keyed: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """(gram, stretch, low, high): the starts within different stretches of one gram that match another's."""
+    block = max(length // 6, 1)
+    cut = _fetched_pieces(keyed, wanted, length, block)
+    runs = []
+    while True:
+        cut = cut.checkpoint()
+        cores = cut.groupBy("gram", "core").agg(
+            F.count(F.lit(1)).alias("n"), (F.min("piece") == F.max("piece")).alias("equal")).where("n > 1")
+        met = cut.join(cores, ["gram", "core"]).checkpoint()
+        runs.append(met.where("equal").select("gram", "stretch", "low", (F.col("low") + F.length("part") - length).alias("high")))
+        runs.append(_runs_by_sorting(met.where(~F.col("equal") & (F.col("n") <= CORE_PIECES)), length))
+        crowded = met.where(~F.col("equal") & (F.col("n") > CORE_PIECES))
+        if block == 1 or crowded.isEmpty():  # pieces of one start are equal if their cores are
+            return reduce(DataFrame.unionByName, runs)
+        block = max(block // 4, 1)
+        cut = _finer_pieces(crowded, length, block)
 
 
 def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     """(doc, text_id, spans): merged byte ranges to remove, for each document that has any."""
     keyed = _keyed(docs)
     found = _all_stretches(keyed, length).checkpoint()
-    place = F.struct("doc", "text_id", "start", "starts")
+    place = F.struct("doc", "text_id", "start", "starts", "gram_at")
     kinds = found.groupBy("gram", "stretch").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("place"))
     grams = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("all")).where("all > 1").drop("all")
     live = kinds.join(grams, "gram").checkpoint()
-    parts = _fetched(keyed, live.where("kinds > 1").select(
-        "place.*", "gram", "stretch", (F.col("kinds") > SORTED_STRETCHES).alias("hot")), length).checkpoint()
-    runs = _runs_by_sorting(parts.where("not hot"), length).unionByName(_runs_by_digest(parts.where("hot"), length))
+    runs = _matching_runs(keyed, live.where("kinds > 1").select("place.*", "gram", "stretch"), length)
     whole = live.where("n > 1").select("gram", "stretch", F.lit(0).alias("low"), (F.col("place.starts") - 1).alias("high"))
     spans = found.join(runs.unionByName(whole), ["gram", "stretch"]).select(
         "doc", "text_id", F.struct((F.col("start") + F.col("low")).alias("a"), (F.col("start") + F.col("high") + length).alias("b")).alias("s"))

@@ -29,9 +29,9 @@ def plain_removal(texts: list[bytes], length: int):
         yield len(t), int(gone.sum()), int((np.diff(gone) == 1).sum()), hashlib.sha256(rest).hexdigest()
 
 
-@pytest.mark.parametrize(("length", "sorted_stretches"), [(400, 512), (60, 512), (60, 1)])
-def test_repeats_equal_brute_force(spark, documents, odd_docs, no_docs, monkeypatch, length, sorted_stretches):
-    monkeypatch.setattr(repeated_spans, "SORTED_STRETCHES", sorted_stretches)
+@pytest.mark.parametrize(("length", "core_pieces"), [(400, 512), (60, 512), (60, 1)])
+def test_repeats_equal_brute_force(spark, documents, odd_docs, no_docs, monkeypatch, length, core_pieces):
+    monkeypatch.setattr(repeated_spans, "CORE_PIECES", core_pieces)
     for df in (documents, odd_docs):
         rows = df.select("doc_id", "text").collect()
         want = [(r.doc_id, *x) for r, x in zip(rows, plain_removal([(r.text or "").encode() for r in rows], length))]
@@ -40,6 +40,17 @@ def test_repeats_equal_brute_force(spark, documents, odd_docs, no_docs, monkeypa
     assert repeated_spans.remove_repeats(no_docs, length).count() == 0
 
 
+def test_a_passage_quoted_by_very_many_documents(spark):
+    """Made-up quotes of one passage, whole or cut short, each between other words."""
+    rng = np.random.default_rng(7)
+    letters = lambda n, kinds=26: bytes(rng.integers(97, 97 + kinds, n).tolist()).decode()
+    passage = letters(700)
+    texts = [letters(30, 2) + passage[rng.integers(0, 3) * 40 :][: 700 - rng.integers(0, 250)] + letters(30, 2) for _ in range(1500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: tuple(r)[1:] for r in repeated_spans.remove_repeats(docs, with_text=False).collect()}
+    assert got == dict(enumerate(plain_removal([t.encode() for t in texts], 400)))
+
+
 def plain_lines(rows, threshold):
     """Positions of lines with an earlier line of at least the given Jaccard similarity."""
     seen, gone = [], {}
