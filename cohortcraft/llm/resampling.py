@@ -1,9 +1,9 @@
 """Quality selection by importance resampling over hashed n-grams.
 
 Two generative models over hashed unigrams and bigrams are counted: one of the target text, one of
-all raw text. A document's log importance weight is the mean, over its n-grams, of the log ratio of
-the two models, times ``sharpness``; a mean, so that long documents are not favoured for their
-length. Adding independent Gumbel noise to the log weights and keeping the top k draws k documents
+all raw text. A document's importance weight is the ratio of the probabilities that the two models give
+its n-grams, so its log weight is the sum of their log ratios. With ``sharpness`` it is their mean times
+that number instead, which leaves the length of a document out of account. Adding independent Gumbel noise to the log weights and keeping the top k draws k documents
 without replacement in proportion to their weights. The noise comes from doc_id and a seed, so
 reruns agree.
 
@@ -60,7 +60,7 @@ def log_ratio(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
     return np.log((target + 1) / (target + 1).sum()) - np.log((raw + 1) / (raw + 1).sum())
 
 
-def log_weights(docs: DataFrame, ratio: np.ndarray, sharpness: float) -> DataFrame:
+def log_weights(docs: DataFrame, ratio: np.ndarray, sharpness: float | None = None) -> DataFrame:
     """(doc_id, log_weight); a document without words has weight zero, a log weight of -infinity."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +71,7 @@ def log_weights(docs: DataFrame, ratio: np.ndarray, sharpness: float) -> DataFra
                 for found in ngram_buckets(text.as_py()):
                     total += ratio[found].sum()
                     n += len(found)
-                out.append(sharpness * total / n if n else -np.inf)
+                out.append(-np.inf if not n else total if sharpness is None else sharpness * total / n)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(out, pa.float64())], ["doc_id", "log_weight"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
@@ -91,7 +91,7 @@ def target_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left_semi").select("text")
 
 
-def resample(docs: DataFrame, labels: DataFrame, keep_share: float, sharpness: float = 40.0, seed: int = 0) -> DataFrame:
+def resample(docs: DataFrame, labels: DataFrame, keep_share: float, sharpness: float | None = None, seed: int = 0) -> DataFrame:
     """Draw ``keep_share`` of the documents in proportion to their importance weights.
 
     Reads doc_id and text of ``docs``, and doc_id, quality and toxic of ``labels``; other columns

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -288,6 +290,34 @@ def test_bpe_equals_the_library_and_decodes_to_the_text(documents, odd_docs):
 
 # Importance resampling
 
+def test_resampling_equals_a_plain_version(spark, odd_docs):
+    """Weights, noise and draw from plain counts; texts and labels are made up for the test."""
+    rng = np.random.default_rng(5)
+    texts = {i: " ".join(f"{'good' if i % 3 else 'bad'}{rng.integers(0, 30)}" for _ in range(rng.integers(0, 60))) for i in range(300)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0), None) for i in range(0, 300, 2)], "doc_id long, quality int, toxic int")
+
+    def grams(text):
+        words = [zlib.crc32(w.encode()) for w in text.lower().split()]
+        pairs = [(a * 0x9E3779B97F4A7C15 + b) * 0xC2B2AE3D27D4EB4F % 2**64 >> 40 for a, b in zip(words, words[1:])]
+        return [g % resampling.BUCKETS for g in words + pairs]
+
+    raw = Counter(g for text in texts.values() for g in grams(text))
+    good = Counter(g for i, text in texts.items() if i % 2 == 0 and i % 3 for g in grams(text))
+    share = lambda model, g: (model[g] + 1) / (model.total() + resampling.BUCKETS)
+    weights = {i: math.prod(share(good, g) / share(raw, g) for g in grams(text)) for i, text in texts.items() if text}
+
+    def noise(i, seed):
+        key = xxhash.xxh64_intdigest(seed.to_bytes(4, "little"), xxhash.xxh64_intdigest(i.to_bytes(8, "little"), 42))
+        return -math.log(-math.log(((key >> 11) + 0.5) / 2**53))
+
+    for seed in (0, 9):
+        got = {r.doc_id: r for r in resampling.resample(docs, labels, 0.4, seed=seed).collect()}
+        best = sorted(weights, key=lambda i: -math.log(weights[i]) - noise(i, seed))[: round(0.4 * len(weights))]
+        assert {i for i, r in got.items() if r.kept} == set(best)
+        assert all(math.isclose(got[i].log_weight, math.log(w), abs_tol=1e-9) for i, w in weights.items())
+
+
 def test_resampling_prefers_text_like_the_target(spark, data_root, documents, odd_docs, no_docs):
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
     fit, held = labels.where("doc_id % 2 = 0"), labels.where("doc_id % 2 = 1")
