@@ -40,7 +40,8 @@ SORT_BYTES = 1 << 19
 SCAN_BYTES = 1 << 22
 _BREAK = b"\xff"  # never part of UTF-8 text
 _STRETCH = "doc long, text_id long, start int, starts int, gram long, gram_at int, stretch long"
-_PIECE = "gram long, stretch long, low int, gram_at int, core long, piece long, part binary"
+_PART = "gram long, stretch long, low int, gram_at int, part binary"
+_PIECE = "gram long, stretch long, low int, at int, starts int, core long, piece long"
 _RUNS = "gram long, stretch long, low int, high int"
 _ARROW = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
 
@@ -96,8 +97,8 @@ def stretches(data: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
         yield from zip((first + at).tolist(), count.tolist(), grams.tolist(), (gram_at - first).tolist())
 
 
-def pieces(part: bytes, gram_at: int, length: int, block: int) -> Iterator[tuple[int, int, int, int, bytes]]:
-    """Cut a stretch into pieces of at most ``block`` starts: (first start, distance to the gram, core, piece, text).
+def pieces(part: bytes, gram_at: int, length: int, block: int) -> Iterator[tuple[int, int, int, int]]:
+    """Cut a stretch into pieces of at most ``block`` starts: (first start, number of starts, core, piece).
 
     Cuts lie at multiples of ``block`` before the gram, so that equal strings of different stretches fall
     into pieces of equal core: the bytes that every string starting in a whole block covers.
@@ -106,8 +107,7 @@ def pieces(part: bytes, gram_at: int, length: int, block: int) -> Iterator[tuple
     while first < starts:
         inner = gram_at - (gram_at - first) // block * block  # the last start of the whole block
         end = min(inner + 1, starts)
-        text = part[first : end - 1 + length]
-        yield first, gram_at - first, _digest(part[inner : inner + length - block + 1]), _digest(text), text
+        yield first, end - first, _digest(part[inner : inner + length - block + 1]), _digest(part[first : end - 1 + length])
         first = end
 
 
@@ -186,30 +186,30 @@ def _all_stretches(keyed: DataFrame, length: int) -> DataFrame:
     return keyed.mapInArrow(run, _STRETCH)
 
 
-def _fetched_pieces(keyed: DataFrame, wanted: DataFrame, length: int, block: int) -> DataFrame:
-    """The stretches asked for, cut into pieces."""
+def _fetched(keyed: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """The texts of the stretches asked for."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, asked in zip(batch["text"], batch["asked"]):
                 data = _bytes_of(text)
-                yield _batch([(a["gram"], a["stretch"], *piece) for a in asked.as_py() for piece in pieces(
-                    data[a["start"] : a["start"] + a["starts"] + length - 1], a["gram_at"], length, block)], _PIECE)
+                yield _batch([(a["gram"], a["stretch"], 0, a["gram_at"], data[a["start"] : a["start"] + a["starts"] + length - 1])
+                              for a in asked.as_py()], _PART)
 
     asked = wanted.groupBy("doc", "text_id").agg(
         F.collect_list(F.struct("gram", "stretch", "start", "starts", "gram_at")).alias("asked"))
     same = keyed["doc"].eqNullSafe(asked["doc"]) & (keyed["text_id"] == asked["text_id"])
-    return keyed.join(asked, same).select("text", "asked").mapInArrow(run, _PIECE)
+    return keyed.join(asked, same).select("text", "asked").mapInArrow(run, _PART)
 
 
-def _finer_pieces(cut: DataFrame, length: int, block: int) -> DataFrame:
-    """Pieces cut again, into shorter ones."""
+def _cut(parts: DataFrame, length: int, block: int) -> DataFrame:
+    """The pieces of all parts, without their texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = [batch[name].to_pylist() for name in ("gram", "stretch", "low", "gram_at", "part")]
-            yield _batch([(gram, stretch, low + first, *rest) for gram, stretch, low, gram_at, part in zip(*columns)
-                          for first, *rest in pieces(part, gram_at, length, block)], _PIECE)
+            yield _batch([(gram, stretch, low, *piece) for gram, stretch, low, gram_at, part in zip(*columns)
+                          for piece in pieces(part, gram_at, length, block)], _PIECE)
 
-    return cut.select("gram", "stretch", "low", "gram_at", "part").mapInArrow(run, _PIECE)
+    return parts.mapInArrow(run, _PIECE)
 
 
 def _runs_by_sorting(cut: DataFrame, length: int) -> DataFrame:
@@ -232,27 +232,33 @@ def _runs_by_sorting(cut: DataFrame, length: int) -> DataFrame:
         if held:
             yield out()
 
-    return cut.select("core", "gram", "stretch", "low", "part").repartition("core", "gram").sortWithinPartitions(
+    tasks = int(cut.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # sorting takes long for few bytes: merge no tasks
+    return cut.select("core", "gram", "stretch", "low", "part").repartition(tasks, "core", "gram").sortWithinPartitions(
         "core", "gram").mapInArrow(run, _RUNS)
 
 
 def _matching_runs(keyed: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """(gram, stretch, low, high): the starts within different stretches of one gram that match another's."""
-    block = max(length // 6, 1)
-    cut = _fetched_pieces(keyed, wanted, length, block)
-    runs = []
+    block, parts, runs = max(length // 6, 1), _fetched(keyed, wanted, length), []
     while True:
-        cut = cut.checkpoint()
+        parts = parts.checkpoint()
+        cut = _cut(parts, length, block).checkpoint()
         cores = cut.groupBy("gram", "core").agg(
             F.count(F.lit(1)).alias("n"), (F.min("piece") == F.max("piece")).alias("equal")).where("n > 1")
-        met = cut.join(cores, ["gram", "core"]).checkpoint()
-        runs.append(met.where("equal").select("gram", "stretch", "low", (F.col("low") + F.length("part") - length).alias("high")))
-        runs.append(_runs_by_sorting(met.where(~F.col("equal") & (F.col("n") <= CORE_PIECES)), length))
+        met = cut.join(cores, ["gram", "core"]).drop("piece").checkpoint()
+        first = F.col("low") + F.col("at")
+        runs.append(met.where("equal").select("gram", "stretch", first.alias("low"), (first + F.col("starts") - 1).alias("high")))
+
+        def with_text(some: DataFrame) -> DataFrame:
+            return some.join(parts, ["gram", "stretch", "low"]).select(
+                "gram", "core", "stretch", first.alias("low"), (F.col("gram_at") - F.col("at")).alias("gram_at"),
+                F.expr(f"substring(part, at + 1, starts + {length - 1})").alias("part"))
+
+        runs.append(_runs_by_sorting(with_text(met.where(~F.col("equal") & (F.col("n") <= CORE_PIECES))), length))
         crowded = met.where(~F.col("equal") & (F.col("n") > CORE_PIECES))
         if block == 1 or crowded.isEmpty():  # pieces of one start are equal if their cores are
             return reduce(DataFrame.unionByName, runs)
-        block = max(block // 4, 1)
-        cut = _finer_pieces(crowded, length, block)
+        block, parts = max(block // 4, 1), with_text(crowded).drop("core")
 
 
 def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
