@@ -84,6 +84,16 @@ def first_listing(listings: DataFrame) -> DataFrame:
     return first.select("listing_id", "host_user_id", "listed_date", "city", "state")
 
 
+def listing_hosts(listings: DataFrame) -> DataFrame:
+    """One row per listing with its host, the same as in ``first_listing``.
+
+    The first day of each host of a listing is a plain minimum, so the many snapshots of a listing are
+    reduced without sorting them. Columns: listing_id, host_user_id.
+    """
+    days = listings.groupBy("listing_id", "host_user_id").agg(F.min("snapshot_date").alias("snapshot_date"))
+    return first_per_key(days, "listing_id", "snapshot_date").select("listing_id", "host_user_id")
+
+
 def listing_ltv(first: DataFrame, predictions: DataFrame) -> DataFrame:
     """Every prediction row joined to its listing's first snapshot; unpredicted listings drop.
 

@@ -496,8 +496,8 @@ def realized_vs_predicted_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def renter_host_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities of renters and hosts linked by reservations."""
-    first = models.first_listing(load_listings(spark, data_dir))
-    return graph.renter_host_components(load_reservations(spark, data_dir), first)
+    hosts = models.listing_hosts(load_listings(spark, data_dir))
+    return graph.renter_host_components(load_reservations(spark, data_dir), hosts)
 
 
 def listing_rental_periods(spark: SparkSession, data_dir: str) -> DataFrame:

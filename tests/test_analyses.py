@@ -50,6 +50,25 @@ def test_renter_host_components_match_union_find(spark, sf001):
     assert got == expected
 
 
+def test_renters_and_hosts_are_grouped_by_number(spark, monkeypatch):
+    reservations = spark.createDataFrame([("é", "l1"), ("b", "l1"), ("B", "l2"), ("c", "l2"), ("d", "l3"), ("x", "none")], "user_id string, listing_id string")
+    hosts = spark.createDataFrame([("l1", "a10"), ("l2", "a9"), ("l3", "d")], "listing_id string, host_user_id string")
+    kinds, steps = [], graph.star_rounds
+    monkeypatch.setattr(graph, "star_rounds", lambda edges: kinds.append({t for _, t in edges.dtypes}) or steps(edges))
+    got = {tuple(r) for r in graph.renter_host_components(reservations, hosts).collect()}
+    assert got == {("é", "a10", 3), ("b", "a10", 3), ("a10", "a10", 3), ("B", "B", 3), ("c", "B", 3), ("a9", "B", 3), ("d", "d", 1)}
+    assert kinds == [{"bigint"}]
+
+
+def test_hosts_of_listings_are_those_of_the_first_snapshot(spark):
+    rows = [("l1", "2024-01-02", "h1"), ("l1", "2024-01-01", "h3"), ("l1", "2024-01-01", "h2"), ("l1", None, "h0"),
+            ("l2", None, "h2"), ("l2", None, "h1"), ("l3", "2024-01-01", None), ("l3", "2024-01-01", "h1"), (None, "2024-01-01", "h1")]
+    listings = spark.createDataFrame(rows, "listing_id string, snapshot_date string, host_user_id string").selectExpr(
+        "listing_id", "to_date(snapshot_date) AS snapshot_date", "host_user_id", "snapshot_date AS listed_date", "'c' AS city", "'s' AS state")
+    want = models.first_listing(listings).select("listing_id", "host_user_id").collect()
+    assert set(models.listing_hosts(listings).collect()) == set(want) and len(want) == 4
+
+
 def test_value_model_beats_the_median_by_ten_percent(spark, sf001):
     scored = {r.listing_id: r.predicted_ltv for r in jobs.host_ltv_model(spark, sf001).collect()}
     first = models.first_listing(load_listings(spark, sf001))
