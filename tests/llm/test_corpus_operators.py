@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -288,6 +289,16 @@ def test_bpe_equals_the_library_and_decodes_to_the_text(documents, odd_docs):
     assert sorted(r.t for r in back.collect()) == sorted(t or "" for _, t in texts_of(odd_docs))
 
 
+def test_bpe_keeps_its_memory_bounded_when_a_caller_takes_just_the_texts(monkeypatch):
+    bpe = byte_bpe.ByteBpe({bytes([b]): b for b in range(256)} | {b"zz": 256})
+    for most, left in ((2, set()), (100, {"one", " two", " three"})):
+        monkeypatch.setattr(byte_bpe, "MEMORY_PIECES", most)
+        texts = ["one two three", "x" * 99]
+        ids = pa.array(bpe.encode(texts), pa.list_(pa.int32()), size=len(texts))
+        assert ids.to_pylist() == [list(t.encode()) for t in texts]
+        assert set(bpe.known) == left
+
+
 # Importance resampling
 
 def test_resampling_equals_a_plain_version(spark, odd_docs):
