@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from cohortcraft.llm import collocations
@@ -50,3 +51,10 @@ def test_a_full_bitmap_changes_nothing(documents, monkeypatch):
     monkeypatch.setattr(collocations, "FILTER_BITS", 12)
     monkeypatch.setattr(collocations, "SLICE_BITS", 8)
     assert sorted(map(tuple, collocations.collocations(documents, 10, 3, 100).collect())) == want
+
+
+@pytest.mark.parametrize("codes", [[], [7], [5, 3, 5, 5, 9, 3], [2**40, 1, 2**40]])
+def test_equal_codes_are_grouped(codes):
+    some, times, groups = collocations.equal_groups(np.array(codes, dtype=np.int64))
+    assert dict(zip([codes[i] for i in some], times.tolist())) == Counter(codes)
+    assert [codes[some[g]] for g in groups] == codes
