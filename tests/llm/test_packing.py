@@ -79,3 +79,23 @@ def test_groups_are_packed_on_their_own(documents, monkeypatch):
     monkeypatch.setattr(packing, "GROUP_TOKENS", 1 << 18)
     sequences, tokens = check(documents, 4096)
     assert sequences <= -(-tokens // 4096) * 1.05
+
+
+def test_words_are_encoded_as_within_their_text(monkeypatch):
+    """Words made up for the test: letters that only compose when small, special strings, marks, odd breaks."""
+    monkeypatch.setattr(packing, "MEMORY_WORDS", 5)
+    texts = ["H\u0331ut T\u0308ur, J\u030cak.", "Word, word WORD,. 'S it's,", "<|endoftext|> <|EndOfText|>. \u0130st \u03a3\u0391\u03a3", "", "  a\tB\n\nc\0 ",
+             "e\u0301t\u00e9! 12, x2y?", "Word, word again"]
+    library = tokenizers.Tokenizer.from_file(TOKENIZER)
+    encoder = packing.WordEncoder(TOKENIZER)
+    for some in (texts, texts[::-1], texts[:2]):
+        assert [ids.tolist() for ids in encoder.encode(some)] == [library.encode(t, add_special_tokens=False).ids for t in some]
+
+
+def test_a_word_is_encoded_once_whatever_its_case_and_marks(monkeypatch):
+    encoder = packing.WordEncoder(TOKENIZER)
+    seen, encoded = [], encoder._encoded
+    monkeypatch.setattr(encoder, "_encoded", lambda words: seen.extend(words) or encoded(words))
+    for text in ("word Word WORD, wORD.", "WoRD, word"):
+        list(encoder.encode([text]))
+    assert sorted(seen) == ["", ",", ".", "word"]
